@@ -136,18 +136,27 @@ def null_text_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def date_column_flags(df: DataFrame, columns: Sequence[str], order_col: str = ORDER_COL,
-                      sample: int = 20) -> DataFrame:
+                      sample: int = 20, filled: bool = False) -> DataFrame:
     """(column_name, is_date, checked) from the first ``sample`` non-null values in row order.
 
     Each column's first values come from a top-k (``TakeOrderedAndProject``), which keeps at
     most ``sample`` rows per task. A column is a date column when at least one value was
-    checked and every checked value starts like ``yyyy-MM-dd``.
+    checked and every checked value starts like ``yyyy-MM-dd``. With ``filled`` (no column
+    holds NULL) one top-k serves all columns.
     """
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column_name string, is_date boolean, checked int")
     firsts = None
-    for c in columns:
+    if filled:
+        head = df.orderBy(order_col).limit(sample)
+        firsts = head.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+            for c in columns])).alias("_v")).select("_v.*").where(F.col("value").isNotNull())
+        columns_left: Sequence[str] = []
+    else:
+        columns_left = columns
+    for c in columns_left:
         head = (df.where(F.col(c).isNotNull()).orderBy(order_col).limit(sample)
                 .select(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")))
         firsts = head if firsts is None else firsts.unionByName(head)
@@ -198,7 +207,7 @@ def clean_rows(raw: DataFrame, order_col: str = ORDER_COL, fill_value: str = "un
                .select("column_name", F.col("value").alias("median")).collect()}
     filled = fill_text(impute_medians(deduplicated, {c: medians.get(c) for c in numeric}),
                        text, fill_value)
-    flags = date_column_flags(filled, text, order_col, sample).collect()
+    flags = date_column_flags(filled, text, order_col, sample, filled=True).collect()
     dates = [r["column_name"] for r in flags if r["is_date"]]
     return SilverResult(parse_date_columns(filled, dates), medians, dates, deduplicated)
 

@@ -10,7 +10,6 @@ bounded by the partition count), and the global number is offset + position.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -91,38 +90,85 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def ranked_values(freq: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Add ``start``: how many values of the same column lie below each distinct value.
 
-    Exact and distributed: distinct values are range partitioned on (column_name, value), each
-    partition sums its weights per column, and those sums (one row per partition and column)
-    give the offsets.
+    Exact and distributed: distinct values are range partitioned on (column_name, value), one
+    window per partition gives each value its running count there and the partition's total,
+    and the totals (one row per partition and column, so a bounded broadcast) give the offsets.
+    The range partitioning is checkpointed so partition ids stay fixed if a task reruns.
     """
     n = _partitions(freq, num_partitions)
     ranged = (freq.repartitionByRange(n, "column_name", "value")
               .withColumn(_PART, F.spark_partition_id())
               .checkpoint(eager=True))
-    within = Window.partitionBy("column_name", _PART).orderBy("value").rowsBetween(
-        Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum("weight").over(within), F.lit(0)))
-    sums = ranged.groupBy("column_name", _PART).agg(F.sum("weight").alias("_w"))
+    part = Window.partitionBy("column_name", _PART)
+    running = part.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.select("column_name", "value", "weight", _PART,
+                          F.coalesce(F.sum("weight").over(running), F.lit(0)).alias("_local"),
+                          F.sum("weight").over(part).alias("_w"))
     earlier = Window.partitionBy("column_name").orderBy(_PART).rowsBetween(
         Window.unboundedPreceding, -1)
-    offsets = sums.select("column_name", _PART,
-                          F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset"))
+    offsets = (local.groupBy("column_name", _PART).agg(F.max("_w").alias("_w"))
+               .select("column_name", _PART,
+                       F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset")))
     return (local.join(F.broadcast(offsets), ["column_name", _PART])
             .select("column_name", "value", "weight",
                     (F.col("_offset") + F.col("_local")).alias("start")))
 
 
+# Columns with at most this many distinct values use Spark's exact ``percentile`` aggregate,
+# whose buffer is one (value -> count) map per column and task; above it the distributed route.
+DISTINCT_LIMIT = 100_000
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    num_partitions: int | None = None) -> DataFrame:
+                    num_partitions: int | None = None,
+                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
     """Continuous quantiles per column, interpolated at position p·(n−1) of the sorted values.
 
-    Returns (column_name, p, value, n) with one row per column and probability; value is NULL for
-    a column without values. p = 0.5 gives the mean of the two middle values.
+    Returns (column_name, p, value, n) with one row per column and probability; value is NULL
+    for a column without values; NaN counts as missing. A HyperLogLog count first bounds each
+    column's distinct values: bounded columns are answered by one ``percentile`` aggregate,
+    whose memory is bounded by that count, the rest by :func:`distributed_quantiles`.
+    """
+    spark = df.sparkSession
+    cols = list(columns)
+    if not cols:
+        return spark.createDataFrame([], "column_name string, p double, value double, n bigint")
+    vals = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols}
+    # A coarse sketch (10 % relative error, a few dozen registers per column) keeps this pass
+    # cheap; a 30 % margin (three standard errors) keeps the true count under the limit.
+    sizes = df.agg(*[F.approx_count_distinct(vals[c], 0.1).alias(f"d{i}")
+                     for i, c in enumerate(cols)]).first()
+    small = [c for i, c in enumerate(cols) if sizes[f"d{i}"] <= distinct_limit * 0.7]
+    large = [c for c in cols if c not in small]
+    parts = []
+    if small:
+        probs = [float(p) for p in probabilities]
+        agg = df.agg(*[F.percentile(vals[c], F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")
+                       for i, c in enumerate(small)],
+                     *[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(small)])
+        parts.append(agg.select(F.inline(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"),
+                     F.col(f"q{i}")[j].alias("value"), F.col(f"n{i}").cast("long").alias("n"))
+            for i, c in enumerate(small) for j, p in enumerate(probs)]))))
+    if large:
+        parts.append(distributed_quantiles(df, large, probabilities, num_partitions))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def distributed_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
+                    num_partitions: int | None = None) -> DataFrame:
+    """Exact continuous quantiles for columns of any number of distinct values.
+
+    Same result as :func:`exact_quantiles`; every step is a distributed shuffle, so no task
+    holds more than one range partition of the distinct values.
     """
     spark = df.sparkSession
     freq = value_frequencies(df, columns)
     ranked = ranked_values(freq, num_partitions)
-    totals = freq.groupBy("column_name").agg(F.sum("weight").alias("n"))
+    totals = ranked.groupBy("column_name").agg(F.sum("weight").alias("n"))
     probs = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
     targets = (spark.createDataFrame([(c,) for c in columns], "column_name string")
                .crossJoin(probs)
@@ -131,20 +177,15 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
                .withColumn("_pos", F.col("p") * (F.col("n") - 1))
                .withColumn("_lo", F.floor("_pos").cast("long"))
                .withColumn("_hi", F.ceil("_pos").cast("long")))
-    hits = F.broadcast(targets.where(F.col("n") > 0))
-    lo = (ranked.join(hits, (ranked.column_name == hits.column_name)
-                      & (hits._lo >= ranked.start) & (hits._lo < ranked.start + ranked.weight))
-          .select(hits.column_name, hits.p, ranked.value.alias("_vlo")))
-    hi = (ranked.join(hits, (ranked.column_name == hits.column_name)
-                      & (hits._hi >= ranked.start) & (hits._hi < ranked.start + ranked.weight))
-          .select(hits.column_name, hits.p, ranked.value.alias("_vhi")))
+    wanted = F.broadcast(targets.where(F.col("n") > 0).select("column_name", "p", "_lo", "_hi"))
+    covers = lambda k: (F.col(k) >= F.col("start")) & (F.col(k) < F.col("start") + F.col("weight"))
+    hits = (ranked.join(wanted, "column_name").where(covers("_lo") | covers("_hi"))
+            .groupBy("column_name", "p").agg(
+                F.max(F.when(covers("_lo"), F.col("value"))).alias("_vlo"),
+                F.max(F.when(covers("_hi"), F.col("value"))).alias("_vhi")))
     frac = F.col("_pos") - F.col("_lo")
-    value = (F.when(F.col("p") == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2)
+    value = (F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo"))
+             .when(F.col("p") == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2)
              .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac))
-    return (targets.join(lo, ["column_name", "p"], "left").join(hi, ["column_name", "p"], "left")
-            .select("column_name", "p", F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo"))
-                    .otherwise(value).alias("value"), F.col("n").cast("long").alias("n")))
-
-
-def ceil_div(a: int, b: int) -> int:
-    return int(math.ceil(a / b))
+    return (targets.join(hits, ["column_name", "p"], "left")
+            .select("column_name", "p", value.alias("value"), F.col("n").cast("long").alias("n")))

@@ -383,3 +383,92 @@ def spec_names() -> list[str]:
 
 def numeric_kind(df: DataFrame, name: str) -> bool:
     return column_kind(df.schema[name].dataType) == "numeric"
+
+
+# --- jobs that write tables ------------------------------------------------------------------
+
+def write_silver(spark: SparkSession, raw: DataFrame, target: str) -> tuple[DataFrame, dict]:
+    """Clean ``raw`` and write silver Parquet as a new version of ``target``.
+
+    Returns the written rows (order column kept for keying) and the report: duplicates removed
+    and missing cells left after filling.
+    """
+    from layerwise.sources.tables import write_versioned
+    result = silver_of(raw)
+    version = write_versioned(spark, target, {"silver": result.rows})
+    written = spark.read.parquet(f"{version}/silver")
+    input_rows = raw.count()
+    kept = written.count()
+    left = profiling.null_counts(written.drop(ORDER_COL)).agg(F.sum("null_count")).first()[0] or 0
+    report = {"duplicates_removed": input_rows - kept, "nulls_left": int(left),
+              "date_columns": result.date_columns}
+    log.info("silver written: %s rows, %s", kept, report)
+    return written, report
+
+
+def build_silver_survey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean the raw survey table into silver Parquet, replacing the earlier output."""
+    from layerwise.plans.storage import job_dir
+    written, _ = write_silver(spark, read_survey(spark, base_dir),
+                              job_dir(spark, "build_silver_survey", base_dir))
+    return written.drop(ORDER_COL)
+
+
+class StarCheckFailed(RuntimeError):
+    """A key, uniqueness, length or foreign-key rule of the star does not hold."""
+
+
+def verify_star(tables: dict[str, DataFrame]) -> None:
+    """Fail when any constraint of the star is violated (nothing is written then)."""
+    from layerwise.plans.gold import key_checks, orphan_facts
+    failing = star.first_violation(key_checks(tables))
+    if failing:
+        raise StarCheckFailed(f"star constraints violated: {failing}")
+    orphans = orphan_facts(tables).limit(5).collect()
+    if orphans:
+        raise StarCheckFailed(f"fact rows without dimension rows, e.g. {orphans}")
+
+
+def load_star(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
+    """Model, verify and write the five star tables as one new version of ``target``.
+
+    The star is checkpointed once so checks and writes see the same keys; dimensions are
+    written before the fact and the version is committed only after all five.
+    """
+    from layerwise.sources.tables import write_versioned
+    tables = {name: df.checkpoint(eager=True) for name, df in model_star(silver).items()}
+    verify_star(tables)
+    ordered = {k: tables[k] for k in ("dim_performance", "dim_student", "dim_lifestyle",
+                                      "dim_academic", FACT)}
+    version = write_versioned(spark, target, ordered)
+    written = {name: spark.read.parquet(f"{version}/{name}") for name in ordered}
+    return star.row_counts({k: written[k] for k in (FACT, "dim_performance", "dim_student",
+                                                    "dim_lifestyle", "dim_academic")})
+
+
+def load_gold_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Model silver survey rows as the gold star and replace the gold tables."""
+    from layerwise.plans.storage import job_dir
+    silver = survey_silver(spark, base_dir).rows
+    return load_star(spark, silver, job_dir(spark, "load_gold_star", base_dir))
+
+
+def store_results(spark: SparkSession, results: DataFrame, target: str, run_id: str) -> DataFrame:
+    """Append one run's verdicts under ``run_id``; earlier runs stay untouched."""
+    from layerwise.sources.tables import append_run
+    rows = results.select(F.lit(run_id).alias("run_id"), "suite_name", "rule_no", "rule_type",
+                          "column_name", "success", "unexpected_count")
+    stored = append_run(spark, rows, target, "run_id", run_id)
+    return spark.read.parquet(stored).select(F.lit(run_id).alias("run_id"), "suite_name",
+                                             "rule_no", "rule_type", "column_name", "success",
+                                             "unexpected_count")
+
+
+def store_validation_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the raw suite and append its verdicts to the results table under a new run id."""
+    import datetime as dt
+    import uuid
+    from layerwise.plans.storage import job_dir
+    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return store_results(spark, raw_results(spark, base_dir),
+                         job_dir(spark, "store_validation_results", base_dir), run_id)
