@@ -1,0 +1,22 @@
+"""SQL text pieces for the reference queries that state, in plain SQL, what jobs compute.
+
+``rounded_mean_sql`` is the exact rounded mean of :func:`layerwise.functions.numbers.rounded_mean`
+written for a SQL engine with 128-bit integers: values scaled to integers of 10^-10, summed
+exactly, and rounded half away from zero by integer division.
+"""
+
+from __future__ import annotations
+
+
+def rounded_mean_sql(expr: str, scale: int = 2) -> str:
+    units = f"CAST(round(({expr}) * 10000000000) AS HUGEINT)"
+    n = f"count({expr})"
+    return (f"(CASE WHEN {n} > 0 THEN sign(sum({units})) * "
+            f"((2 * abs(sum({units})) * {10 ** scale} + {n} * 10000000000) "
+            f"// (2 * {n} * 10000000000)) / {float(10 ** scale)} END)")
+
+
+def rounded_ratio_sql(numerator: str, denominator: str, scale: int) -> str:
+    return (f"(CASE WHEN ({denominator}) <> 0 THEN "
+            f"((2 * CAST({numerator} AS HUGEINT) * {10 ** scale} + ({denominator})) "
+            f"// (2 * ({denominator}))) / {float(10 ** scale)} END)")

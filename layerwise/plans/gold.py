@@ -264,3 +264,217 @@ def unreferenced_dimension_rows(spark: SparkSession, base_dir: str) -> DataFrame
 
 def gold_table_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     return star_row_counts(read_star(spark, base_dir))
+
+
+# --- ad hoc SQL and the published report -------------------------------------------------------
+
+# An analyst question asked in SQL over the star: GPA and final score by hostel residence and
+# performance level, for levels with at least one student.
+HOSTEL_LEVEL_SQL = """
+SELECT s.hostel_student, p.performance_level, COUNT(*) AS students,
+       AVG(f.gpa) AS avg_gpa, AVG(f.final_score) AS avg_final_score
+FROM fact_student_performance f
+JOIN dim_student s ON f.student_id = s.student_id
+JOIN dim_performance p ON f.performance_id = p.performance_id
+GROUP BY s.hostel_student, p.performance_level
+"""
+
+
+def run_sql(spark: SparkSession, star: dict[str, DataFrame], sql: str) -> DataFrame:
+    """Run SQL text over the star tables, each visible under its own name."""
+    register_star_views(spark, star)
+    return spark.sql(sql)
+
+
+def adhoc_sql_over_star(spark: SparkSession, base_dir: str) -> DataFrame:
+    return run_sql(spark, read_star(spark, base_dir), HOSTEL_LEVEL_SQL)
+
+
+def report_rows(question: str, answer: DataFrame, keys: list[str]) -> DataFrame:
+    """One answer in the report's long form: (question, group_key, metric, value)."""
+    metrics = [c for c in answer.columns if c not in keys]
+    key = F.concat_ws(" | ", *[F.coalesce(F.col(k).cast("string"), F.lit("NULL")) for k in keys])
+    return answer.select(F.lit(question).alias("question"), key.alias("group_key"),
+                         F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
+                                                      F.col(m).cast("double").alias("value"))
+                                             for m in metrics])).alias("_m")) \
+        .select("question", "group_key", "_m.metric", "_m.value")
+
+
+def answers_report(star: dict[str, DataFrame]) -> DataFrame:
+    """The five business answers as one long report."""
+    parts = [report_rows("avg_gpa_by_performance", gpa_by_level(star), ["performance_level"]),
+             report_rows("lifestyle_by_performance", lifestyle_by_level(star), ["performance_level"]),
+             report_rows("academic_habits_by_performance", academic_by_level(star),
+                         ["performance_level"]),
+             report_rows("income_band_vs_gpa", income_band_gpa(star),
+                         ["faixa_renda", "parental_education_level"]),
+             report_rows("top_vs_bottom_gpa_decile", top_vs_bottom(star), ["grupo"])]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def business_answers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answer the five questions and publish them as one report table."""
+    from layerwise.plans.storage import job_dir
+    from layerwise.sources.tables import write_versioned
+    report = answers_report(read_star(spark, base_dir))
+    version = write_versioned(spark, job_dir(spark, "business_answers", base_dir),
+                              {"report": report})
+    return spark.read.parquet(f"{version}/report")
+
+
+# --- reference SQL: the same answers stated in plain SQL (DuckDB dialect) ----------------------
+
+def _m(expr: str) -> str:
+    from layerwise.functions.sqltext import rounded_mean_sql
+    return rounded_mean_sql(expr, 2)
+
+
+AVG_GPA_BY_PERFORMANCE_SQL = f"""
+SELECT p.performance_level, CAST(count(*) AS BIGINT) AS total_students,
+       {_m('f.gpa')} AS avg_gpa, {_m('f.final_score')} AS avg_final_score,
+       {_m('f.midterm_score')} AS avg_midterm_score
+FROM fact_student_performance f JOIN dim_performance p USING (performance_id)
+GROUP BY p.performance_level ORDER BY avg_gpa DESC NULLS FIRST
+"""
+
+LIFESTYLE_BY_PERFORMANCE_SQL = f"""
+SELECT p.performance_level, {_m('l.stress')} AS avg_stress, {_m('l.sleep_hours')} AS avg_sleep_hours,
+       {_m('l.screen_time')} AS avg_screen_time,
+       {_m('l.social_media_hours')} AS avg_social_media_hours,
+       {_m('l.motivation')} AS avg_motivation
+FROM fact_student_performance f JOIN dim_performance p USING (performance_id)
+JOIN dim_lifestyle l USING (lifestyle_id)
+GROUP BY p.performance_level ORDER BY avg_stress DESC NULLS FIRST
+"""
+
+ACADEMIC_HABITS_BY_PERFORMANCE_SQL = f"""
+SELECT p.performance_level, {_m('a.study_hours')} AS avg_study_hours,
+       {_m('a.attendance')} AS avg_attendance,
+       {_m('a.assignment_completion')} AS avg_assignment_completion,
+       {_m('a.procrastination_score')} AS avg_procrastination, {_m('a.backlogs')} AS avg_backlogs
+FROM fact_student_performance f JOIN dim_performance p USING (performance_id)
+JOIN dim_academic a USING (academic_id)
+GROUP BY p.performance_level ORDER BY avg_study_hours DESC NULLS FIRST
+"""
+
+INCOME_CUTS_SQL = """
+SELECT quantile_cont(family_income, 0.33) AS p33, quantile_cont(family_income, 0.66) AS p66
+FROM dim_student
+"""
+
+INCOME_BAND_SQL = """CASE WHEN s.family_income < c.p33 THEN 'Baixa Renda'
+            WHEN s.family_income < c.p66 THEN 'Média Renda' ELSE 'Alta Renda' END"""
+
+INCOME_PERCENTILES_SQL = INCOME_CUTS_SQL
+
+INCOME_BANDS_SQL = f"""
+WITH c AS ({INCOME_CUTS_SQL})
+SELECT s.student_id, s.family_income, {INCOME_BAND_SQL} AS faixa_renda
+FROM dim_student s CROSS JOIN c
+"""
+
+INCOME_BAND_VS_GPA_SQL = f"""
+WITH c AS ({INCOME_CUTS_SQL})
+SELECT {INCOME_BAND_SQL} AS faixa_renda, s.parental_education_level,
+       {_m('f.gpa')} AS avg_gpa, {_m('f.final_score')} AS avg_final_score,
+       CAST(count(*) AS BIGINT) AS total_students
+FROM fact_student_performance f JOIN dim_student s USING (student_id) CROSS JOIN c
+GROUP BY 1, 2 ORDER BY 1 NULLS LAST, 2 NULLS LAST
+"""
+
+GPA_DECILES_SQL = """
+SELECT fact_id, student_id, gpa,
+       CAST(row_number() OVER w AS BIGINT) AS gpa_rank, CAST(ntile(10) OVER w AS INTEGER) AS decile
+FROM fact_student_performance
+WINDOW w AS (ORDER BY gpa ASC NULLS LAST, student_id, fact_id)
+"""
+
+EXTREME_DECILES_SQL = f"""
+SELECT fact_id, gpa, decile,
+       CASE WHEN decile = 10 THEN 'Top 10%' ELSE 'Bottom 10%' END AS grupo
+FROM ({GPA_DECILES_SQL}) WHERE decile IN (1, 10)
+"""
+
+TOP_VS_BOTTOM_GPA_DECILE_SQL = f"""
+WITH j AS (
+  SELECT f.fact_id, f.student_id, f.gpa, a.study_hours, a.attendance, a.procrastination_score,
+         l.stress, l.sleep_hours, l.motivation
+  FROM fact_student_performance f JOIN dim_academic a USING (academic_id)
+  JOIN dim_lifestyle l USING (lifestyle_id)),
+r AS (SELECT *, ntile(10) OVER (ORDER BY gpa ASC NULLS LAST, student_id, fact_id) AS decile FROM j)
+SELECT CASE WHEN decile = 10 THEN 'Top 10%' ELSE 'Bottom 10%' END AS grupo,
+       CAST(count(*) AS BIGINT) AS alunos, {_m('gpa')} AS avg_gpa,
+       {_m('study_hours')} AS avg_study_hours, {_m('attendance')} AS avg_attendance,
+       {_m('procrastination_score')} AS avg_procrastination, {_m('stress')} AS avg_stress,
+       {_m('sleep_hours')} AS avg_sleep, {_m('motivation')} AS avg_motivation
+FROM r WHERE decile IN (1, 10) GROUP BY 1 ORDER BY avg_gpa DESC NULLS FIRST
+"""
+
+DENORMALIZED_STAR_SQL = f"""
+SELECT {', '.join('f.' + c for c in FACT_KEYS + FACT_MEASURES)}, p.performance_level,
+       {', '.join('s.' + c for c in STUDENT_ATTRIBUTES)},
+       {', '.join('l.' + c for c in LIFESTYLE_ATTRIBUTES)},
+       {', '.join('a.' + c for c in ACADEMIC_ATTRIBUTES)}
+FROM fact_student_performance f
+JOIN dim_performance p ON f.performance_id = p.performance_id
+JOIN dim_student s ON f.student_id = s.student_id
+JOIN dim_lifestyle l ON f.lifestyle_id = l.lifestyle_id
+JOIN dim_academic a ON f.academic_id = a.academic_id
+"""
+
+
+def _key_check_sql(table: str, column: str, check: str) -> str:
+    if check in ("key_null", "not_null"):
+        count = f"count(*) FILTER (WHERE {column} IS NULL)"
+        return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{check}' AS check_name, "
+                f"CAST({count} AS BIGINT) AS violations FROM {table}")
+    if check == "max_length":
+        return (f"SELECT '{table}', '{column}', '{check}', "
+                f"CAST(count(*) FILTER (WHERE length({column}) > 20) AS BIGINT) FROM {table}")
+    return (f"SELECT '{table}', '{column}', '{check}', CAST(coalesce(sum(n), 0) AS BIGINT) FROM "
+            f"(SELECT count(*) AS n FROM {table} WHERE {column} IS NOT NULL GROUP BY {column} "
+            f"HAVING count(*) > 1)")
+
+
+CHECK_KEY_CONSTRAINTS_SQL = "\nUNION ALL\n".join(
+    [_key_check_sql(FACT, "fact_id", "key_null"), _key_check_sql(FACT, "fact_id", "key_duplicate")]
+    + [_key_check_sql(FACT, c, "not_null") for c in ("student_id", "lifestyle_id", "academic_id",
+                                                     "performance_id")]
+    + [_key_check_sql("dim_performance", "performance_id", "key_null"),
+       _key_check_sql("dim_performance", "performance_id", "key_duplicate"),
+       _key_check_sql("dim_performance", "performance_level", "not_null"),
+       _key_check_sql("dim_performance", "performance_level", "unique"),
+       _key_check_sql("dim_performance", "performance_level", "max_length")]
+    + [q for t, k in (("dim_student", "student_id"), ("dim_lifestyle", "lifestyle_id"),
+                      ("dim_academic", "academic_id"))
+       for q in (_key_check_sql(t, k, "key_null"), _key_check_sql(t, k, "key_duplicate"))])
+
+CHECK_ORPHAN_FACTS_SQL = """
+SELECT fact_id, missing FROM (
+  SELECT f.fact_id, list_filter([
+      CASE WHEN s.student_id IS NULL THEN 'student_id' END,
+      CASE WHEN l.lifestyle_id IS NULL THEN 'lifestyle_id' END,
+      CASE WHEN a.academic_id IS NULL THEN 'academic_id' END,
+      CASE WHEN p.performance_id IS NULL THEN 'performance_id' END], lambda x: x IS NOT NULL) AS missing
+  FROM fact_student_performance f
+  LEFT JOIN (SELECT DISTINCT student_id FROM dim_student) s ON f.student_id = s.student_id
+  LEFT JOIN (SELECT DISTINCT lifestyle_id FROM dim_lifestyle) l ON f.lifestyle_id = l.lifestyle_id
+  LEFT JOIN (SELECT DISTINCT academic_id FROM dim_academic) a ON f.academic_id = a.academic_id
+  LEFT JOIN (SELECT DISTINCT performance_id FROM dim_performance) p
+         ON f.performance_id = p.performance_id)
+WHERE len(missing) > 0
+"""
+
+UNREFERENCED_DIMENSION_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value FROM {t} "
+    f"WHERE {k} IS NOT NULL AND {k} NOT IN (SELECT {k} FROM {FACT} WHERE {k} IS NOT NULL)"
+    for t, k in (("dim_student", "student_id"), ("dim_lifestyle", "lifestyle_id"),
+                 ("dim_academic", "academic_id"), ("dim_performance", "performance_id")))
+
+GOLD_TABLE_ROW_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in STAR_TABLES)

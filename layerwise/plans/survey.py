@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layerwise.operators import cleaning, profiling, quality, star
 from layerwise.operators.cleaning import ORDER_COL, SilverResult
-from layerwise.operators.ordering import number_rows
+from layerwise.operators import ordering
 from layerwise.functions.timestamps import parse_local_timestamp
 from layerwise.functions.types import column_kind
 from layerwise.functions.numbers import safe_ratio, rounded_mean
@@ -80,7 +80,7 @@ def silver_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def numbered(silver: DataFrame) -> DataFrame:
     """Silver rows numbered 1..N in row order as ``student_id``."""
-    return number_rows(silver, [F.col(ORDER_COL)], "student_id")
+    return ordering.number_rows(silver, [F.col(ORDER_COL)], "student_id")
 
 
 # --- gold modelling ----------------------------------------------------------------------------
@@ -156,7 +156,7 @@ def parse_detected_dates(spark: SparkSession, base_dir: str) -> DataFrame:
     return texts.select("submitted_text", parse_local_timestamp("submitted_text").alias("submitted_at"))
 
 
-def number_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def number_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver rows numbered 1..N in row order: the surrogate student key."""
     keyed = numbered(survey_silver(spark, base_dir).rows)
     return keyed.select(F.col("student_id").cast("long"), "response_id", "source_file",
