@@ -472,3 +472,140 @@ def store_validation_results(spark: SparkSession, base_dir: str) -> DataFrame:
     run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     return store_results(spark, raw_results(spark, base_dir),
                          job_dir(spark, "store_validation_results", base_dir), run_id)
+
+
+# --- reference SQL: the same answers stated in plain SQL (DuckDB dialect) ----------------------
+
+# Numeric and text columns of the raw survey table, in table order.
+SURVEY_NUMERIC = [
+    "study_hours", "attendance", "assignment_completion", "midterm_score", "final_score",
+    "project_score", "backlogs", "sleep_hours", "stress", "anxiety", "depression", "motivation",
+    "concentration", "time_management", "self_discipline", "social_media_hours", "gaming_hours",
+    "netflix_hours", "screen_time", "physical_activity", "junk_food_frequency", "caffeine_mg",
+    "late_night_frequency", "procrastination_score", "family_income", "parental_education_level",
+    "internet_quality", "library_visits", "online_courses_completed", "part_time_hours",
+    "peer_study_group", "relationship_status", "hostel_student", "extracurricular_hours",
+    "phone_unlocks_per_day", "previous_gpa", "class_participation", "weekly_study_sessions",
+    "group_study_hours", "financial_stress", "gpa"]
+SURVEY_TEXT = ["response_id", "campus_code", "submitted_at", "performance_level", "notes",
+               "source_file"]
+
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM survey_responses"
+
+
+def _missing_sql(c: str) -> str:
+    return f"({c} IS NULL OR isnan(CAST({c} AS DOUBLE)))"
+
+
+IMPUTE_NUMERIC_MEDIANS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, "
+    f"median(CAST({c} AS DOUBLE)) FILTER (WHERE NOT {_missing_sql(c)}) AS median, "
+    f"CAST(count(*) FILTER (WHERE {_missing_sql(c)}) AS BIGINT) AS filled "
+    f"FROM (SELECT DISTINCT * FROM survey_responses)" for c in SURVEY_NUMERIC)
+
+FILL_MISSING_TEXT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS filled "
+    f"FROM (SELECT DISTINCT * FROM survey_responses)" for c in SURVEY_TEXT)
+
+PERFORMANCE_LEVEL_COUNTS_SQL = """
+SELECT coalesce(performance_level, 'unknown') AS performance_level, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT DISTINCT * FROM survey_responses) GROUP BY 1 ORDER BY 2 DESC, 1
+"""
+
+# Local date-time text: date, optional time with optional fraction, optional zone (dropped).
+_DATETIME_RE = (r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
+                r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$")
+
+
+def _parse_sql(t: str) -> str:
+    def g(i: int, default: str) -> str:
+        return f"coalesce(nullif(regexp_extract({t}, '{_DATETIME_RE}', {i}), ''), '{default}')"
+    text = (f"concat(regexp_extract({t}, '{_DATETIME_RE}', 1), '-', "
+            f"regexp_extract({t}, '{_DATETIME_RE}', 2), '-', regexp_extract({t}, '{_DATETIME_RE}', 3), "
+            f"' ', {g(4, '00')}, ':', {g(5, '00')}, ':', {g(6, '00')}, '.', "
+            f"rpad(left(regexp_extract({t}, '{_DATETIME_RE}', 7), 6), 6, '0'))")
+    return (f"(CASE WHEN regexp_full_match({t}, '{_DATETIME_RE}') AND CAST({g(6, '0')} AS INTEGER) < 60 "
+            f"THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S.%f') END)")
+
+
+PARSE_DETECTED_DATES_SQL = f"""
+SELECT submitted_text, {_parse_sql('submitted_text')} AS submitted_at
+FROM (SELECT DISTINCT submitted_at AS submitted_text FROM survey_responses
+      WHERE submitted_at IS NOT NULL)
+"""
+
+LATE_SUBMISSION_REPORT_SQL = f"""
+WITH d AS (
+  SELECT campus_code,
+         date_diff('microsecond', {_parse_sql('submitted_at')}, ingested_at) AS delay
+  FROM survey_responses)
+SELECT campus_code, CAST(count(*) AS BIGINT) AS rows, CAST(count(delay) AS BIGINT) AS timed_rows,
+       CAST(count(*) FILTER (WHERE delay > 259200000000) AS BIGINT) AS late_rows,
+       CASE WHEN max(delay) IS NULL THEN NULL ELSE sign(max(delay)) *
+         ((2 * abs(CAST(max(delay) AS HUGEINT)) * 100 + 3600000000) // 7200000000) / 100.0
+       END AS max_delay_hours
+FROM d GROUP BY campus_code
+"""
+
+_RULE_BOUNDS = ("(r.min_value IS NULL OR isnan(r.min_value) OR {v} >= r.min_value) AND "
+                "(r.max_value IS NULL OR isnan(r.max_value) OR {v} <= r.max_value)")
+
+CHECK_ROW_COUNT_SQL = f"""
+WITH n AS (SELECT CAST(count(*) AS BIGINT) AS row_count FROM survey_responses)
+SELECT r.rule_no, n.row_count, {_RULE_BOUNDS.format(v='n.row_count')} AS success
+FROM expectation_rules r CROSS JOIN n
+WHERE r.suite_name = 'survey_raw_suite' AND r.rule_type = 'row_count_between'
+"""
+
+CHECK_COLUMN_COUNT_SQL = f"""
+WITH n AS (SELECT CAST(count(*) AS INTEGER) AS column_count FROM information_schema.columns
+           WHERE table_name = 'survey_responses')
+SELECT r.rule_no, n.column_count, {_RULE_BOUNDS.format(v='n.column_count')} AS success
+FROM expectation_rules r CROSS JOIN n
+WHERE r.suite_name = 'survey_raw_suite' AND r.rule_type = 'column_count_between'
+"""
+
+CHECK_REQUIRED_COLUMNS_SQL = """
+SELECT r.rule_no, r.column_name,
+       r.column_name IN (SELECT column_name FROM information_schema.columns
+                         WHERE table_name = 'survey_responses') AS success
+FROM expectation_rules r
+WHERE r.suite_name = 'survey_raw_suite' AND r.rule_type = 'column_exists'
+"""
+
+_NULLS_PER_COLUMN = "\nUNION ALL\n".join(
+    [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {_missing_sql(c)}) AS n, count(*) AS rows "
+     f"FROM survey_responses" for c in SURVEY_NUMERIC]
+    + [f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NULL), count(*) FROM survey_responses"
+       for c in SURVEY_TEXT])
+
+CHECK_NOT_NULL_SQL = f"""
+WITH c AS ({_NULLS_PER_COLUMN})
+SELECT r.rule_no, r.column_name, CAST(c.rows AS BIGINT) AS element_count,
+       CAST(c.n AS BIGINT) AS null_count, coalesce(c.n = 0, false) AS success
+FROM expectation_rules r LEFT JOIN c ON r.column_name = c.column_name
+WHERE r.suite_name = 'survey_raw_suite' AND r.rule_type = 'not_null'
+"""
+
+_VALUES = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS v FROM survey_responses "
+    f"WHERE NOT {_missing_sql(c)}" for c in SURVEY_NUMERIC)
+
+CHECK_VALUE_RANGES_SQL = f"""
+WITH v AS ({_VALUES}),
+r AS (SELECT *, column_name IN (SELECT column_name FROM information_schema.columns
+                                WHERE table_name = 'survey_responses') AS present
+      FROM expectation_rules
+      WHERE suite_name = 'survey_raw_suite' AND rule_type = 'values_between'),
+c AS (SELECT r.rule_no, count(v.v) AS nonnull,
+             count(*) FILTER (WHERE v.v IS NOT NULL AND NOT ({_RULE_BOUNDS.format(v='v.v')})) AS bad
+      FROM r LEFT JOIN v ON r.column_name = v.column_name GROUP BY r.rule_no)
+SELECT r.rule_no, r.column_name,
+       CASE WHEN isnan(r.min_value) THEN NULL ELSE r.min_value END AS min_value,
+       CASE WHEN isnan(r.max_value) THEN NULL ELSE r.max_value END AS max_value,
+       CASE WHEN r.present THEN CAST(c.nonnull AS BIGINT) END AS nonnull_count,
+       CASE WHEN r.present THEN CAST(c.bad AS BIGINT) END AS unexpected_count,
+       CASE WHEN r.present AND c.nonnull > 0 THEN 100.0 * c.bad / c.nonnull END AS unexpected_percent,
+       r.present AND c.bad = 0 AS success
+FROM r LEFT JOIN c USING (rule_no)
+"""
