@@ -30,7 +30,7 @@ LINE_COLUMNS = ["file_name", "line_no", "line"]
 
 def clean_line(line: Column, line_no: Column) -> Column:
     """Drop a trailing carriage return, and a byte-order mark at the start of a file."""
-    no_cr = F.regexp_replace(line, "\r$", "")
+    no_cr = F.regexp_replace(line, "\r\\z", "")
     return F.when(line_no == 1, F.regexp_replace(no_cr, "^\ufeff", "")).otherwise(no_cr)
 
 
@@ -65,7 +65,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
 def lines_of_files(files: DataFrame, name_col: str = "file_name",
                    text_col: str = "value") -> DataFrame:
     """Cut whole-file texts into (file_name, line_no, line)."""
-    body = F.regexp_replace(F.col(text_col), "\n$", "")
+    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
     return files.select(F.col(name_col).alias("file_name"),
                         F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")) \
         .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
