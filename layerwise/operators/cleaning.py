@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from layerwise.functions.names import snake_case_names
-from layerwise.functions.numbers import nan_to_null
+from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
 from layerwise.functions.timestamps import DATE_PREFIX_PATTERN, parse_local_timestamp
 from layerwise.functions.types import column_kind, columns_of_kind
 from layerwise.operators.ordering import exact_quantiles
@@ -81,16 +81,18 @@ def text_columns(df: DataFrame, order_col: str | None = ORDER_COL) -> list[str]:
 
 def missing_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, filled): NULL or NaN cells per column, from one aggregate."""
-    types = dict(df.dtypes)
-    aggs = [F.count_if(nan_to_null(F.col(c), df.schema[c].dataType).isNull()).alias(c)
-            for c in columns]
-    if not aggs:
+    if not columns:
         return df.sparkSession.createDataFrame([], "column_name string, filled bigint")
-    counts = df.agg(*aggs)
-    del types
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("filled"))
-        for c in columns])))
+    counts = df.selectExpr(*[f"count_if({_missing_text(df, c)}) AS c{i}"
+                             for i, c in enumerate(columns)])
+    return counts.selectExpr(inline_rows([[(lit(c), "column_name"), (f"CAST(c{i} AS BIGINT)", "filled")]
+                                          for i, c in enumerate(columns)]))
+
+
+def _missing_text(df: DataFrame, name: str) -> str:
+    if is_floating(df, name):
+        return f"isnull(nanvl({q(name)}, CAST(NULL AS DOUBLE)))"
+    return f"isnull({q(name)})"
 
 
 def median_table(df: DataFrame, columns: Sequence[str] | None = None,
@@ -105,34 +107,28 @@ def median_table(df: DataFrame, columns: Sequence[str] | None = None,
 
 def impute_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:
     """Fill NULL and NaN with each column's median; those columns become double."""
-    out = []
-    for field in df.schema.fields:
-        if field.name in medians:
-            value = medians[field.name]
-            c = nan_to_null(F.col(field.name).cast("double"))
-            if value is not None:
-                c = F.coalesce(c, F.lit(float(value)))
-            out.append(c.cast("double").alias(field.name))
+    exprs = []
+    for name in df.columns:
+        if name in medians:
+            value = medians[name]
+            filled = as_double(q(name)) if value is None else \
+                f"coalesce({as_double(q(name))}, {lit(float(value))})"
+            exprs.append(f"CAST({filled} AS DOUBLE) AS {q(name)}")
         else:
-            out.append(F.col(field.name))
-    return df.select(*out)
+            exprs.append(q(name))
+    return df.selectExpr(*exprs)
 
 
 def fill_text(df: DataFrame, columns: Sequence[str], value: str = "unknown") -> DataFrame:
     """Replace NULL in the given text columns by ``value``; empty strings are values."""
     cols = set(columns)
-    return df.select(*[F.coalesce(F.col(c), F.lit(value)).alias(c) if c in cols else F.col(c)
-                       for c in df.columns])
+    return df.selectExpr(*[f"coalesce({q(c)}, {lit(value)}) AS {q(c)}" if c in cols else q(c)
+                           for c in df.columns])
 
 
 def null_text_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, filled): NULL cells per text column."""
-    if not columns:
-        return df.sparkSession.createDataFrame([], "column_name string, filled bigint")
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
-    return counts.select(F.inline(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("filled"))
-        for c in columns])))
+    return missing_counts(df, columns)
 
 
 def date_column_flags(df: DataFrame, columns: Sequence[str], order_col: str = ORDER_COL,

@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
+
 _PART = "_part"
 _POS = "_pos"
 
@@ -127,29 +129,34 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     Returns (column_name, p, value, n) with one row per column and probability; value is NULL
     for a column without values; NaN counts as missing. A HyperLogLog count first bounds each
     column's distinct values: bounded columns are answered by one ``percentile`` aggregate,
-    whose memory is bounded by that count, the rest by :func:`distributed_quantiles`.
+    whose memory is bounded by that count, the rest by :func:`distributed_quantiles`. When the
+    row count is already under the limit the sketch pass is skipped.
     """
     spark = df.sparkSession
     cols = list(columns)
     if not cols:
         return spark.createDataFrame([], "column_name string, p double, value double, n bigint")
-    vals = {c: F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in cols}
-    # A coarse sketch (10 % relative error, a few dozen registers per column) keeps this pass
-    # cheap; a 30 % margin (three standard errors) keeps the true count under the limit.
-    sizes = df.agg(*[F.approx_count_distinct(vals[c], 0.1).alias(f"d{i}")
-                     for i, c in enumerate(cols)]).first()
-    small = [c for i, c in enumerate(cols) if sizes[f"d{i}"] <= distinct_limit * 0.7]
+    vals = {c: as_double(q(c)) for c in cols}
+    rows = df.count()
+    if rows <= distinct_limit:
+        small = cols
+    else:
+        # A coarse sketch (10 % relative error, a few dozen registers per column) keeps this
+        # pass cheap; a 30 % margin (three standard errors) keeps the true count under the limit.
+        sizes = df.selectExpr(*[f"approx_count_distinct({vals[c]}, 0.1) AS d{i}"
+                                for i, c in enumerate(cols)]).first()
+        small = [c for i, c in enumerate(cols) if sizes[f"d{i}"] <= distinct_limit * 0.7]
     large = [c for c in cols if c not in small]
     parts = []
     if small:
         probs = [float(p) for p in probabilities]
-        agg = df.agg(*[F.percentile(vals[c], F.array(*[F.lit(p) for p in probs])).alias(f"q{i}")
-                       for i, c in enumerate(small)],
-                     *[F.count(vals[c]).alias(f"n{i}") for i, c in enumerate(small)])
-        parts.append(agg.select(F.inline(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.lit(p).alias("p"),
-                     F.col(f"q{i}")[j].alias("value"), F.col(f"n{i}").cast("long").alias("n"))
-            for i, c in enumerate(small) for j, p in enumerate(probs)]))))
+        arr = "array(" + ", ".join(lit(p) for p in probs) + ")"
+        agg = df.selectExpr(*[f"percentile({vals[c]}, {arr}) AS q{i}" for i, c in enumerate(small)],
+                            *[f"count({vals[c]}) AS n{i}" for i, c in enumerate(small)])
+        parts.append(agg.selectExpr(inline_rows([
+            [(lit(c), "column_name"), (lit(p), "p"), (f"q{i}[{j}]", "value"),
+             (f"CAST(n{i} AS BIGINT)", "n")]
+            for i, c in enumerate(small) for j, p in enumerate(probs)])))
     if large:
         parts.append(distributed_quantiles(df, large, probabilities, num_partitions))
     out = parts[0]

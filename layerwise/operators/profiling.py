@@ -7,9 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType, TimestampType
+from pyspark.sql.types import DoubleType, FloatType, TimestampNTZType, TimestampType
 
 from layerwise.functions.numbers import nan_to_null, round_half_away, rounded_mean
+from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
+from layerwise.functions.sqlexpr import round_half_away as sql_round
+from layerwise.functions.sqlexpr import rounded_mean as sql_rounded_mean
 from layerwise.functions.types import column_kind
 
 
@@ -24,39 +27,43 @@ def _fields(df: DataFrame, exclude: Sequence[str]):
     return [f for f in df.schema.fields if f.name not in exclude]
 
 
+def _missing(f) -> str:
+    if isinstance(f.dataType, (DoubleType, FloatType)):
+        return f"isnull(nanvl({q(f.name)}, CAST(NULL AS DOUBLE)))"
+    return f"isnull({q(f.name)})"
+
+
 def schema_profile(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """(position, column_name, data_type, row_count, column_count), one row per column."""
     fields = _fields(df, exclude)
-    counted = df.agg(F.count(F.lit(1)).cast("long").alias("row_count"))
-    meta = F.inline(F.array(*[
-        F.struct(F.lit(i + 1).cast("int").alias("position"), F.lit(f.name).alias("column_name"),
-                 F.lit(sql_type_name(f.dataType)).alias("data_type"))
-        for i, f in enumerate(fields)]))
-    return counted.select(meta, "row_count", F.lit(len(fields)).cast("int").alias("column_count")) \
-        .select("position", "column_name", "data_type", "row_count", "column_count")
-
-
-def _missing(df: DataFrame, name: str) -> Column:
-    return nan_to_null(F.col(name), df.schema[name].dataType).isNull()
+    counted = df.selectExpr("CAST(count(1) AS BIGINT) AS row_count")
+    return counted.selectExpr(
+        inline_rows([[(f"CAST({i + 1} AS INT)", "position"), (lit(f.name), "column_name"),
+                      (lit(sql_type_name(f.dataType)), "data_type")]
+                     for i, f in enumerate(fields)]),
+        "row_count", f"CAST({len(fields)} AS INT) AS column_count")
 
 
 def null_counts(df: DataFrame, exclude: Sequence[str] = (), only_nonzero: bool = True) -> DataFrame:
     """(column_name, null_count) for columns with at least one NULL or NaN."""
     fields = _fields(df, exclude)
-    counts = df.agg(*[F.count_if(_missing(df, f.name)).cast("long").alias(f"c{i}")
-                      for i, f in enumerate(fields)])
-    long = counts.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f"c{i}").alias("null_count"))
-        for i, f in enumerate(fields)])))
+    counts = df.selectExpr(*[f"CAST(count_if({_missing(f)}) AS BIGINT) AS c{i}"
+                             for i, f in enumerate(fields)])
+    long = counts.selectExpr(inline_rows([[(lit(f.name), "column_name"), (f"c{i}", "null_count")]
+                                          for i, f in enumerate(fields)]))
     return long.where(F.col("null_count") > 0) if only_nonzero else long
 
 
-def _summary_aggs(df: DataFrame, name: str, i: int, scale: int) -> list[Column]:
-    v = nan_to_null(F.col(name).cast("double"))
-    return [rounded_mean(v, scale).alias(f"mean{i}"),
-            round_half_away(F.stddev_samp(v), scale).alias(f"sd{i}"),
-            round_half_away(F.min(v), scale).alias(f"min{i}"),
-            round_half_away(F.max(v), scale).alias(f"max{i}")]
+def _summary_aggs(name: str, i: int, scale: int) -> list[str]:
+    v = as_double(q(name))
+    return [f"{sql_rounded_mean(v, scale)} AS mean{i}",
+            f"{sql_round(f'stddev_samp({v})', scale)} AS sd{i}",
+            f"{sql_round(f'min({v})', scale)} AS min{i}",
+            f"{sql_round(f'max({v})', scale)} AS max{i}"]
+
+
+def _stat_fields(i: int) -> list[tuple[str, str]]:
+    return [(f"mean{i}", "mean"), (f"sd{i}", "stddev"), (f"min{i}", "min"), (f"max{i}", "max")]
 
 
 def numeric_summary(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4) -> DataFrame:
@@ -65,12 +72,9 @@ def numeric_summary(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4)
     if not names:
         return df.sparkSession.createDataFrame(
             [], "column_name string, mean double, stddev double, min double, max double")
-    aggs = [a for i, n in enumerate(names) for a in _summary_aggs(df, n, i, scale)]
-    return df.agg(*aggs).select(F.inline(F.array(*[
-        F.struct(F.lit(n).alias("column_name"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"sd{i}").alias("stddev"), F.col(f"min{i}").alias("min"),
-                 F.col(f"max{i}").alias("max"))
-        for i, n in enumerate(names)])))
+    aggs = [a for i, n in enumerate(names) for a in _summary_aggs(n, i, scale)]
+    return df.selectExpr(*aggs).selectExpr(inline_rows(
+        [[(lit(n), "column_name"), *_stat_fields(i)] for i, n in enumerate(names)]))
 
 
 def column_profile(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4) -> DataFrame:
@@ -79,22 +83,18 @@ def column_profile(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4) -
     fields = _fields(df, exclude)
     aggs = []
     for i, f in enumerate(fields):
-        aggs.append(F.count_if(_missing(df, f.name)).cast("long").alias(f"nc{i}"))
+        aggs.append(f"CAST(count_if({_missing(f)}) AS BIGINT) AS nc{i}")
         if column_kind(f.dataType) == "numeric":
-            aggs += _summary_aggs(df, f.name, i, scale)
-    stats = df.agg(*aggs)
-
-    def stat(prefix: str, i: int, f) -> Column:
-        return (F.col(f"{prefix}{i}") if column_kind(f.dataType) == "numeric"
-                else F.lit(None).cast("double"))
-
-    return stats.select(F.inline(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).cast("int").alias("position"),
-                 F.lit(sql_type_name(f.dataType)).alias("data_type"),
-                 F.col(f"nc{i}").alias("null_count"), stat("mean", i, f).alias("mean"),
-                 stat("sd", i, f).alias("stddev"), stat("min", i, f).alias("min"),
-                 stat("max", i, f).alias("max"))
-        for i, f in enumerate(fields)])))
+            aggs += _summary_aggs(f.name, i, scale)
+    none = "CAST(NULL AS DOUBLE)"
+    rows = []
+    for i, f in enumerate(fields):
+        numeric = column_kind(f.dataType) == "numeric"
+        stats = _stat_fields(i) if numeric else [(none, n) for n in ("mean", "stddev", "min", "max")]
+        rows.append([(lit(f.name), "column_name"), (f"CAST({i + 1} AS INT)", "position"),
+                     (lit(sql_type_name(f.dataType)), "data_type"), (f"nc{i}", "null_count"),
+                     *stats])
+    return df.selectExpr(*aggs).selectExpr(inline_rows(rows))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:
@@ -170,26 +170,22 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     One aggregate over the upper triangle with the pairwise regression sums; NULL when fewer
     than two pairs or either side is constant; the diagonal is exactly 1.
     """
-    vals = {c: nan_to_null(F.col(c).cast("double")) for c in columns}
-    aggs = []
+    vals = {c: as_double(q(c)) for c in columns}
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    aggs = []
     for i, j in pairs:
         a, b = vals[columns[i]], vals[columns[j]]
-        aggs += [F.regr_sxy(a, b).alias(f"sxy_{i}_{j}"), F.regr_sxx(a, b).alias(f"sxx_{i}_{j}"),
-                 F.regr_syy(a, b).alias(f"syy_{i}_{j}"), F.regr_count(a, b).alias(f"n_{i}_{j}")]
-    sums = df.agg(*aggs)
-    cells = []
+        aggs += [f"regr_sxy({a}, {b}) AS sxy_{i}_{j}", f"regr_sxx({a}, {b}) AS sxx_{i}_{j}",
+                 f"regr_syy({a}, {b}) AS syy_{i}_{j}", f"regr_count({a}, {b}) AS n_{i}_{j}"]
+    rows = []
     for i, j in pairs:
-        sxy, sxx, syy, n = (F.col(f"{k}_{i}_{j}") for k in ("sxy", "sxx", "syy", "n"))
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
+        ok = f"(n_{i}_{j} >= 2 AND sxx_{i}_{j} > 0 AND syy_{i}_{j} > 0)"
         if i == j:
-            r = F.when(ok, F.lit(1.0))
+            r = f"CASE WHEN {ok} THEN CAST(1.0 AS DOUBLE) END"
         else:
-            raw = sxy / F.sqrt(sxx * syy)
-            r = F.when(ok, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-        cells.append(F.struct(F.lit(columns[i]).alias("col_a"), F.lit(columns[j]).alias("col_b"),
-                              r.alias("r")))
+            raw = f"sxy_{i}_{j} / sqrt(sxx_{i}_{j} * syy_{i}_{j})"
+            r = f"CASE WHEN {ok} THEN greatest(CAST(-1.0 AS DOUBLE), least(CAST(1.0 AS DOUBLE), {raw})) END"
+        rows.append([(lit(columns[i]), "col_a"), (lit(columns[j]), "col_b"), (r, "r")])
         if i != j:
-            cells.append(F.struct(F.lit(columns[j]).alias("col_a"), F.lit(columns[i]).alias("col_b"),
-                                  r.alias("r")))
-    return sums.select(F.inline(F.array(*cells)))
+            rows.append([(lit(columns[j]), "col_a"), (lit(columns[i]), "col_b"), (r, "r")])
+    return df.selectExpr(*aggs).selectExpr(inline_rows(rows))

@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.numbers import nan_to_null, safe_ratio
+from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
 from layerwise.functions.types import column_kind
+from pyspark.sql.types import DoubleType, FloatType
 
 TABLE_RULES = ("row_count_between", "column_count_between")
 ROW_RULES = ("not_null", "values_between")
@@ -81,6 +83,27 @@ def row_failure(df: DataFrame, rule: Rule) -> Column | None:
     return v.isNotNull() & ~_within(v, rule.min_value, rule.max_value)
 
 
+def _value_text(df: DataFrame, name: str) -> str:
+    if column_kind(df.schema[name].dataType) == "numeric":
+        return as_double(q(name))
+    return f"try_cast({q(name)} AS DOUBLE)"
+
+
+def _missing_text(df: DataFrame, name: str) -> str:
+    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
+        return f"isnull(nanvl({q(name)}, CAST(NULL AS DOUBLE)))"
+    return f"isnull({q(name)})"
+
+
+def _within_text(value: str, lo: float | None, hi: float | None) -> str:
+    parts = ["true"]
+    if lo is not None:
+        parts.append(f"{value} >= {lit(lo)}")
+    if hi is not None:
+        parts.append(f"{value} <= {lit(hi)}")
+    return "(" + " AND ".join(parts) + ")"
+
+
 def evaluate(df: DataFrame, rules: Sequence[Rule], exclude: Sequence[str] = ()) -> DataFrame:
     """One result row per rule (schema ``RESULT_SCHEMA``), from a single aggregate."""
     spark = df.sparkSession
@@ -88,52 +111,51 @@ def evaluate(df: DataFrame, rules: Sequence[Rule], exclude: Sequence[str] = ())
         return spark.createDataFrame([], RESULT_SCHEMA)
     columns = [c for c in df.columns if c not in exclude]
     width = len(columns)
-    aggs = [F.count(F.lit(1)).cast("long").alias("_rows")]
+    aggs = ["CAST(count(1) AS BIGINT) AS _rows"]
     for i, rule in enumerate(rules):
         present = rule.column_name in columns
         if rule.rule_type == "not_null" and present:
-            aggs.append(F.count_if(_missing(df, rule.column_name)).cast("long").alias(f"u{i}"))
+            aggs.append(f"CAST(count_if({_missing_text(df, rule.column_name)}) AS BIGINT) AS u{i}")
         elif rule.rule_type == "values_between" and present:
-            v = _value(df, rule.column_name)
-            aggs.append(F.count(v).cast("long").alias(f"nn{i}"))
-            aggs.append(F.count_if(row_failure(df, rule)).cast("long").alias(f"u{i}"))
-    stats = df.agg(*aggs)
-    rows = F.col("_rows")
-    results = []
+            v = _value_text(df, rule.column_name)
+            aggs.append(f"CAST(count({v}) AS BIGINT) AS nn{i}")
+            aggs.append(f"CAST(count_if({v} IS NOT NULL AND NOT "
+                        f"{_within_text(v, rule.min_value, rule.max_value)}) AS BIGINT) AS u{i}")
+    null_long, null_double = "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)"
+    rows = []
     for i, rule in enumerate(rules):
         present = rule.column_name in columns
-        null_long = F.lit(None).cast("long")
         element = nonnull = unexpected = observed = null_long
-        percent = F.lit(None).cast("double")
+        percent = null_double
         if rule.rule_type == "row_count_between":
-            observed = rows
-            success = _within(rows, rule.min_value, rule.max_value)
+            observed = "_rows"
+            success = _within_text("_rows", rule.min_value, rule.max_value)
         elif rule.rule_type == "column_count_between":
-            observed = F.lit(width).cast("long")
-            success = _within(F.lit(width), rule.min_value, rule.max_value)
+            observed = f"CAST({width} AS BIGINT)"
+            success = _within_text(str(width), rule.min_value, rule.max_value)
         elif rule.rule_type == "column_exists":
-            success = F.lit(present)
+            success = lit(present)
         elif rule.rule_type == "not_null" and present:
-            element, unexpected = rows, F.col(f"u{i}")
-            percent = F.when(rows > 0, F.lit(100.0) * unexpected / rows)
-            success = unexpected == 0
+            element, unexpected = "_rows", f"u{i}"
+            percent = f"CASE WHEN _rows > 0 THEN 100.0D * u{i} / _rows END"
+            success = f"(u{i} = 0)"
         elif rule.rule_type == "values_between" and present:
-            element, nonnull, unexpected = rows, F.col(f"nn{i}"), F.col(f"u{i}")
-            percent = F.when(nonnull > 0, F.lit(100.0) * unexpected / nonnull)
-            success = unexpected == 0
+            element, nonnull, unexpected = "_rows", f"nn{i}", f"u{i}"
+            percent = f"CASE WHEN nn{i} > 0 THEN 100.0D * u{i} / nn{i} END"
+            success = f"(u{i} = 0)"
         else:
-            success = F.lit(False)
-        results.append(F.struct(
-            F.lit(rule.suite_name).alias("suite_name"), F.lit(rule.rule_no).cast("int").alias("rule_no"),
-            F.lit(rule.rule_type).alias("rule_type"),
-            F.lit(rule.column_name).cast("string").alias("column_name"),
-            F.lit(rule.severity).alias("severity"),
-            F.lit(rule.min_value).cast("double").alias("min_value"),
-            F.lit(rule.max_value).cast("double").alias("max_value"),
-            success.alias("success"), element.alias("element_count"),
-            nonnull.alias("nonnull_count"), unexpected.alias("unexpected_count"),
-            percent.alias("unexpected_percent"), observed.cast("long").alias("observed_value")))
-    return stats.select(F.inline(F.array(*results)))
+            success = "false"
+        rows.append([
+            (lit(rule.suite_name), "suite_name"), (f"CAST({rule.rule_no} AS INT)", "rule_no"),
+            (lit(rule.rule_type), "rule_type"),
+            (f"CAST({lit(rule.column_name)} AS STRING)", "column_name"),
+            (lit(rule.severity), "severity"),
+            (f"CAST({lit(rule.min_value)} AS DOUBLE)", "min_value"),
+            (f"CAST({lit(rule.max_value)} AS DOUBLE)", "max_value"),
+            (success, "success"), (element, "element_count"), (nonnull, "nonnull_count"),
+            (unexpected, "unexpected_count"), (f"CAST({percent} AS DOUBLE)", "unexpected_percent"),
+            (f"CAST({observed} AS BIGINT)", "observed_value")])
+    return df.selectExpr(*aggs).selectExpr(inline_rows(rows))
 
 
 def summarize(results: DataFrame) -> DataFrame:
