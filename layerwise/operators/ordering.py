@@ -4,8 +4,9 @@
 partitioned on the full sort key (Spark samples the key tuple, so a hot leading value is split
 by the later keys), sorted inside each partition and given their position there. That frame is
 checkpointed to the shared checkpoint folder so the positions stay fixed if a task reruns, the
-row count per partition is summed into offsets (one row per partition, so the broadcast is
-bounded by the partition count), and the global number is offset + position.
+row count per partition is summed into offsets (one number per partition, so it is
+bounded by the partition count and collected as a literal array), and the global number is
+offset + position.
 """
 
 from __future__ import annotations
@@ -46,11 +47,14 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
               .withColumn(_POS, F.monotonically_increasing_id()
                           - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
     ranged = ranged.checkpoint(eager=True)
-    sizes = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    numbered = ranged.join(F.broadcast(offsets), _PART)
-    return numbered.select(*df.columns, (F.col("_offset") + F.col(_POS) + 1).alias(name))
+    # One row per partition: the offsets are as many numbers as there are partitions.
+    sizes = dict(ranged.groupBy(_PART).count().collect())
+    offsets, total = [], 0
+    for part in range(n):
+        offsets.append(total)
+        total += sizes.get(part, 0)
+    offset = f"element_at(array({', '.join(f'CAST({o} AS BIGINT)' for o in offsets)}), {_PART} + 1)"
+    return ranged.selectExpr(*[q(c) for c in df.columns], f"{offset} + {_POS} + 1 AS {q(name)}")
 
 
 def tile_of_rank(rank: Column, total: Column, tiles: int) -> Column:

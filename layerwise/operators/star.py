@@ -75,23 +75,21 @@ def key_constraint_violations(tables: dict[str, DataFrame],
                     .agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0))
                          .cast("long").alias("violations")))
 
-        def row(col: str, check: str, frame: DataFrame) -> DataFrame:
-            return frame.select(F.lit(spec.name).alias("table_name"), F.lit(col).alias("column_name"),
-                                F.lit(check).alias("check_name"), "violations")
+        def labelled(col: str, check: str, violations: str) -> str:
+            return f"named_struct('table_name', '{spec.name}', 'column_name', '{col}', " \
+                   f"'check_name', '{check}', 'violations', CAST({violations} AS BIGINT))"
 
         nulls = [(spec.key, "key_null")] + [(c, "not_null") for c in spec.not_null]
-        null_counts = df.agg(*[F.count_if(F.col(c).isNull()).cast("long").alias(f"{c}__{k}")
-                               for c, k in nulls]
-                             + [F.count_if(F.length(c) > n).cast("long").alias(f"{c}__max_length")
-                                for c, n in spec.max_length.items()])
-        for c, k in nulls:
-            parts.append(row(c, k, null_counts.select(F.col(f"{c}__{k}").alias("violations"))))
-        parts.append(row(spec.key, "key_duplicate", dup_rows(spec.key)))
-        for c in spec.unique:
-            parts.append(row(c, "unique", dup_rows(c)))
-        for c in spec.max_length:
-            parts.append(row(c, "max_length", null_counts.select(F.col(f"{c}__max_length")
-                                                                 .alias("violations"))))
+        aggs = [f"count_if(`{c}` IS NULL) AS `n_{i}`" for i, (c, _) in enumerate(nulls)]
+        aggs += [f"count_if(length(`{c}`) > {n}) AS `l_{i}`"
+                 for i, (c, n) in enumerate(spec.max_length.items())]
+        rows = [labelled(c, k, f"`n_{i}`") for i, (c, k) in enumerate(nulls)]
+        rows += [labelled(c, "max_length", f"`l_{i}`") for i, c in enumerate(spec.max_length)]
+        parts.append(df.selectExpr(*aggs).selectExpr(f"inline(array({', '.join(rows)}))"))
+        for col, check in [(spec.key, "key_duplicate")] + [(c, "unique") for c in spec.unique]:
+            parts.append(dup_rows(col).select(
+                F.lit(spec.name).alias("table_name"), F.lit(col).alias("column_name"),
+                F.lit(check).alias("check_name"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

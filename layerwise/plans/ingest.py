@@ -21,7 +21,7 @@ from layerwise.plans import survey
 from layerwise.plans.storage import job_dir
 from layerwise.sources import csv_lines
 from layerwise.sources.tables import (
-    append_run, latest_version, read_runs, read_table, read_versioned, write_versioned,
+    append_run, latest_version, read_runs, read_table, read_versioned, spread, write_versioned,
 )
 
 log = logging.getLogger("layerwise.ingest")
@@ -30,7 +30,7 @@ CSV_LINES = "survey_csv_lines"
 
 
 def read_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, CSV_LINES)
+    return spread(read_table(spark, base_dir, CSV_LINES))
 
 
 # --- full landing ------------------------------------------------------------------------------

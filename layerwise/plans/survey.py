@@ -22,7 +22,7 @@ from layerwise.plans.gold import (
     ACADEMIC_ATTRIBUTES, FACT, FACT_MEASURES, LIFESTYLE_ATTRIBUTES, STAR_SPECS,
     STUDENT_ATTRIBUTES,
 )
-from layerwise.sources.tables import read_table
+from layerwise.sources.tables import read_table, spread
 
 log = logging.getLogger("layerwise.survey")
 
@@ -61,7 +61,7 @@ def with_order(raw: DataFrame) -> DataFrame:
 
 
 def read_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, SURVEY)
+    return spread(read_table(spark, base_dir, SURVEY))
 
 
 def silver_of(raw: DataFrame) -> SilverResult:
@@ -430,20 +430,22 @@ def verify_star(tables: dict[str, DataFrame]) -> None:
 
 
 def load_star(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
-    """Model, verify and write the five star tables as one new version of ``target``.
+    """Model, verify and publish the five star tables as one new version of ``target``.
 
-    The star is checkpointed once so checks and writes see the same keys; dimensions are
-    written before the fact and the version is committed only after all five.
+    Write-audit-publish: the tables are staged once (dimensions before the fact) in a version
+    no reader sees, every key rule is checked on the staged files, and only then is the
+    version committed. A failed check raises and leaves the previous star current.
     """
-    from layerwise.sources.tables import write_versioned
-    tables = {name: df.checkpoint(eager=True) for name, df in model_star(silver).items()}
-    verify_star(tables)
+    from layerwise.sources.tables import commit_version, stage_version
+    tables = model_star(silver)
     ordered = {k: tables[k] for k in ("dim_performance", "dim_student", "dim_lifestyle",
                                       "dim_academic", FACT)}
-    version = write_versioned(spark, target, ordered)
-    written = {name: spark.read.parquet(f"{version}/{name}") for name in ordered}
-    return star.row_counts({k: written[k] for k in (FACT, "dim_performance", "dim_student",
-                                                    "dim_lifestyle", "dim_academic")})
+    version = stage_version(spark, target, ordered)
+    staged = {name: spark.read.parquet(f"{version}/{name}") for name in ordered}
+    verify_star(staged)
+    commit_version(spark, version)
+    return star.row_counts({k: staged[k] for k in (FACT, "dim_performance", "dim_student",
+                                                   "dim_lifestyle", "dim_academic")})
 
 
 def load_gold_star(spark: SparkSession, base_dir: str) -> DataFrame:

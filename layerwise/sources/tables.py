@@ -22,6 +22,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over the cluster when it arrives in fewer partitions than cores.
+
+    A table stored as one unsplittable file is read by one task; CPU-heavy steps (parsing,
+    hashing wide rows) then run serially. Inputs already split into enough partitions, as
+    large tables are, are returned unchanged, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -32,20 +46,31 @@ def _new_version() -> str:
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_versioned(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
-    """Write every frame of ``tables`` into one new version of ``path`` and commit it.
+def stage_version(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
+    """Write every frame of ``tables`` into a new, not yet visible version of ``path``.
 
-    Frames are written in the given order (dimensions before facts, for instance); the commit
-    marker is written only after all of them succeeded. Returns the version folder.
+    Frames are written in the given order (dimensions before facts, for instance). Returns the
+    version folder; :func:`commit_version` makes it the current one.
     """
     version_dir = f"{path.rstrip('/')}/{_new_version()}"
     for name, frame in tables.items():
         frame.write.mode("errorifexists").parquet(f"{version_dir}/{name}")
+    return version_dir
+
+
+def commit_version(spark: SparkSession, version_dir: str) -> str:
+    """Publish a staged version by writing its commit marker."""
     fs, marker = _fs(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     return version_dir
 
 
+def write_versioned(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
+    """Write every frame of ``tables`` into one new version of ``path`` and commit it; the
+    marker is written only after all of them succeeded. Returns the version folder."""
+    return commit_version(spark, stage_version(spark, path, tables))
+
+
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version folder of ``path``, or None when there is none."""
     fs, root = _fs(spark, path)
