@@ -137,12 +137,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def column_order(lines: DataFrame) -> list[str]:
-    """Clean column names: the first file's header order, then names only later files use."""
-    rows = (headers(lines).select("file_name", F.posexplode("header").alias("pos", "raw"))
-            .select("file_name", "pos", snake_case_column(F.col("raw")).alias("name"))
+    """Clean column names in the order most files give them (ties: the first file by name),
+    then names only other files use, by first file and position. Headers are metadata: one
+    short row per file, so only the chosen order and the distinct names are collected."""
+    named = headers(lines).select(
+        "file_name", F.transform("header", lambda h: snake_case_column(h)).alias("names"))
+    common = (named.groupBy("names").agg(F.count(F.lit(1)).alias("_files"),
+                                         F.min("file_name").alias("_first"))
+              .orderBy(F.desc("_files"), "_first").limit(1).collect())
+    order = list(common[0]["names"]) if common else []
+    rest = (named.select("file_name", F.posexplode("names").alias("pos", "name"))
+            .where(~F.col("name").isin(order) if order else F.lit(True))
             .groupBy("name").agg(F.min(F.struct("file_name", "pos")).alias("first"))
             .orderBy("first").collect())
-    return [r["name"] for r in rows]
+    return order + [r["name"] for r in rest]
 
 
 def field_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
