@@ -98,11 +98,12 @@ def _missing_text(df: DataFrame, name: str) -> str:
 def median_table(df: DataFrame, columns: Sequence[str] | None = None,
                  order_col: str | None = ORDER_COL) -> DataFrame:
     """(column_name, median, filled) for every numeric column: the exact median of its non-null,
-    non-NaN values (NULL when none) and how many NULL/NaN cells it would fill."""
+    non-NaN values (NULL when none) and how many NULL/NaN cells it would fill, both from the
+    quantile pass (filled = rows − values counted)."""
     cols = list(columns) if columns is not None else numeric_columns(df, order_col)
-    medians = exact_quantiles(df, cols, [0.5]).select("column_name", F.col("value").alias("median"))
-    return (missing_counts(df, cols).join(medians, "column_name", "left")
-            .select("column_name", "median", "filled"))
+    medians = exact_quantiles(df, cols, [0.5])
+    return medians.select("column_name", F.col("value").alias("median"),
+                          (F.col("rows") - F.col("n")).cast("long").alias("filled"))
 
 
 def impute_medians(df: DataFrame, medians: dict[str, float | None]) -> DataFrame:

@@ -130,8 +130,9 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
                     distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
     """Continuous quantiles per column, interpolated at position p·(n−1) of the sorted values.
 
-    Returns (column_name, p, value, n) with one row per column and probability; value is NULL
-    for a column without values; NaN counts as missing. A HyperLogLog count first bounds each
+    Returns (column_name, p, value, n, rows) with one row per column and probability: n values
+    counted (NaN counts as missing), rows in the input; value is NULL for a column without
+    values. A HyperLogLog count first bounds each
     column's distinct values: bounded columns are answered by one ``percentile`` aggregate,
     whose memory is bounded by that count, the rest by :func:`distributed_quantiles`. When the
     row count is already under the limit the sketch pass is skipped.
@@ -139,7 +140,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     spark = df.sparkSession
     cols = list(columns)
     if not cols:
-        return spark.createDataFrame([], "column_name string, p double, value double, n bigint")
+        return spark.createDataFrame(
+            [], "column_name string, p double, value double, n bigint, rows bigint")
     vals = {c: as_double(q(c)) for c in cols}
     rows = df.count()
     if rows <= distinct_limit:
@@ -159,10 +161,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
                             *[f"count({vals[c]}) AS n{i}" for i, c in enumerate(small)])
         parts.append(agg.selectExpr(inline_rows([
             [(lit(c), "column_name"), (lit(p), "p"), (f"q{i}[{j}]", "value"),
-             (f"CAST(n{i} AS BIGINT)", "n")]
+             (f"CAST(n{i} AS BIGINT)", "n"), (f"CAST({rows} AS BIGINT)", "rows")]
             for i, c in enumerate(small) for j, p in enumerate(probs)])))
     if large:
-        parts.append(distributed_quantiles(df, large, probabilities, num_partitions))
+        parts.append(distributed_quantiles(df, large, probabilities, num_partitions)
+                     .withColumn("rows", F.lit(rows).cast("long")))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

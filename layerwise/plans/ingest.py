@@ -39,8 +39,10 @@ def land_lines(spark: SparkSession, lines: DataFrame, target: str) -> DataFrame:
     """Parse, type and write the raw table and the quarantine of malformed lines as one new
     version of ``target``; returns the landed raw rows read back."""
     csv_lines.checked_header_names(lines)
-    raw = csv_lines.typed_rows(lines)
-    quarantine = csv_lines.malformed_lines(lines)
+    # Every line is split once; typing, the raw rows and the quarantine all read that result.
+    classified = csv_lines.classify_lines(lines).checkpoint(eager=True)
+    raw = csv_lines.typed_rows(lines, classified=classified)
+    quarantine = csv_lines.malformed_lines(lines, classified)
     version = write_versioned(spark, target, {"raw": raw, "quarantine": quarantine})
     landed = spark.read.parquet(f"{version}/raw")
     log.info("raw rows loaded: %s", landed.count())

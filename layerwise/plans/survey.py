@@ -127,7 +127,9 @@ def drop_duplicate_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deduplicated(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cleaning.drop_duplicate_rows(read_survey(spark, base_dir), None)
+    """Raw rows without exact repeats, checkpointed: the jobs built on them make several
+    passes, and the shuffle behind the deduplication should run once."""
+    return cleaning.drop_duplicate_rows(read_survey(spark, base_dir), None).checkpoint(eager=True)
 
 
 def impute_numeric_medians(spark: SparkSession, base_dir: str) -> DataFrame:

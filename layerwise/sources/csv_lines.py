@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerwise.functions.names import snake_case_column
+from layerwise.functions.sqlexpr import lit, q
 
 # Field texts read as NULL.
 NULL_TOKENS = ["", "NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "-nan", "#N/A"]
@@ -110,27 +111,32 @@ def checked_header_names(lines: DataFrame) -> DataFrame:
     return names
 
 
+def header_names_per_file(lines: DataFrame) -> DataFrame:
+    """(file_name, names): each file's clean header names in its own order."""
+    return headers(lines).select(
+        "file_name", F.transform("header", lambda f: snake_case_column(f)).alias("names"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines with their file's clean header: (file_name, line_no, fields, names, status).
+    """Data lines with their fields and a status: (file_name, line_no, fields, status).
 
-    status is 'ok', 'empty', 'too_few_fields' or 'too_many_fields'. Headers are joined by file
-    name; there is one header row per file.
+    status is 'ok', 'empty', 'too_few_fields' or 'too_many_fields', against the field count of
+    the file's header (one row per file, joined by file name).
     """
     parsed = parsed_lines(lines)
-    head = parsed.where("is_header").select(
-        "file_name", F.transform("fields", lambda f: snake_case_column(f)).alias("names"))
-    data = parsed.where(~F.col("is_header")).join(head, "file_name")
-    n, m = F.size("fields"), F.size("names")
+    widths = parsed.where("is_header").select("file_name", F.size("fields").alias("_width"))
+    data = parsed.where(~F.col("is_header")).join(widths, "file_name")
+    n, m = F.size("fields"), F.col("_width")
     status = (F.when(F.col("is_empty"), F.lit("empty"))
               .when(n < m, F.lit("too_few_fields"))
               .when(n > m, F.lit("too_many_fields"))
               .otherwise(F.lit("ok")))
-    return data.select("file_name", "line_no", "fields", "names", status.alias("status"))
+    return data.select("file_name", "line_no", "fields", status.alias("status"))
 
 
-def malformed_lines(lines: DataFrame) -> DataFrame:
+def malformed_lines(lines: DataFrame, classified: DataFrame | None = None) -> DataFrame:
     """(file_name, line_no, reason, fields) for data lines that cannot be loaded."""
-    classified = classify_lines(lines)
+    classified = classified if classified is not None else classify_lines(lines)
     return classified.where(F.col("status") != "ok").select(
         "file_name", "line_no", F.col("status").alias("reason"),
         F.size("fields").cast("int").alias("fields"))
@@ -140,8 +146,7 @@ def column_order(lines: DataFrame) -> list[str]:
     """Clean column names in the order most files give them (ties: the first file by name),
     then names only other files use, by first file and position. Headers are metadata: one
     short row per file, so only the chosen order and the distinct names are collected."""
-    named = headers(lines).select(
-        "file_name", F.transform("header", lambda h: snake_case_column(h)).alias("names"))
+    named = header_names_per_file(lines)
     common = (named.groupBy("names").agg(F.count(F.lit(1)).alias("_files"),
                                          F.min("file_name").alias("_first"))
               .orderBy(F.desc("_files"), "_first").limit(1).collect())
@@ -153,15 +158,25 @@ def column_order(lines: DataFrame) -> list[str]:
     return order + [r["name"] for r in rest]
 
 
-def field_values(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def field_values(lines: DataFrame, columns: Sequence[str],
+                 classified: DataFrame | None = None) -> DataFrame:
     """Loadable data lines as text columns (null tokens → NULL), matched by header name,
     plus source_file and _line_no."""
-    ok = classify_lines(lines).where(F.col("status") == "ok")
-    keyed = ok.select("file_name", "line_no",
-                      F.map_from_arrays("names", "fields").alias("_m"))
-    return keyed.select(*[null_token(F.try_element_at("_m", F.lit(c))).alias(c) for c in columns],
-                        F.col("file_name").alias("source_file"),
-                        F.col("line_no").cast("long").alias("_line_no"))
+    classified = classified if classified is not None else classify_lines(lines)
+    ok = classified.where(F.col("status") == "ok")
+    # Per file, the 1-based field position of every wanted column (0 when the file lacks it):
+    # one short row per file, so each value is then a direct array access.
+    positions = header_names_per_file(lines).selectExpr(
+        "file_name", *[f"array_position(names, {lit(c)}) AS _p{i}" for i, c in enumerate(columns)])
+    keyed = ok.join(positions, "file_name")
+    tokens = ", ".join(lit(t) for t in NULL_TOKENS)
+
+    def value(i: int, c: str) -> str:
+        v = f"CASE WHEN _p{i} > 0 THEN element_at(fields, CAST(_p{i} AS INT)) END"
+        return f"CASE WHEN ({v}) IN ({tokens}) THEN CAST(NULL AS STRING) ELSE {v} END AS {q(c)}"
+
+    return keyed.selectExpr(*[value(i, c) for i, c in enumerate(columns)],
+                            "file_name AS source_file", "CAST(line_no AS BIGINT) AS _line_no")
 
 
 def infer_types(values: DataFrame, columns: Sequence[str]) -> dict[str, str]:
@@ -169,19 +184,20 @@ def infer_types(values: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     number, else string; decided for all columns in one aggregate."""
     aggs = []
     for i, c in enumerate(columns):
-        v = F.col(c)
-        aggs.append(F.count_if(v.isNotNull() & ~(v.rlike(INTEGER_PATTERN)
-                                                 & v.try_cast("long").isNotNull())).alias(f"i{i}"))
-        aggs.append(F.count_if(v.isNotNull() & ~(v.rlike(NUMBER_PATTERN)
-                                                 & v.try_cast("double").isNotNull())).alias(f"d{i}"))
-    counts = values.agg(*aggs).first()
+        v = q(c)
+        aggs.append(f"count_if({v} IS NOT NULL AND NOT (({v} RLIKE {lit(INTEGER_PATTERN)}) "
+                    f"AND try_cast({v} AS BIGINT) IS NOT NULL)) AS i{i}")
+        aggs.append(f"count_if({v} IS NOT NULL AND NOT (({v} RLIKE {lit(NUMBER_PATTERN)}) "
+                    f"AND try_cast({v} AS DOUBLE) IS NOT NULL)) AS d{i}")
+    counts = values.selectExpr(*aggs).first()
     out = {}
     for i, c in enumerate(columns):
         out[c] = "bigint" if counts[f"i{i}"] == 0 else "double" if counts[f"d{i}"] == 0 else "string"
     return out
 
 
-def typed_rows(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
+def typed_rows(lines: DataFrame, schema: StructType | None = None,
+               classified: DataFrame | None = None) -> DataFrame:
     """Loadable data lines as typed rows plus source_file and _line_no.
 
     With ``schema`` the columns are those of the schema (missing ones NULL, values that do not
@@ -189,11 +205,11 @@ def typed_rows(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
     """
     if schema is None:
         columns = column_order(lines)
-        values = field_values(lines, columns)
+        values = field_values(lines, columns, classified)
         types = infer_types(values, columns)
-        return values.select(*[F.col(c).try_cast(types[c]).alias(c) for c in columns],
-                             "source_file", "_line_no")
+        return values.selectExpr(*[f"try_cast({q(c)} AS {types[c]}) AS {q(c)}" for c in columns],
+                                 "source_file", "_line_no")
     columns = [f.name for f in schema.fields]
-    values = field_values(lines, columns)
-    return values.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields],
-                         "source_file", "_line_no")
+    values = field_values(lines, columns, classified)
+    return values.selectExpr(*[f"try_cast({q(f.name)} AS {f.dataType.simpleString()}) AS {q(f.name)}"
+                               for f in schema.fields], "source_file", "_line_no")
