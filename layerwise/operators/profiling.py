@@ -54,16 +54,21 @@ def null_counts(df: DataFrame, exclude: Sequence[str] = (), only_nonzero: bool =
     return long.where(F.col("null_count") > 0) if only_nonzero else long
 
 
-def _summary_aggs(name: str, i: int, scale: int) -> list[str]:
-    v = as_double(q(name))
-    return [f"{sql_rounded_mean(v, scale)} AS mean{i}",
-            f"{sql_round(f'stddev_samp({v})', scale)} AS sd{i}",
-            f"{sql_round(f'min({v})', scale)} AS min{i}",
-            f"{sql_round(f'max({v})', scale)} AS max{i}"]
+def _numeric_stats(df: DataFrame, names: Sequence[str], scale: int) -> DataFrame:
+    """(column_name, mean, stddev, min, max) per numeric column, in long form.
 
-
-def _stat_fields(i: int) -> list[tuple[str, str]]:
-    return [(f"mean{i}", "mean"), (f"sd{i}", "stddev"), (f"min{i}", "min"), (f"max{i}", "max")]
+    Rows are unpivoted to (column, value) and grouped by column: a few aggregates per group
+    stay inside whole-stage code generation, where one aggregate with hundreds of buffer fields
+    would not, and the grouping is combined per task before the shuffle (one row per column).
+    """
+    structs = ", ".join(f"named_struct('column_name', {lit(n)}, 'v', {as_double(q(n))})"
+                        for n in names)
+    long = df.selectExpr(f"inline(array({structs}))")
+    return long.groupBy("column_name").agg(
+        F.expr(f"{sql_rounded_mean('v', scale)} AS mean"),
+        F.expr(f"{sql_round('stddev_samp(v)', scale)} AS stddev"),
+        F.expr(f"{sql_round('min(v)', scale)} AS min"),
+        F.expr(f"{sql_round('max(v)', scale)} AS max"))
 
 
 def numeric_summary(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4) -> DataFrame:
@@ -72,29 +77,27 @@ def numeric_summary(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4)
     if not names:
         return df.sparkSession.createDataFrame(
             [], "column_name string, mean double, stddev double, min double, max double")
-    aggs = [a for i, n in enumerate(names) for a in _summary_aggs(n, i, scale)]
-    return df.selectExpr(*aggs).selectExpr(inline_rows(
-        [[(lit(n), "column_name"), *_stat_fields(i)] for i, n in enumerate(names)]))
+    return _numeric_stats(df, names, scale)
 
 
 def column_profile(df: DataFrame, exclude: Sequence[str] = (), scale: int = 4) -> DataFrame:
     """(column_name, position, data_type, null_count, mean, stddev, min, max) for every column;
-    the statistics are NULL for non-numeric columns. One aggregate pass."""
+    the statistics are NULL for non-numeric columns."""
+    spark = df.sparkSession
     fields = _fields(df, exclude)
-    aggs = []
-    for i, f in enumerate(fields):
-        aggs.append(f"CAST(count_if({_missing(f)}) AS BIGINT) AS nc{i}")
-        if column_kind(f.dataType) == "numeric":
-            aggs += _summary_aggs(f.name, i, scale)
-    none = "CAST(NULL AS DOUBLE)"
-    rows = []
-    for i, f in enumerate(fields):
-        numeric = column_kind(f.dataType) == "numeric"
-        stats = _stat_fields(i) if numeric else [(none, n) for n in ("mean", "stddev", "min", "max")]
-        rows.append([(lit(f.name), "column_name"), (f"CAST({i + 1} AS INT)", "position"),
-                     (lit(sql_type_name(f.dataType)), "data_type"), (f"nc{i}", "null_count"),
-                     *stats])
-    return df.selectExpr(*aggs).selectExpr(inline_rows(rows))
+    meta = spark.createDataFrame(
+        [(f.name, i + 1, sql_type_name(f.dataType)) for i, f in enumerate(fields)],
+        "column_name string, position int, data_type string")
+    nulls = null_counts(df, exclude, only_nonzero=False)
+    names = [f.name for f in fields if column_kind(f.dataType) == "numeric"]
+    out = meta.join(nulls, "column_name")
+    if names:
+        out = out.join(_numeric_stats(df, names, scale), "column_name", "left")
+    else:
+        out = out.selectExpr("*", *[f"CAST(NULL AS DOUBLE) AS {c}"
+                                    for c in ("mean", "stddev", "min", "max")])
+    return out.select("column_name", "position", "data_type", "null_count", "mean", "stddev",
+                      "min", "max")
 
 
 def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:
@@ -167,25 +170,25 @@ def stack_series(sample: DataFrame, xs: Sequence[str], y: str, group: str,
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(col_a, col_b, r) for every ordered pair, each pair over rows where both are present.
 
-    One aggregate over the upper triangle with the pairwise regression sums; NULL when fewer
-    than two pairs or either side is constant; the diagonal is exactly 1.
+    Each row is unpivoted into its upper-triangle pairs with both values present and grouped by
+    pair (combined per task, one row per pair); r comes from the pairwise regression sums. NULL
+    when fewer than two pairs or either side is constant; the diagonal is exactly 1.
     """
-    vals = {c: as_double(q(c)) for c in columns}
+    vals = [as_double(q(c)) for c in columns]
     pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
-    aggs = []
-    for i, j in pairs:
-        a, b = vals[columns[i]], vals[columns[j]]
-        aggs += [f"regr_sxy({a}, {b}) AS sxy_{i}_{j}", f"regr_sxx({a}, {b}) AS sxx_{i}_{j}",
-                 f"regr_syy({a}, {b}) AS syy_{i}_{j}", f"regr_count({a}, {b}) AS n_{i}_{j}"]
-    rows = []
-    for i, j in pairs:
-        ok = f"(n_{i}_{j} >= 2 AND sxx_{i}_{j} > 0 AND syy_{i}_{j} > 0)"
-        if i == j:
-            r = f"CASE WHEN {ok} THEN CAST(1.0 AS DOUBLE) END"
-        else:
-            raw = f"sxy_{i}_{j} / sqrt(sxx_{i}_{j} * syy_{i}_{j})"
-            r = f"CASE WHEN {ok} THEN greatest(CAST(-1.0 AS DOUBLE), least(CAST(1.0 AS DOUBLE), {raw})) END"
-        rows.append([(lit(columns[i]), "col_a"), (lit(columns[j]), "col_b"), (r, "r")])
-        if i != j:
-            rows.append([(lit(columns[j]), "col_a"), (lit(columns[i]), "col_b"), (r, "r")])
-    return df.selectExpr(*aggs).selectExpr(inline_rows(rows))
+    structs = ", ".join(f"named_struct('i', {i}, 'j', {j}, 'a', {vals[i]}, 'b', {vals[j]})"
+                        for i, j in pairs)
+    long = df.selectExpr(f"inline(array({structs}))").where("a IS NOT NULL AND b IS NOT NULL")
+    sums = long.groupBy("i", "j").agg(F.expr("regr_sxy(a, b) AS sxy"),
+                                      F.expr("regr_sxx(a, b) AS sxx"),
+                                      F.expr("regr_syy(a, b) AS syy"),
+                                      F.expr("count(1) AS n"))
+    names = F.array(*[F.lit(c) for c in columns])
+    grid = df.sparkSession.createDataFrame(pairs, "i int, j int")
+    ok = "(n >= 2 AND sxx > 0 AND syy > 0)"
+    r = (f"CASE WHEN NOT coalesce({ok}, false) THEN CAST(NULL AS DOUBLE) "
+         f"WHEN i = j THEN CAST(1.0 AS DOUBLE) "
+         f"ELSE greatest(CAST(-1.0 AS DOUBLE), least(CAST(1.0 AS DOUBLE), sxy / sqrt(sxx * syy))) END")
+    cells = grid.join(sums, ["i", "j"], "left").selectExpr("i", "j", f"{r} AS r")
+    both = cells.unionByName(cells.where("i <> j").selectExpr("j AS i", "i AS j", "r"))
+    return both.select(names[F.col("i")].alias("col_a"), names[F.col("j")].alias("col_b"), "r")
