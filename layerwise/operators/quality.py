@@ -134,6 +134,8 @@ def evaluate(df: DataFrame, rules: Sequence[Rule], exclude: Sequence[str] = ())
             observed = f"CAST({width} AS BIGINT)"
             success = _within_text(str(width), rule.min_value, rule.max_value)
         elif rule.rule_type == "column_exists":
+            # A column rule: it reports the rows it covers when its column is there.
+            element = "_rows" if present else null_long
             success = lit(present)
         elif rule.rule_type == "not_null" and present:
             element, unexpected = "_rows", f"u{i}"

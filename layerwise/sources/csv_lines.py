@@ -213,3 +213,11 @@ def typed_rows(lines: DataFrame, schema: StructType | None = None,
     values = field_values(lines, columns, classified)
     return values.selectExpr(*[f"try_cast({q(f.name)} AS {f.dataType.simpleString()}) AS {q(f.name)}"
                                for f in schema.fields], "source_file", "_line_no")
+
+
+def read_csv_exports(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Typed rows of the CSV export files under ``path``: each file parsed by its own header
+    (see :func:`typed_rows`); malformed lines are left out (see :func:`malformed_lines`)."""
+    lines = read_text_files(spark, path)
+    checked_header_names(lines)
+    return typed_rows(lines, schema)

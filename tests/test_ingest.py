@@ -85,3 +85,13 @@ def test_incremental_landing_is_exactly_once(spark, data_root, tmp_path):
     whole = ingest.raw_with_appended(spark, existing, target)
     assert whole.count() == existing.count() + expected
     assert whole.columns == existing.columns
+
+
+def test_read_csv_export_files(spark, tmp_path):
+    # Made-up export files in two column orders, with a quoted comma and a null token.
+    (tmp_path / "one.csv").write_text('Response ID,GPA,Notes\nR1,1.25,"a, b"\nR2,NA,\n')
+    (tmp_path / "two.csv").write_text("Notes,Response ID,GPA\nx,R3,0.5\n")
+    rows = csv_lines.read_csv_exports(spark, str(tmp_path / "*.csv"))
+    assert dict(rows.dtypes)["gpa"] == "double"
+    got = sorted((r["response_id"], r["gpa"], r["notes"]) for r in rows.collect())
+    assert got == [("R1", 1.25, "a, b"), ("R2", None, None), ("R3", 0.5, "x")]
