@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.operators.ordering import number_rows
@@ -26,9 +26,22 @@ def lookup_dimension(df: DataFrame, value_col: str, key_name: str, order_col: st
     return numbered.select(F.col(key_name).cast("long").alias(key_name), value_col)
 
 
-def resolve_key(df: DataFrame, dim: DataFrame, value_col: str, key_name: str) -> DataFrame:
-    """Replace ``value_col`` by its dimension key (NULL matches NULL); the value is dropped."""
+# Largest lookup dimension (in rows) that is broadcast to every task when resolving keys.
+BROADCAST_LOOKUP_ROWS = 1_000_000
+
+
+def resolve_key(df: DataFrame, dim: DataFrame, value_col: str, key_name: str,
+                broadcast_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+    """Replace ``value_col`` by its dimension key (NULL matches NULL); the value is dropped.
+
+    Lookup values are typically few and very unevenly used (one level can hold most rows), so
+    a shuffle join would put a hot value's rows in one task. The dimension is counted first and
+    broadcast when it has at most ``broadcast_rows`` rows; a larger one is joined by shuffle,
+    where adaptive execution splits skewed partitions.
+    """
     d = dim.select(F.col(value_col).alias("_dim_value"), F.col(key_name).alias("_dim_key"))
+    if d.count() <= broadcast_rows:
+        d = F.broadcast(d)
     joined = df.join(d, df[value_col].eqNullSafe(d["_dim_value"]), "left")
     return joined.drop(value_col, "_dim_value").withColumnRenamed("_dim_key", key_name)
 
@@ -141,10 +154,6 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def first_violation(checks: DataFrame) -> list[dict]:
+def violations(checks: DataFrame) -> list[dict]:
     """The failing checks (violations > 0), collected; at most one row per declared check."""
     return [r.asDict() for r in checks.where(F.col("violations") > 0).collect()]
-
-
-def key_values(col: Column) -> Column:
-    return col.cast("long")

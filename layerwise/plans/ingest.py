@@ -21,7 +21,7 @@ from layerwise.plans import survey
 from layerwise.plans.storage import job_dir
 from layerwise.sources import csv_lines
 from layerwise.sources.tables import (
-    append_run, latest_version, read_runs, read_table, read_versioned, spread, write_versioned,
+    append_run, read_runs, read_table, spread, write_versioned,
 )
 
 log = logging.getLogger("layerwise.ingest")
@@ -146,9 +146,3 @@ def incremental_silver_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     land_new_files(spark, read_lines(spark, base_dir), existing, f"{target}/appended")
     raw = raw_with_appended(spark, existing, f"{target}/appended")
     return refresh_silver(spark, raw, f"{target}/silver")
-
-
-def current_silver(spark: SparkSession, target: str) -> DataFrame | None:
-    if latest_version(spark, target) is None:
-        return None
-    return read_versioned(spark, target, "silver").drop(ORDER_COL)

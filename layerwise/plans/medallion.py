@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from layerwise.operators import cleaning, profiling, quality
 from layerwise.operators.cleaning import ORDER_COL
 from layerwise.plans import ingest, survey
-from layerwise.plans.gold import FACT
 from layerwise.plans.storage import job_dir
 from layerwise.sources.tables import read_table, write_versioned
 
@@ -66,7 +65,3 @@ def run_medallion(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole pipeline over the export lines and rule suites of ``base_dir``."""
     return run(spark, ingest.read_lines(spark, base_dir), read_table(spark, base_dir, survey.RULES),
                job_dir(spark, "run_medallion", base_dir))
-
-
-def gold_tables() -> list[str]:
-    return [FACT, "dim_performance", "dim_student", "dim_lifestyle", "dim_academic"]

@@ -16,10 +16,9 @@ from layerwise.operators import cleaning, profiling, quality, star
 from layerwise.operators.cleaning import ORDER_COL, SilverResult
 from layerwise.operators import ordering
 from layerwise.functions.timestamps import parse_local_timestamp
-from layerwise.functions.types import column_kind
 from layerwise.functions.numbers import safe_ratio, rounded_mean
 from layerwise.plans.gold import (
-    ACADEMIC_ATTRIBUTES, FACT, FACT_MEASURES, LIFESTYLE_ATTRIBUTES, STAR_SPECS,
+    ACADEMIC_ATTRIBUTES, FACT, FACT_MEASURES, LIFESTYLE_ATTRIBUTES,
     STUDENT_ATTRIBUTES,
 )
 from layerwise.sources.tables import read_table, spread
@@ -379,14 +378,6 @@ def late_submission_report(spark: SparkSession, base_dir: str) -> DataFrame:
         safe_ratio(F.col("_max"), F.lit(MICROS_PER_HOUR), 2).alias("max_delay_hours"))
 
 
-def spec_names() -> list[str]:
-    return [s.name for s in STAR_SPECS]
-
-
-def numeric_kind(df: DataFrame, name: str) -> bool:
-    return column_kind(df.schema[name].dataType) == "numeric"
-
-
 # --- jobs that write tables ------------------------------------------------------------------
 
 def write_silver(spark: SparkSession, raw: DataFrame, target: str) -> tuple[DataFrame, dict]:
@@ -423,7 +414,7 @@ class StarCheckFailed(RuntimeError):
 def verify_star(tables: dict[str, DataFrame]) -> None:
     """Fail when any constraint of the star is violated (nothing is written then)."""
     from layerwise.plans.gold import key_checks, orphan_facts
-    failing = star.first_violation(key_checks(tables))
+    failing = star.violations(key_checks(tables))
     if failing:
         raise StarCheckFailed(f"star constraints violated: {failing}")
     orphans = orphan_facts(tables).limit(5).collect()
