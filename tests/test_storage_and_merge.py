@@ -84,3 +84,14 @@ def test_daily_submissions_ignore_batching(spark, data_root, tmp_path):
              .groupBy("campus_code", F.to_date(t).alias("day"))
              .agg(F.count(F.lit(1)).alias("s"), F.countDistinct("response_id").alias("r")))
     assert same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()]) is None
+
+
+def test_validation_runs_are_kept_apart(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    results = survey.raw_results(spark, base)
+    target = str(tmp_path / "results")
+    first = survey.store_results(spark, results, target, "run-1")
+    second = survey.store_results(spark, results, target, "run-2")
+    assert first.count() == second.count() == results.count()
+    stored = read_runs(spark, target).groupBy("run_id").count().collect()
+    assert sorted((r["run_id"], r["count"]) for r in stored) == [("run-1", 15), ("run-2", 15)]
