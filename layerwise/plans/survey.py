@@ -201,11 +201,16 @@ def numeric_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silver_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type, missing values and numeric statistics of every silver column; logs the row count,
-    column count and total of missing cells."""
+    the column count, the columns with missing values and the total of missing cells. The
+    profile has one row per column, so it is collected once for the report."""
     silver = silver_rows(spark, base_dir)
-    profile = profiling.column_profile(silver)
-    return profile.select("column_name", "position", "data_type", "null_count", "mean",
-                          "stddev", "min", "max")
+    profile = profiling.column_profile(silver).select(
+        "column_name", "position", "data_type", "null_count", "mean", "stddev", "min", "max")
+    rows = profile.orderBy("position").collect()
+    with_nulls = {r["column_name"]: r["null_count"] for r in rows if r["null_count"]}
+    log.info("silver profile: %s rows, %s columns, missing cells %s in %s",
+             silver.count(), len(rows), sum(with_nulls.values()), with_nulls)
+    return spark.createDataFrame(rows, profile.schema)
 
 
 def gpa_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,9 +294,23 @@ def _of_type(results: DataFrame, rule_type: str) -> DataFrame:
 
 
 def validate_raw_survey(spark: SparkSession, base_dir: str) -> DataFrame:
-    return raw_results(spark, base_dir).select(
-        "rule_no", "rule_type", "column_name", "success", "element_count", "unexpected_count",
-        "unexpected_percent")
+    """Evaluate the raw suite, store the verdicts under a new run id and log the summary; a
+    failing rule stops neither the other rules nor the caller."""
+    from layerwise.plans.storage import job_dir
+    results = raw_results(spark, base_dir)
+    store_results(spark, results, job_dir(spark, "validate_raw_survey", base_dir), new_run_id())
+    summary = quality.summarize(results).first()
+    if summary is not None:
+        log.info("raw suite: %s of %s rules passed, success=%s", summary["passed"],
+                 summary["total"], summary["success"])
+    return results.select("rule_no", "rule_type", "column_name", "success", "element_count",
+                          "unexpected_count", "unexpected_percent")
+
+
+def new_run_id() -> str:
+    import datetime as dt
+    import uuid
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
 def check_row_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -343,10 +362,16 @@ def raw_row_rules(spark: SparkSession, base_dir: str) -> list[quality.Rule]:
 
 
 def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows breaking a row rule of the raw suite, with the rules they break."""
+    """Raw rows breaking a row rule of the raw suite, with the rules they break, written to a
+    quarantine table; the passing rows are what :func:`quality.split_failing` hands on."""
+    from layerwise.plans.storage import job_dir
+    from layerwise.sources.tables import write_versioned
     raw = read_survey(spark, base_dir)
     _, failing = quality.split_failing(raw, raw_row_rules(spark, base_dir))
-    return failing.select("response_id", "source_file", "submitted_at", "failed_rules")
+    version = write_versioned(spark, job_dir(spark, "quarantine_failing_rows", base_dir),
+                              {"quarantine": failing})
+    return spark.read.parquet(f"{version}/quarantine").select(
+        "response_id", "source_file", "submitted_at", "failed_rules")
 
 
 def campus_quality_rates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -461,12 +486,9 @@ def store_results(spark: SparkSession, results: DataFrame, target: str, run_id:
 
 def store_validation_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the raw suite and append its verdicts to the results table under a new run id."""
-    import datetime as dt
-    import uuid
     from layerwise.plans.storage import job_dir
-    run_id = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
     return store_results(spark, raw_results(spark, base_dir),
-                         job_dir(spark, "store_validation_results", base_dir), run_id)
+                         job_dir(spark, "store_validation_results", base_dir), new_run_id())
 
 
 # --- reference SQL: the same answers stated in plain SQL (DuckDB dialect) ----------------------
