@@ -4,8 +4,8 @@
 partitioned on the full sort key (Spark samples the key tuple, so a hot leading value is split
 by the later keys), sorted inside each partition and given their position there. That frame is
 checkpointed to the shared checkpoint folder so the positions stay fixed if a task reruns, the
-row count per partition is summed into offsets (one number per partition, so the table of
-offsets is bounded by the partition count and broadcast), and the global number is
+row count per partition is summed into offsets (one number per partition: inlined as a literal
+array for up to a thousand partitions, broadcast as a table beyond), and the global number is
 offset + position.
 """
 
@@ -20,6 +20,9 @@ from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
 
 _PART = "_part"
 _POS = "_pos"
+# Up to this many partitions the offsets are inlined as a literal array; more are broadcast as
+# a table (one row per partition) so the expression stays small.
+LITERAL_OFFSETS = 1024
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -53,6 +56,9 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
     for part in range(n):
         offsets.append(total)
         total += sizes.get(part, 0)
+    if n <= LITERAL_OFFSETS:
+        offset = f"element_at(array({', '.join(f'CAST({o} AS BIGINT)' for o in offsets)}), {_PART} + 1)"
+        return ranged.selectExpr(*[q(c) for c in df.columns], f"{offset} + {_POS} + 1 AS {q(name)}")
     table = df.sparkSession.createDataFrame(list(enumerate(offsets)), f"{_PART} int, _offset bigint")
     numbered = ranged.join(F.broadcast(table), _PART)
     return numbered.selectExpr(*[q(c) for c in df.columns], f"_offset + {_POS} + 1 AS {q(name)}")

@@ -176,3 +176,16 @@ def test_number_rows_is_gap_free_and_partition_independent(spark):
     ref = df.select("k", "v", F.row_number().over(Window.orderBy("k", "v")).alias("n"))
     as_set = lambda d: sorted((r["k"], r["v"], r["n"]) for r in d.collect())
     assert as_set(a) == as_set(ref) == as_set(b)
+
+
+def test_number_rows_with_broadcast_offsets(spark):
+    from layerwise.operators import ordering
+    df = spark.range(3000).select((F.col("id") * 7 % 3000).alias("v"))
+    saved = ordering.LITERAL_OFFSETS
+    ordering.LITERAL_OFFSETS = 2
+    try:
+        got = number_rows(df, [F.col("v")], "n", num_partitions=5)
+        assert got.agg(F.min("n"), F.max("n"), F.countDistinct("n")).first() == (1, 3000, 3000)
+        assert got.where(F.col("n") != F.col("v") + 1).count() == 0
+    finally:
+        ordering.LITERAL_OFFSETS = saved
