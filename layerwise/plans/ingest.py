@@ -21,7 +21,7 @@ from layerwise.plans import survey
 from layerwise.plans.storage import job_dir
 from layerwise.sources import csv_lines
 from layerwise.sources.tables import (
-    append_run, read_runs, read_table, spread, write_versioned,
+    append_run, hadoop_fs, read_runs, read_table, spread, write_versioned,
 )
 
 log = logging.getLogger("layerwise.ingest")
@@ -83,8 +83,8 @@ def landed_files(spark: SparkSession, existing: DataFrame, appended_path: str) -
 
 
 def latest_runs_exist(spark: SparkSession, path: str) -> bool:
-    from layerwise.sources.tables import _fs
-    fs, root = _fs(spark, path)
+    """Whether any run has been appended under ``path``."""
+    fs, root = hadoop_fs(spark, path)
     if not fs.exists(root):
         return False
     return any(s.getPath().getName().startswith("run_id=") for s in fs.listStatus(root))

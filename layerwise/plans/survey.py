@@ -7,9 +7,11 @@ repeatable. That order is frozen into ``_row_order`` before cleaning changes any
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerwise.operators import cleaning, profiling, quality, star
@@ -18,10 +20,13 @@ from layerwise.operators import ordering
 from layerwise.functions.timestamps import parse_local_timestamp
 from layerwise.functions.numbers import safe_ratio, rounded_mean
 from layerwise.plans.gold import (
-    ACADEMIC_ATTRIBUTES, FACT, FACT_MEASURES, LIFESTYLE_ATTRIBUTES,
-    STUDENT_ATTRIBUTES,
+    ACADEMIC_ATTRIBUTES, FACT, FACT_MEASURES, LIFESTYLE_ATTRIBUTES, STUDENT_ATTRIBUTES,
+    key_checks, orphan_facts,
+)
+from layerwise.plans.storage import job_dir
+from layerwise.sources.tables import (
+    append_run, commit_version, read_table, spread, stage_version, write_versioned,
 )
-from layerwise.sources.tables import read_table, spread
 
 log = logging.getLogger("layerwise.survey")
 
@@ -271,7 +276,6 @@ def chart_data_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
 def campus_mix(silver: DataFrame) -> DataFrame:
     """Students, mean GPA and level share per (campus, level). Aggregated per task first, so the
     very large campus costs one partial row per task."""
-    from pyspark.sql import Window
     grouped = silver.groupBy("campus_code", "performance_level").agg(
         F.count(F.lit(1)).cast("long").alias("students"), rounded_mean(F.col("gpa"), 2).alias("avg_gpa"))
     campus_rows = F.sum("students").over(Window.partitionBy("campus_code"))
@@ -296,7 +300,6 @@ def _of_type(results: DataFrame, rule_type: str) -> DataFrame:
 def validate_raw_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate the raw suite, store the verdicts under a new run id and log the summary; a
     failing rule stops neither the other rules nor the caller."""
-    from layerwise.plans.storage import job_dir
     results = raw_results(spark, base_dir)
     store_results(spark, results, job_dir(spark, "validate_raw_survey", base_dir), new_run_id())
     summary = quality.summarize(results).first()
@@ -308,8 +311,6 @@ def validate_raw_survey(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def new_run_id() -> str:
-    import datetime as dt
-    import uuid
     return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
@@ -364,8 +365,6 @@ def raw_row_rules(spark: SparkSession, base_dir: str) -> list[quality.Rule]:
 def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw rows breaking a row rule of the raw suite, with the rules they break, written to a
     quarantine table; the passing rows are what :func:`quality.split_failing` hands on."""
-    from layerwise.plans.storage import job_dir
-    from layerwise.sources.tables import write_versioned
     raw = read_survey(spark, base_dir)
     _, failing = quality.split_failing(raw, raw_row_rules(spark, base_dir))
     version = write_versioned(spark, job_dir(spark, "quarantine_failing_rows", base_dir),
@@ -411,7 +410,6 @@ def write_silver(spark: SparkSession, raw: DataFrame, target: str) -> tuple[Data
     Returns the written rows (order column kept for keying) and the report: duplicates removed
     and missing cells left after filling.
     """
-    from layerwise.sources.tables import write_versioned
     result = silver_of(raw)
     version = write_versioned(spark, target, {"silver": result.rows})
     written = spark.read.parquet(f"{version}/silver")
@@ -426,7 +424,6 @@ def write_silver(spark: SparkSession, raw: DataFrame, target: str) -> tuple[Data
 
 def build_silver_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clean the raw survey table into silver Parquet, replacing the earlier output."""
-    from layerwise.plans.storage import job_dir
     written, _ = write_silver(spark, read_survey(spark, base_dir),
                               job_dir(spark, "build_silver_survey", base_dir))
     return written.drop(ORDER_COL)
@@ -438,7 +435,6 @@ class StarCheckFailed(RuntimeError):
 
 def verify_star(tables: dict[str, DataFrame]) -> None:
     """Fail when any constraint of the star is violated (nothing is written then)."""
-    from layerwise.plans.gold import key_checks, orphan_facts
     failing = star.violations(key_checks(tables))
     if failing:
         raise StarCheckFailed(f"star constraints violated: {failing}")
@@ -454,7 +450,6 @@ def load_star(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
     no reader sees, every key rule is checked on the staged files, and only then is the
     version committed. A failed check raises and leaves the previous star current.
     """
-    from layerwise.sources.tables import commit_version, stage_version
     tables = model_star(silver)
     ordered = {k: tables[k] for k in ("dim_performance", "dim_student", "dim_lifestyle",
                                       "dim_academic", FACT)}
@@ -468,14 +463,12 @@ def load_star(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
 
 def load_gold_star(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model silver survey rows as the gold star and replace the gold tables."""
-    from layerwise.plans.storage import job_dir
     silver = survey_silver(spark, base_dir).rows
     return load_star(spark, silver, job_dir(spark, "load_gold_star", base_dir))
 
 
 def store_results(spark: SparkSession, results: DataFrame, target: str, run_id: str) -> DataFrame:
     """Append one run's verdicts under ``run_id``; earlier runs stay untouched."""
-    from layerwise.sources.tables import append_run
     rows = results.select(F.lit(run_id).alias("run_id"), "suite_name", "rule_no", "rule_type",
                           "column_name", "success", "unexpected_count")
     stored = append_run(spark, rows, target, "run_id", run_id)
@@ -486,7 +479,6 @@ def store_results(spark: SparkSession, results: DataFrame, target: str, run_id:
 
 def store_validation_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run the raw suite and append its verdicts to the results table under a new run id."""
-    from layerwise.plans.storage import job_dir
     return store_results(spark, raw_results(spark, base_dir),
                          job_dir(spark, "store_validation_results", base_dir), new_run_id())
 

@@ -61,6 +61,7 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     existing = checkpoint_dir(spark)
     if existing:
         return existing
-    os.makedirs(fallback, exist_ok=True) if "://" not in fallback else None
+    if "://" not in fallback:
+        os.makedirs(fallback, exist_ok=True)
     spark.sparkContext.setCheckpointDir(fallback)
     return spark.sparkContext.getCheckpointDir()

@@ -36,7 +36,8 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df.repartition(wanted)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """(file system, path) handles of the Hadoop file system that holds ``path``."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -60,7 +61,7 @@ def stage_version(spark: SparkSession, path: str, tables: dict[str, DataFrame])
 
 def commit_version(spark: SparkSession, version_dir: str) -> str:
     """Publish a staged version by writing its commit marker."""
-    fs, marker = _fs(spark, f"{version_dir}/{COMMIT_MARKER}")
+    fs, marker = hadoop_fs(spark, f"{version_dir}/{COMMIT_MARKER}")
     fs.create(marker, False).close()
     return version_dir
 
@@ -73,13 +74,13 @@ def write_versioned(spark: SparkSession, path: str, tables: dict[str, DataFrame]
 
 def latest_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version folder of ``path``, or None when there is none."""
-    fs, root = _fs(spark, path)
+    fs, root = hadoop_fs(spark, path)
     if not fs.exists(root):
         return None
     names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
                    reverse=True)
     for name in names:
-        if name.startswith("v") and fs.exists(_fs(spark, f"{path.rstrip('/')}/{name}/{COMMIT_MARKER}")[1]):
+        if name.startswith("v") and fs.exists(hadoop_fs(spark, f"{path.rstrip('/')}/{name}/{COMMIT_MARKER}")[1]):
             return f"{path.rstrip('/')}/{name}"
     return None
 
@@ -102,8 +103,8 @@ def append_run(spark: SparkSession, frame: DataFrame, path: str, partition_col:
     root = path.rstrip("/")
     staging = f"{root}/_staging/{uuid.uuid4().hex}"
     frame.drop(partition_col).write.mode("errorifexists").parquet(staging)
-    fs, src = _fs(spark, staging)
-    _, dst = _fs(spark, f"{root}/{partition_col}={value}")
+    fs, src = hadoop_fs(spark, staging)
+    _, dst = hadoop_fs(spark, f"{root}/{partition_col}={value}")
     if fs.exists(dst):
         raise FileExistsError(f"run {value} already stored under {root}")
     if not fs.rename(src, dst):

@@ -14,11 +14,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from layerwise.sources.tables import _fs, append_run
+from layerwise.sources.tables import hadoop_fs, append_run
 
 
 def committed(spark: SparkSession, table: str, batch_id: int) -> bool:
-    fs, path = _fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
+    fs, path = hadoop_fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}")
     return fs.exists(path)
 
 
@@ -31,7 +31,7 @@ def write_batch(spark: SparkSession, frame: DataFrame, table: str, batch_id: int
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame:
     """All committed batches of a table (empty with ``schema`` when none ran yet)."""
-    fs, path = _fs(spark, table)
+    fs, path = hadoop_fs(spark, table)
     has_batches = fs.exists(path) and any(
         s.getPath().getName().startswith("batch_id=") for s in fs.listStatus(path))
     if not has_batches:
