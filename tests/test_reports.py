@@ -37,3 +37,22 @@ def test_chart_bundle_holds_every_chart(spark, data_root):
     assert counts == {"gpa_histogram": 40, "performance_level_counts": levels,
                       "scatter_study_hours": sample, "scatter_stress": sample,
                       "correlation_matrix": 100}
+
+
+def test_medallion_counts_match_the_layers(spark, data_root):
+    from layerwise.plans import ingest, medallion
+    from layerwise.sources import csv_lines
+    base = f"{data_root}/sf0.001"
+    got = {r["table_name"]: (r["layer"], r["row_count"])
+           for r in medallion.run_medallion(spark, base).collect()}
+    lines = ingest.read_lines(spark, base)
+    raw = csv_lines.typed_rows(lines)
+    silver = medallion.silver_from_landed(raw).rows
+    n_raw, n_silver = raw.count(), silver.count()
+    levels = silver.select("performance_level").distinct().count()
+    assert got["survey_raw"] == ("raw", n_raw)
+    assert got["survey_silver"] == ("silver", n_silver)
+    for table in ("fact_student_performance", "dim_student", "dim_lifestyle", "dim_academic"):
+        assert got[table] == ("gold", n_silver)
+    assert got["dim_performance"] == ("gold", levels)
+    assert "source_file" not in silver.columns and "_line_no" not in silver.columns
