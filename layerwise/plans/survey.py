@@ -415,7 +415,13 @@ def write_silver(spark: SparkSession, raw: DataFrame, target: str) -> tuple[Data
     written = spark.read.parquet(f"{version}/silver")
     input_rows = raw.count()
     kept = written.count()
-    left = profiling.null_counts(written.drop(ORDER_COL)).agg(F.sum("null_count")).first()[0] or 0
+    # After filling, only parsed date columns (unparseable text) and numeric columns without
+    # any value (no median) can still hold missing cells, so only those are counted.
+    open_cols = result.date_columns + [c for c, m in result.medians.items() if m is None]
+    left = 0
+    if open_cols:
+        left = profiling.null_counts(written.select(*open_cols)).agg(
+            F.sum("null_count")).first()[0] or 0
     report = {"duplicates_removed": input_rows - kept, "nulls_left": int(left),
               "date_columns": result.date_columns}
     log.info("silver written: %s rows, %s", kept, report)

@@ -87,3 +87,14 @@ def test_star_keys_follow_silver_order(spark, data_root, folder):
     exp_fact = [(r.response_id, r.source_file, _plain(r.submitted_at), r.performance_level, r.gpa)
                 for r in expected.itertuples(index=False)]
     assert same_rows([tuple(r) for r in back.collect()], exp_fact) is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_silver_report(spark, data_root, folder, tmp_path):
+    base = f"{data_root}/{folder}"
+    raw = pd.read_parquet(f"{base}/survey_responses.parquet")
+    expected = pandas_silver(f"{base}/survey_responses.parquet")
+    written, report = survey.write_silver(spark, survey.read_survey(spark, base), str(tmp_path))
+    assert report["duplicates_removed"] == len(raw) - len(expected)
+    assert report["nulls_left"] == int(expected.isna().sum().sum())
+    assert written.count() == len(expected)
