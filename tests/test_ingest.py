@@ -95,3 +95,17 @@ def test_read_csv_export_files(spark, tmp_path):
     assert dict(rows.dtypes)["gpa"] == "double"
     got = sorted((r["response_id"], r["gpa"], r["notes"]) for r in rows.collect())
     assert got == [("R1", 1.25, "a, b"), ("R2", None, None), ("R3", 0.5, "x")]
+
+
+def test_incremental_refresh_equals_cleaning_from_scratch(spark, data_root):
+    base = f"{data_root}/sf0.001"
+    refreshed = ingest.incremental_silver_refresh(spark, base)
+    existing = survey.read_survey(spark, base)
+    fresh = ingest.new_file_rows(ingest.read_lines(spark, base), existing,
+                                 existing.select("source_file").distinct(),
+                                 dt.datetime(2100, 1, 1))
+    scratch = survey.silver_of(existing.unionByName(fresh)).rows.drop("_row_order")
+    keep = [c for c in scratch.columns if c != "ingested_at"]
+    rows = lambda d: [tuple(r) for r in d.select(*keep).collect()]
+    assert refreshed.columns == scratch.columns
+    assert same_rows(rows(refreshed), rows(scratch)) is None
