@@ -189,3 +189,21 @@ def test_number_rows_with_broadcast_offsets(spark):
         assert got.where(F.col("n") != F.col("v") + 1).count() == 0
     finally:
         ordering.LITERAL_OFFSETS = saved
+
+
+def test_tile_sizes_law(spark):
+    from layerwise.operators.ordering import tile_of_rank
+    totals = list(range(1, 64)) + [99, 100, 101, 1234]
+    pairs = spark.createDataFrame([(n,) for n in totals], "n long").select(
+        "n", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))).alias("rank"))
+    sizes = (pairs.select("n", tile_of_rank(F.col("rank"), F.col("n"), 10).alias("t"))
+             .groupBy("n", "t").count().collect())
+    by_total: dict[int, dict[int, int]] = {}
+    for r in sizes:
+        by_total.setdefault(r["n"], {})[r["t"]] = r["count"]
+    for n in totals:
+        tiles = by_total[n]
+        counts = [tiles[t] for t in sorted(tiles)]
+        assert sorted(tiles) == list(range(1, min(n, 10) + 1))
+        assert sum(counts) == n and max(counts) - min(counts) <= 1
+        assert all(a >= b for a, b in zip(counts, counts[1:]))
