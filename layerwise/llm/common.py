@@ -50,6 +50,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def only_keys(rows: DataFrame, keys: DataFrame, key: str, most: int = 1_000_000) -> DataFrame:
+    """The rows whose ``key`` is in the stored table ``keys``.
+
+    Up to ``most`` keys (8 bytes each) are sent to every executor, which spares moving the rows;
+    beyond that both sides are shuffled.
+    """
+    return rows.join(F.broadcast(keys) if keys.count() <= most else keys, key, "left_semi")
+
+
 def read_documents(spark: SparkSession, base_dir: str, name: str = "documents") -> DataFrame:
     return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 

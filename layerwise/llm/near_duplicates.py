@@ -28,10 +28,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from layerwise.llm.common import read_documents, share_package, stored
+from layerwise.llm.common import only_keys, read_documents, share_package, stored
 
 CHUNK_BYTES = 2_000_000
 BLOCK_TEXTS = 1_500
+# Bytes of each hash that travel to a comparison; enough to tell the n-grams of one block apart.
+GRAM_BYTES = 6
 
 _rng = np.random.default_rng(20_240_229)
 _BYTE = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -133,7 +135,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int, percent: int)
             yield pd.DataFrame({"key": part["key"].to_numpy(), "n": [len(s) for s in sets],
                                 "grams": sets})
 
-    sets = docs.join(some, "key", "left_semi").mapInPandas(
+    sets = only_keys(docs, stored(some, "some"), "key").mapInPandas(
         whole, "key long, n long, grams array<long>")
     return (_shared(sets.select("key", "n", F.explode("grams").alias("gram")))
             .groupBy("key", "n")
@@ -166,8 +168,12 @@ def _meetings(texts: DataFrame, percent: int) -> DataFrame:
 def _links(texts: DataFrame, percent: int) -> DataFrame:
     """Edges (a, b) that connect all linked texts."""
     meetings = stored(_meetings(texts, percent), "meetings")
-    sizes = meetings.groupBy("meeting").agg(
-        F.ceil(F.count("*") / BLOCK_TEXTS).cast("int").alias("blocks"))
+    # Near copies share many n-grams, so many meetings have the same texts; one of them is enough.
+    sizes = (meetings.groupBy("meeting").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("key")).alias("sum1"),
+        F.bit_xor(F.xxhash64("key", F.lit(1))).alias("sum2"))
+        .groupBy("n", "sum1", "sum2").agg(F.min("meeting").alias("meeting"))
+        .select("meeting", F.ceil(F.col("n") / BLOCK_TEXTS).cast("int").alias("blocks")))
     block = F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int")
     # Every pair of blocks is compared once; a text goes to each pair that its block is in.
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
@@ -176,10 +182,20 @@ def _links(texts: DataFrame, percent: int) -> DataFrame:
               .select("meeting", "key", F.least("block", "other").alias("i"),
                       F.greatest("block", "other").alias("j")))
 
+    @F.pandas_udf("binary")
+    def packed(grams: pd.Series) -> pd.Series:
+        return grams.map(lambda g: np.ascontiguousarray(
+            np.asarray(g, "<i8").view(np.uint8).reshape(-1, 8)[:, :GRAM_BYTES]).tobytes())
+
+    def unpacked(grams: bytes) -> np.ndarray:
+        wide = np.zeros((len(grams) // GRAM_BYTES, 8), np.uint8)
+        wide[:, :GRAM_BYTES] = np.frombuffer(grams, np.uint8).reshape(-1, GRAM_BYTES)
+        return wide.view("<i8").ravel()
+
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         keys, n = rows["key"].to_numpy(), rows["n"].to_numpy()
         order = np.argsort(keys, kind="stable")
-        grams = rows["grams"].tolist()
+        grams = [unpacked(g) for g in rows["grams"]]
         _, column = np.unique(np.concatenate(grams), return_inverse=True)
         row = np.repeat(np.arange(len(rows)), [len(g) for g in grams])
         common = np.zeros((len(rows), len(rows)), np.float32)
@@ -201,7 +217,7 @@ def _links(texts: DataFrame, percent: int) -> DataFrame:
             edges += [(keys[first], keys[i]) for i in np.flatnonzero(root == first) if i != first]
         return pd.DataFrame(edges, columns=["a", "b"], dtype="int64")
 
-    return (placed.join(texts.select("key", "n", "grams"), "key")
+    return (placed.join(texts.select("key", "n", packed("grams").alias("grams")), "key")
             .groupBy("meeting", "i", "j").applyInPandas(compare, "a long, b long").distinct())
 
 
