@@ -40,7 +40,7 @@ def mixed_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token pieces with their places in the training sequences."""
-    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    return pack_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k")
 
 
 STAGES = [

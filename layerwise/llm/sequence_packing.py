@@ -15,14 +15,16 @@ separately. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,20 +41,29 @@ SLICE_PIECES = 200_000
 SPACE_RUN = re.compile(r"\s (?!\S)")
 
 
+# How byte-level BPE splits a text before merging.
+SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+
+
 class _Encoder:
     """Token ids of texts as little-endian bytes, computed once per distinct word.
 
     In byte-level BPE a word and the space before it are tokenized by themselves, so the ids of a
-    text are those of its words in a row. Texts with runs of spaces or special tokens are encoded
-    whole.
+    text are those of its words in a row. New words are encoded from the rank file, which is
+    faster; texts with runs of spaces or special tokens are encoded whole by the full tokenizer.
     """
 
     _cached: dict[str, "_Encoder"] = {}
 
     def __init__(self, path: str):
+        import tiktoken
         from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer = Tokenizer.from_file(path + ".json")
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        with open(path + ".tiktoken", "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self.plain = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks,
+                                       special_tokens={}).encode_ordinary
         self.ids: dict[str, bytes] = {}
 
     @classmethod
@@ -61,23 +72,23 @@ class _Encoder:
             cls._cached[path] = cls(path)
         return cls._cached[path]
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _word(self, word: str) -> bytes:
+        return array("I", self.plain(word)).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [None if SPACE_RUN.search(t) or any(s in t for s in self.special)
-                 else t.split(" ") for t in texts]
-        whole = iter(self._encode([t for t, words in zip(texts, split) if words is None]))
-        first = iter(self._encode([words[0] for words in split if words is not None]))
         if len(self.ids) > CACHE_WORDS:
             self.ids.clear()
-        new = set().union(*[words[1:] for words in split if words is not None]) - self.ids.keys()
-        new = list(new)
-        self.ids.update(zip(new, self._encode([" " + w for w in new])))
-        known = self.ids.__getitem__
-        return [next(whole) if words is None else next(first) + b"".join(map(known, words[1:]))
-                for words in split]
+        found, ids = [], self.ids
+        for text in texts:
+            if SPACE_RUN.search(text) or any(s in text for s in self.special):
+                whole = self.tokenizer.encode(text, add_special_tokens=False).ids
+                found.append(array("I", whole).tobytes())
+                continue
+            first, *words = text.split(" ")
+            for word in set(words).difference(ids):
+                ids[word] = self._word(" " + word)
+            found.append(self._word(first) + b"".join(map(ids.__getitem__, words)))
+        return found
 
 
 PIECES = T.StructType([
@@ -88,11 +99,15 @@ PIECES = T.StructType([
 
 def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text",
                  size: int = SEQUENCE_TOKENS) -> DataFrame:
-    """One row per piece of each document: its place in the document, length and checksum."""
+    """One row per piece of each document: its place in the document, length and checksum.
+
+    ``tokenizer`` is the path of a byte-level BPE vocabulary without its ending; both its
+    ``.json`` and its ``.tiktoken`` file are used.
+    """
     end = np.array([END_TOKEN], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses all cores
         encoder = _Encoder.of(tokenizer)
         for batch in batches:
             for at in range(0, len(batch), 500):
@@ -196,7 +211,6 @@ def _numbered(pieces: DataFrame, total: int) -> DataFrame:
     """Number the pieces of each length from 0, by slices of bounded size."""
     n_slices = max(8, -(-total // SLICE_PIECES))
     sliced = pieces.withColumn("slice", F.pmod(F.xxhash64("key", "piece"), F.lit(n_slices)))
-    from pyspark.sql import Window
     before = (Window.partitionBy("length").orderBy("slice")
               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = (sliced.groupBy("length", "slice").agg(F.count("*").alias("n"))
@@ -238,4 +252,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: s
 def packed_corpus(spark: SparkSession, base_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack the whole corpus with the byte-level BPE vocabulary in ``tokenizer_dir``."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return pack_documents(read_documents(spark, base_dir), f"{folder}/byte_bpe_50k.json")
+    return pack_documents(read_documents(spark, base_dir), f"{folder}/byte_bpe_50k")

@@ -21,11 +21,11 @@ are returned. An empty table gives an empty result. Only the named columns are r
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,7 +37,7 @@ CURVE_DIMENSIONS = 8
 CURVE_BITS = 4
 MAX_RANGES = 64
 RANGE_VECTORS = 512
-SAMPLE_VECTORS = 20_000
+SAMPLE_VECTORS = 8_000
 SAMPLE_QUERIES = 300
 TARGET_RECALL = 0.95
 COPY_SLICES = 64
@@ -110,7 +110,7 @@ def fit_index(sample: np.ndarray, length: float, total: int, k: int = K) -> Inde
     n_ranges = int(np.clip(total // RANGE_VECTORS, 1, MAX_RANGES))
     index = Index(sample.shape[1], length, [], [], [], 0)
     queries = sample[:SAMPLE_QUERIES]
-    apart = []
+    apart = np.full((len(queries), len(sample)), n_ranges, np.int32)
     for curve in range(N_CURVES):
         turned = np.linalg.qr(rng.normal(size=(sample.shape[1] + 1,) * 2))[0]
         index.projections.append(turned[:, :CURVE_DIMENSIONS])
@@ -122,12 +122,13 @@ def fit_index(sample: np.ndarray, length: float, total: int, k: int = K) -> Inde
         index.grids[curve] = (low - rng.random(len(low)) * step, step)
         keys = index.keys(sample, curve, False)
         index.cuts.append(np.quantile(keys, np.arange(1, n_ranges) / n_ranges, method="lower"))
-        apart.append(np.abs(index.ranges(queries, curve, True)[:, None]
-                            - index.ranges(sample, curve, False)[None, :]))
+        steps = np.abs(index.ranges(queries, curve, True)[:, None]
+                       - index.ranges(sample, curve, False)[None, :])
+        apart = np.minimum(apart, steps)
     scores = queries @ sample.T
     scores[np.arange(len(queries)), np.arange(len(queries))] = -np.inf
     best = np.argsort(-scores, axis=1)[:, :min(k, max(1, len(sample) - 1))]
-    nearest = np.take_along_axis(np.min(apart, axis=0), best, axis=1)
+    nearest = np.take_along_axis(apart, best, axis=1)
     while (nearest <= index.reach).mean() < TARGET_RECALL and index.reach < n_ranges:
         index.reach += 1
     return index
