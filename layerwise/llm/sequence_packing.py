@@ -4,8 +4,8 @@ Only the histogram of piece lengths decides how well pieces can be packed, and i
 many rows as a sequence has tokens. The configuration linear program over it (how often to use each
 combination of lengths that fits a sequence) is solved by multiplicative weights: lengths that are
 still short of their count gain weight, and a knapsack dynamic program prices the best combination
-for the current weights. The solution is rounded down, what remains is solved again, and the last
-few thousand pieces are placed best-fit. The result is a plan in terms of ranks within each length;
+for the current weights. Each step is rounded to whole sequences, and the last pieces are placed
+best-fit. The result is a plan in terms of ranks within each length;
 Spark numbers the pieces and looks each one up, so no task or group holds more than a slice.
 
 Defined results: a null text counts as empty and still gives one piece, its end token. Documents
@@ -33,7 +33,11 @@ from layerwise.llm.common import read_documents, share_package, stored
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 CACHE_WORDS = 400_000
-ROUNDS = 250
+# In the linear program: the weight of what is left of a length, and the bonus for long pieces.
+WEIGHT = 0.05
+LONG_FIRST = 0.05
+# How many pieces are left to best-fit placement.
+LAST_PIECES = 10_000
 # Pieces are numbered within (length, slice); a slice holds about this many.
 SLICE_PIECES = 200_000
 
@@ -144,28 +148,30 @@ def _best_combination(value: np.ndarray, size: int) -> np.ndarray:
 
 
 def _solve(left: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:
-    """Combinations with whole multiplicities that use up most of the counts ``left``."""
-    lengths = np.arange(size + 1)
-    bound = max(1.0, float(left @ lengths) / size)
-    step = bound / ROUNDS
-    covered, used = np.zeros(size + 1), {}
-    for _ in range(ROUNDS):
-        need = np.divide(covered, left, out=np.full(size + 1, np.inf), where=left > 0)
-        need -= need.min()
-        # Longer pieces are worth more: they are harder to place.
-        value = np.where(left > 0, lengths * np.exp(-8 * need), 0.0)
-        picked = _best_combination(value, size)
-        counts = np.bincount(picked, minlength=size + 1)
-        covered += step * counts
-        entry = used.setdefault(picked.tobytes(), [picked, counts, 0.0])
-        entry[2] += step
+    """Combinations and how often to use each, until nearly all counts in ``left`` are used up.
+
+    Each step uses the best combination as often as its scarcest length allows. Then the lengths
+    are weighed anew: the larger the part of a length that is still left, the more it is worth. A
+    step uses up a length or nearly so, which bounds the steps whatever the counts are.
+    """
+    lengths, all_of = np.arange(size + 1), np.maximum(left, 1)
     plan = []
-    for picked, counts, times in sorted(used.values(), key=lambda e: -e[2]):
+    while left.sum() > LAST_PIECES:
+        # Of equally full combinations, those with longer pieces come first.
+        worth = lengths * (1 + LONG_FIRST * lengths / size)
+        picked = _best_combination(
+            np.where(left > 0, worth * np.exp(WEIGHT * left / all_of), 0.0), size)
+        # The knapsack may use a length more often than it is left; others take that room.
+        picked = picked[[np.sum(picked[:i] == x) < left[x] for i, x in enumerate(picked)]]
+        counts = np.bincount(picked, minlength=size + 1)
+        room = size - int(picked.sum())
+        while room and len(more := np.flatnonzero(left[:room + 1] > counts[:room + 1])):
+            counts[more[-1]] += 1
+            room -= int(more[-1])
         some = counts > 0
-        n = min(int(times), int((left[some] // counts[some]).min()))
-        if n > 0:
-            left -= n * counts
-            plan.append((picked, n))
+        n = int((left[some] // counts[some]).min())
+        left -= n * counts
+        plan.append((np.repeat(lengths, counts)[::-1], n))
     return plan
 
 
@@ -189,11 +195,7 @@ def packing_plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> pd.D
         left[length] = n
     plan = [(np.array([size]), int(left[size]))] if left[size] else []
     left[size] = 0
-    while left.sum() > 20 * size:
-        before = left.sum()
-        plan += _solve(left, size)
-        if left.sum() > 0.9 * before:
-            break
+    plan += _solve(left, size)
     plan += _best_fit(left, size)
     rank, sequence, rows = np.zeros(size + 1, np.int64), 0, []
     for lengths, n in plan:
