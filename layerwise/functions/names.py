@@ -14,32 +14,25 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The three rewrite patterns, in the order they apply.
-SEPARATOR_RUN = r"[\s\-]+"
-ACRONYM_BEFORE_WORD = r"([A-Z]+)([A-Z][a-z])"
-LOWER_OR_DIGIT_BEFORE_CAPITAL = r"([a-z\d])([A-Z])"
-
-_separator = re.compile(SEPARATOR_RUN)
-_acronym = re.compile(ACRONYM_BEFORE_WORD)
-_camel = re.compile(LOWER_OR_DIGIT_BEFORE_CAPITAL)
+# Where a new word starts inside a name, as a place between two characters: before a capital that
+# follows a lower-case letter or digit, and before the last capital of a run if a lower-case letter
+# follows it.
+WORD_START = r"(?<=[a-z\d])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z])"
+GAP = r"[\s\-]+"
 
 
 def snake_case(name: str) -> str:
     """snake_case one header name."""
-    name = _separator.sub("_", name.strip())
-    name = _acronym.sub(r"\1_\2", name)
-    name = _camel.sub(r"\1_\2", name)
-    return name.lower()
+    joined = "_".join(re.split(GAP, name.strip()))
+    return "_".join(re.split(WORD_START, joined)).lower()
 
 
 def snake_case_column(col: Column | str) -> Column:
     """The same rule as :func:`snake_case`, evaluated by Spark on a string column."""
     c = F.col(col) if isinstance(col, str) else col
     trimmed = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    joined = F.regexp_replace(trimmed, "(?U)" + SEPARATOR_RUN, "_")
-    split_acronym = F.regexp_replace(joined, ACRONYM_BEFORE_WORD, "$1_$2")
-    split_camel = F.regexp_replace(split_acronym, "(?U)" + LOWER_OR_DIGIT_BEFORE_CAPITAL, "$1_$2")
-    return F.lower(split_camel)
+    return F.lower(F.regexp_replace(F.regexp_replace(trimmed, "(?U)" + GAP, "_"),
+                                    "(?U)" + WORD_START, "_"))
 
 
 def snake_case_names(names: list[str]) -> list[str]:

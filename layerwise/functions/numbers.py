@@ -41,12 +41,12 @@ def _decimal_units(col: Column) -> Column:
 
 
 def rounded_mean(col: Column | str, scale: int = 2) -> Column:
-    """Aggregate: mean of the non-null values, rounded half away from zero; NULL when none.
+    """Aggregate: mean of the values that are neither null nor NaN, rounded half away from zero; NULL when none.
 
     floor(|S| / n * 10^s + 1/2) is computed as (2|S|·10^s + n·10^10) div (2n·10^10) on the
     integer decimal sum S of the values scaled by 10^10, which is exact.
     """
-    c = F.col(col) if isinstance(col, str) else col
+    c = nan_to_null((F.col(col) if isinstance(col, str) else col).cast("double"))
     total = F.sum(_decimal_units(c))
     n = F.count(c).cast("decimal(38,0)")
     numerator = F.abs(total) * F.lit(2 * 10 ** scale) + n * F.lit(_UNITS)

@@ -47,6 +47,7 @@ def round_half_away(expr: str, scale: int) -> str:
 
 def rounded_mean(expr: str, scale: int = 2) -> str:
     """Aggregate text: the exact mean rounded half away from zero (see ``numbers.rounded_mean``)."""
+    expr = as_double(expr)
     units = f"CAST(CAST({expr} AS DECIMAL(38,10)) * {_UNITS} AS DECIMAL(38,0))"
     total = f"sum({units})"
     n = f"CAST(count({expr}) AS DECIMAL(38,0))"

@@ -20,10 +20,6 @@ from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
 
 _PART = "_part"
 _POS = "_pos"
-# Up to this many partitions the offsets are inlined as a literal array; more are broadcast as
-# a table (one row per partition) so the expression stays small.
-LITERAL_OFFSETS = 1024
-
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     if num_partitions:
@@ -56,9 +52,6 @@ def number_rows(df: DataFrame, order_by: Sequence[Column | str], name: str = "ro
     for part in range(n):
         offsets.append(total)
         total += sizes.get(part, 0)
-    if n <= LITERAL_OFFSETS:
-        offset = f"element_at(array({', '.join(f'CAST({o} AS BIGINT)' for o in offsets)}), {_PART} + 1)"
-        return ranged.selectExpr(*[q(c) for c in df.columns], f"{offset} + {_POS} + 1 AS {q(name)}")
     table = df.sparkSession.createDataFrame(list(enumerate(offsets)), f"{_PART} int, _offset bigint")
     numbered = ranged.join(F.broadcast(table), _PART)
     return numbered.selectExpr(*[q(c) for c in df.columns], f"_offset + {_POS} + 1 AS {q(name)}")
@@ -127,56 +120,18 @@ def ranked_values(freq: DataFrame, num_partitions: int | None = None) -> DataFra
                     (F.col("_offset") + F.col("_local")).alias("start")))
 
 
-# Columns with at most this many distinct values use Spark's exact ``percentile`` aggregate,
-# whose buffer is one (value -> count) map per column and task; above it the distributed route.
-DISTINCT_LIMIT = 100_000
-
-
 def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    num_partitions: int | None = None,
-                    distinct_limit: int = DISTINCT_LIMIT) -> DataFrame:
+                    num_partitions: int | None = None) -> DataFrame:
     """Continuous quantiles per column, interpolated at position p·(n−1) of the sorted values.
 
     Returns (column_name, p, value, n, rows) with one row per column and probability: n values
-    counted (NaN counts as missing), rows in the input; value is NULL for a column without
-    values. A HyperLogLog count first bounds each
-    column's distinct values: bounded columns are answered by one ``percentile`` aggregate,
-    whose memory is bounded by that count, the rest by :func:`distributed_quantiles`. When the
-    row count is already under the limit the sketch pass is skipped.
+    counted (NaN counts as missing), rows in the input; value is NULL for a column without values.
     """
-    spark = df.sparkSession
-    cols = list(columns)
-    if not cols:
-        return spark.createDataFrame(
+    if not columns:
+        return df.sparkSession.createDataFrame(
             [], "column_name string, p double, value double, n bigint, rows bigint")
-    vals = {c: as_double(q(c)) for c in cols}
-    rows = df.count()
-    if rows <= distinct_limit:
-        small = cols
-    else:
-        # A coarse sketch (10 % relative error, a few dozen registers per column) keeps this
-        # pass cheap; a 30 % margin (three standard errors) keeps the true count under the limit.
-        sizes = df.selectExpr(*[f"approx_count_distinct({vals[c]}, 0.1) AS d{i}"
-                                for i, c in enumerate(cols)]).first()
-        small = [c for i, c in enumerate(cols) if sizes[f"d{i}"] <= distinct_limit * 0.7]
-    large = [c for c in cols if c not in small]
-    parts = []
-    if small:
-        probs = [float(p) for p in probabilities]
-        arr = "array(" + ", ".join(lit(p) for p in probs) + ")"
-        agg = df.selectExpr(*[f"percentile({vals[c]}, {arr}) AS q{i}" for i, c in enumerate(small)],
-                            *[f"count({vals[c]}) AS n{i}" for i, c in enumerate(small)])
-        parts.append(agg.selectExpr(inline_rows([
-            [(lit(c), "column_name"), (lit(p), "p"), (f"q{i}[{j}]", "value"),
-             (f"CAST(n{i} AS BIGINT)", "n"), (f"CAST({rows} AS BIGINT)", "rows")]
-            for i, c in enumerate(small) for j, p in enumerate(probs)])))
-    if large:
-        parts.append(distributed_quantiles(df, large, probabilities, num_partitions)
-                     .withColumn("rows", F.lit(rows).cast("long")))
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    return (distributed_quantiles(df, list(columns), probabilities, num_partitions)
+            .withColumn("rows", F.lit(df.count()).cast("long")))
 
 
 def distributed_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],

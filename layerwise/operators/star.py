@@ -136,7 +136,7 @@ def unreferenced_rows(fact: DataFrame,
     """
     out = None
     for name, dim_key, dim, fk in references:
-        used = fact.select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull())
+        used = fact.select(F.col(fk).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         rows = (dim.select(F.col(dim_key).alias("key_value")).where(F.col("key_value").isNotNull())
                 .join(used, F.col("key_value") == F.col("_k"), "left_anti")
                 .select(F.lit(name).alias("table_name"), F.col("key_value").cast("long")))

@@ -21,12 +21,17 @@ from layerwise.sources.tables import latest_version, write_versioned
 KEY = "response_id"
 
 
+def row_hash(columns: list[str]) -> Column:
+    """Hash of all values and of which of them are null; a hash of the values alone skips nulls."""
+    return F.xxhash64(*columns, *[F.col(c).isNull() for c in columns])
+
+
 def version_rank(df: DataFrame) -> Column:
     """Latest submission time first (a missing time lowest), then latest ingested_at; a row hash
     makes the choice among remaining ties fixed."""
     submitted = parse_local_timestamp("submitted_at")
     return F.struct(submitted.isNotNull().alias("has_time"), submitted.alias("submitted"),
-                    F.col("ingested_at").alias("ingested"), F.xxhash64(*df.columns).alias("h"))
+                    F.col("ingested_at").alias("ingested"), row_hash(df.columns).alias("h"))
 
 
 def merge(current: DataFrame | None, hashes: DataFrame | None, batch: DataFrame
@@ -35,7 +40,7 @@ def merge(current: DataFrame | None, hashes: DataFrame | None, batch: DataFrame
     columns = batch.columns
     incoming = batch.select(F.col(KEY), F.struct(*columns).alias("_row"),
                             version_rank(batch).alias("_rank"))
-    new_hashes = batch.select(F.col(KEY), F.xxhash64(*columns).alias("row_hash"))
+    new_hashes = batch.select(F.col(KEY), row_hash(columns).alias("row_hash"))
     if current is not None:
         stored = current.select(F.col(KEY), F.struct(*columns).alias("_row"), F.col("_rank"))
         incoming = stored.unionByName(incoming)

@@ -211,8 +211,20 @@ def typed_rows(lines: DataFrame, schema: StructType | None = None,
                                  "source_file", "_line_no")
     columns = [f.name for f in schema.fields]
     values = field_values(lines, columns, classified)
-    return values.selectExpr(*[f"try_cast({q(f.name)} AS {f.dataType.simpleString()}) AS {q(f.name)}"
-                               for f in schema.fields], "source_file", "_line_no")
+    # Casts alone would also take texts such as 1.5f, Infinity or padded integers.
+    patterns = {"bigint": INTEGER_PATTERN, "int": INTEGER_PATTERN, "double": NUMBER_PATTERN}
+
+    def typed(name: str, kind: str) -> str:
+        cast = f"try_cast({q(name)} AS {kind})"
+        if kind not in patterns:
+            return f"{cast} AS {q(name)}"
+        fits = f"{q(name)} RLIKE {lit(patterns[kind])}"
+        if kind == "double":
+            fits = f"({fits} OR lower({q(name)}) = 'nan')"
+        return f"CASE WHEN {fits} THEN {cast} END AS {q(name)}"
+
+    return values.selectExpr(*[typed(f.name, f.dataType.simpleString()) for f in schema.fields],
+                             "source_file", "_line_no")
 
 
 def read_csv_exports(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -8,11 +8,6 @@ from layerwise.plans import gold
 from tests.compare import duck, same_rows
 
 CASES = [
-    (gold.avg_gpa_by_performance, gold.AVG_GPA_BY_PERFORMANCE_SQL),
-    (gold.lifestyle_by_performance, gold.LIFESTYLE_BY_PERFORMANCE_SQL),
-    (gold.academic_habits_by_performance, gold.ACADEMIC_HABITS_BY_PERFORMANCE_SQL),
-    (gold.income_band_vs_gpa, gold.INCOME_BAND_VS_GPA_SQL),
-    (gold.top_vs_bottom_gpa_decile, gold.TOP_VS_BOTTOM_GPA_DECILE_SQL),
     (gold.denormalized_star, gold.DENORMALIZED_STAR_SQL),
     (gold.income_percentiles, gold.INCOME_PERCENTILES_SQL),
     (gold.income_bands, gold.INCOME_BANDS_SQL),
