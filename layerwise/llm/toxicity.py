@@ -159,18 +159,26 @@ def train(toxic: list[str], ordinary: list[str]) -> Model:
     return Model(model.toxic, model.ordinary, model.threshold, scores)
 
 
-def train_on(labelled: DataFrame, key: str = "doc_id", text: str = "text",
+def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
              label: str = "toxic") -> Model:
-    """Train on a bounded sample of the labelled rows, in hash order of ``key``."""
-    def sample(value: int, most: int) -> list[str]:
-        rows = (labelled.where((F.col(label) == value) & F.col(text).isNotNull())
-                .select(F.xxhash64(F.col(key)).alias("place"), F.col(text).alias("text"))
-                .orderBy("place").limit(most).collect())
-        texts = [r["text"] for r in rows]
-        random.Random(5).shuffle(texts)
-        return texts
-
-    return train(sample(1, MAX_TOXIC), sample(0, MAX_ORDINARY))
+    """Train on a bounded sample of the labelled rows, in hash order of ``key``.
+
+    The sample is drawn from the labels alone. Its keys, at most ``MAX_TOXIC`` + ``MAX_ORDINARY``,
+    are sent to the documents, so no other text leaves the task that reads it.
+    """
+    def sample(value: int, most: int) -> DataFrame:
+        return (labels.where((F.col(label) == value) & ~held_out(F.col(key)))
+                .select(F.col(key).alias("key"), F.col(label).alias("label"),
+                        F.xxhash64(F.col(key)).alias("place")).orderBy("place").limit(most))
+
+    chosen = sample(1, MAX_TOXIC).union(sample(0, MAX_ORDINARY))
+    rows = (docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+            .where(F.col("text").isNotNull()).join(F.broadcast(chosen), "key")
+            .orderBy("place").limit(MAX_TOXIC + MAX_ORDINARY).select("label", "text").collect())
+    texts = {value: [r["text"] for r in rows if r["label"] == value] for value in (1, 0)}
+    for found in texts.values():
+        random.Random(5).shuffle(found)
+    return train(texts[1], texts[0])
 
 
 _READY: dict[str, Model] = {}
@@ -202,14 +210,9 @@ def held_out(key: Column) -> Column:
     return F.crc32(key.cast("string").cast("binary")) % HELD_OUT_FOLDS == 0
 
 
-def _training_rows(docs: DataFrame, labels: DataFrame, key: str) -> DataFrame:
-    known = labels.where(F.col("toxic").isNotNull()).select(key, F.col("toxic"))
-    return docs.select(key, "text").join(known, key).where(~held_out(F.col(key)))
-
-
 def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> DataFrame:
     """Score and predicted label of every document."""
-    model = train_on(_training_rows(docs, labels, key), key)
+    model = train_on(docs, labels, key)
     return (share_package(docs).select(key, held_out(F.col(key)).alias("held_out"),
                         score_column(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
@@ -218,7 +221,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, key: str = "doc_id") ->
 def keep_civil(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame,
                key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that aren't predicted to be toxic, with all their columns."""
-    model = train_on(_training_rows(labelled_docs, labels, key), key)
+    model = train_on(labelled_docs, labels, key)
     return share_package(docs).where(score_column(F.col("text"), model) < 0.5)
 
 
