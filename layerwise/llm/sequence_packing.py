@@ -32,7 +32,7 @@ from layerwise.llm.common import read_documents, share_package, stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
-CACHE_WORDS = 400_000
+CACHE_WORDS = 100_000
 # In the linear program: the weight of what is left of a length, and the bonus for long pieces.
 WEIGHT = 0.05
 LONG_FIRST = 0.05
