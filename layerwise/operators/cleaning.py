@@ -187,16 +187,18 @@ class SilverResult:
 
 
 def clean_rows(raw: DataFrame, order_col: str = ORDER_COL, fill_value: str = "unknown",
-               sample: int = 20) -> SilverResult:
+               sample: int = 20, distinct: bool = False) -> SilverResult:
     """Rename → drop exact repeats → fill medians and text → detect and parse date columns.
 
     Medians are taken over the kept rows; rows made equal by filling all stay. The two small
     decisions (medians and date columns) are collected to the driver: one number or flag per
     column. The deduplicated rows are checkpointed so the later passes do not repeat the shuffle.
+    ``distinct`` says that ``raw`` holds no repeats any more.
     """
     renamed = raw.toDF(*[c if c == order_col else n for c, n in
                          zip(raw.columns, snake_case_names(raw.columns))])
-    deduplicated = drop_duplicate_rows(renamed, order_col).checkpoint(eager=True)
+    kept = renamed if distinct else drop_duplicate_rows(renamed, order_col)
+    deduplicated = kept.checkpoint(eager=True)
     numeric = numeric_columns(deduplicated, order_col)
     text = text_columns(deduplicated, order_col)
     medians = {r["column_name"]: r["median"]

@@ -26,21 +26,22 @@ def lookup_dimension(df: DataFrame, value_col: str, key_name: str, order_col: st
     return numbered.select(F.col(key_name).cast("long").alias(key_name), value_col)
 
 
-# Largest lookup dimension (in rows) that is broadcast to every task when resolving keys.
-BROADCAST_LOOKUP_ROWS = 1_000_000
+# Largest lookup dimension, by the bytes of its values and keys, that is sent to every task.
+BROADCAST_LOOKUP_BYTES = 32_000_000
 
 
 def resolve_key(df: DataFrame, dim: DataFrame, value_col: str, key_name: str,
-                broadcast_rows: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
+                broadcast_bytes: int = BROADCAST_LOOKUP_BYTES) -> DataFrame:
     """Replace ``value_col`` by its dimension key (NULL matches NULL); the value is dropped.
 
     Lookup values are typically few and very unevenly used (one level can hold most rows), so
-    a shuffle join would put a hot value's rows in one task. The dimension is counted first and
-    broadcast when it has at most ``broadcast_rows`` rows; a larger one is joined by shuffle,
-    where adaptive execution splits skewed partitions.
+    a shuffle join would put a hot value's rows in one task. The dimension is measured first and
+    broadcast up to ``broadcast_bytes``; a larger one is joined by shuffle, where adaptive
+    execution splits skewed partitions.
     """
     d = dim.select(F.col(value_col).alias("_dim_value"), F.col(key_name).alias("_dim_key"))
-    if d.count() <= broadcast_rows:
+    value_bytes = F.coalesce(F.octet_length(F.col("_dim_value").cast("string")), F.lit(0))
+    if (d.agg(F.sum(value_bytes + 16)).first()[0] or 0) <= broadcast_bytes:
         d = F.broadcast(d)
     joined = df.join(d, df[value_col].eqNullSafe(d["_dim_value"]), "left")
     return joined.drop(value_col, "_dim_value").withColumnRenamed("_dim_key", key_name)

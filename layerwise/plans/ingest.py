@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,7 @@ from layerwise.plans import survey
 from layerwise.plans.storage import job_dir
 from layerwise.sources import csv_lines
 from layerwise.sources.tables import (
-    append_run, hadoop_fs, read_runs, read_table, spread, write_versioned,
+    committed_versions, read_table, spread, write_versioned,
 )
 
 log = logging.getLogger("layerwise.ingest")
@@ -75,53 +74,76 @@ def survey_schema(existing: DataFrame) -> StructType:
 
 
 def landed_files(spark: SparkSession, existing: DataFrame, appended_path: str) -> DataFrame:
-    """Distinct source files already in the raw table or in earlier appended runs."""
+    """Source files of the raw table and all files that earlier runs recorded."""
     files = existing.select("source_file")
-    if latest_runs_exist(spark, appended_path):
-        files = files.unionByName(read_runs(spark, appended_path).select("source_file"))
+    runs = committed_versions(spark, appended_path)
+    if runs:
+        recorded = spark.read.parquet(*[f"{run}/files" for run in runs])
+        files = files.union(recorded.select("file_name"))
     return files.distinct()
 
 
-def latest_runs_exist(spark: SparkSession, path: str) -> bool:
-    """Whether any run has been appended under ``path``."""
-    fs, root = hadoop_fs(spark, path)
-    if not fs.exists(root):
-        return False
-    return any(s.getPath().getName().startswith("run_id=") for s in fs.listStatus(root))
+def file_record(lines: DataFrame, classified: DataFrame) -> DataFrame:
+    """What landing does with each file, also with one that has no valid line:
+    (file_name, data_lines, landed_lines, quarantined_lines, empty_lines)."""
+    status = F.col("status")
+    counts = classified.groupBy("file_name").agg(
+        F.count("*").alias("data_lines"), F.count_if(status == "ok").alias("landed_lines"),
+        F.count_if(~status.isin("ok", "empty")).alias("quarantined_lines"),
+        F.count_if(status == "empty").alias("empty_lines"))
+    return lines.select("file_name").distinct().join(counts, "file_name", "left").fillna(0)
 
 
-def new_file_rows(lines: DataFrame, existing: DataFrame, known: DataFrame,
-                  landed_at: dt.datetime) -> DataFrame:
+def new_lines(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """The lines of every file whose name is not among ``known`` source files."""
+    return lines.join(known.select(F.col("source_file").alias("file_name")), "file_name",
+                      "left_anti")
+
+
+def new_file_rows(lines: DataFrame, existing: DataFrame, known: DataFrame, landed_at: dt.datetime,
+                  classified: DataFrame | None = None) -> DataFrame:
     """Typed rows of every file whose name is not among ``known`` source files."""
-    fresh_lines = lines.join(known.withColumnRenamed("source_file", "file_name"), "file_name",
-                             "left_anti")
-    typed = csv_lines.typed_rows(fresh_lines, survey_schema(existing))
-    return typed.select(*[F.col(f.name) for f in survey_schema(existing).fields],
-                        "source_file", F.lit(landed_at).cast("timestamp_ntz").alias("ingested_at")) \
-        .select(*existing.columns)
+    typed = csv_lines.typed_rows(new_lines(lines, known), survey_schema(existing), classified)
+    return typed.withColumn("ingested_at", F.lit(landed_at).cast("timestamp_ntz")).select(
+        *existing.columns)
 
 
-def land_new_files(spark: SparkSession, lines: DataFrame, existing: DataFrame,
-                   appended_path: str, landed_at: dt.datetime | None = None) -> DataFrame:
-    """Append the rows of not-yet-landed files as one run under ``appended_path``.
+def land_run(spark: SparkSession, lines: DataFrame, existing: DataFrame, appended_path: str,
+             landed_at: dt.datetime | None = None) -> str:
+    """Land all new files as one run under ``appended_path``; returns the run's folder.
 
-    The run is committed by renaming it into place, so a stopped run leaves nothing visible and
-    its files count as new again on the next run. Returns the rows this run appended.
+    Rows, quarantined lines and the record of files are committed together. A stopped run leaves
+    nothing visible, and its files count as new again on the next run.
     """
     landed_at = landed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     known = landed_files(spark, existing, appended_path)
-    rows = new_file_rows(lines, existing, known, landed_at)
-    run_id = f"{landed_at:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-    stored = append_run(spark, rows.withColumn("run_id", F.lit(run_id)), appended_path,
-                        "run_id", run_id)
-    return spark.read.parquet(stored)
+    fresh = new_lines(lines, known)
+    classified = csv_lines.classify_lines(fresh).checkpoint(eager=True)
+    return write_versioned(spark, appended_path, {
+        "rows": new_file_rows(lines, existing, known, landed_at, classified),
+        "quarantine": csv_lines.malformed_lines(fresh, classified),
+        "files": file_record(fresh, classified)})
+
+
+def land_new_files(spark: SparkSession, lines: DataFrame, existing: DataFrame,
+                   appended_path: str, landed_at: dt.datetime | None = None) -> DataFrame:
+    """Land all new files (see :func:`land_run`); returns the rows this run appended."""
+    return spark.read.parquet(f"{land_run(spark, lines, existing, appended_path, landed_at)}/rows")
 
 
 def raw_with_appended(spark: SparkSession, existing: DataFrame, appended_path: str) -> DataFrame:
     """The raw survey table as it stands: the base rows plus every appended run."""
-    if not latest_runs_exist(spark, appended_path):
+    runs = committed_versions(spark, appended_path)
+    if not runs:
         return existing
-    return existing.unionByName(read_runs(spark, appended_path).drop("run_id"))
+    return existing.unionByName(spark.read.parquet(*[f"{run}/rows" for run in runs]))
+
+
+def record_landed_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What one landing run records about each new export file, so that none is lost unseen."""
+    target = job_dir(spark, "record_landed_files", base_dir, fresh=True)
+    run = land_run(spark, read_lines(spark, base_dir), survey.read_survey(spark, base_dir), target)
+    return spark.read.parquet(f"{run}/files")
 
 
 def incremental_land_new_files(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -25,7 +25,8 @@ from layerwise.plans.gold import (
 )
 from layerwise.plans.storage import job_dir
 from layerwise.sources.tables import (
-    append_run, commit_version, read_table, spread, stage_version, write_versioned,
+    append_run, commit_version, discard_version, read_table, spread, stage_version,
+    write_versioned,
 )
 
 log = logging.getLogger("layerwise.survey")
@@ -69,8 +70,13 @@ def read_survey(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def silver_of(raw: DataFrame) -> SilverResult:
-    """Clean raw survey rows (see :func:`layerwise.operators.cleaning.clean_rows`)."""
-    return cleaning.clean_rows(with_order(raw), ORDER_COL, FILL_VALUE, DATE_SAMPLE)
+    """Clean raw survey rows (see :func:`layerwise.operators.cleaning.clean_rows`).
+
+    Copies share their order key, so it is added after they are gone: the deduplication is then
+    a hash aggregate, with no sort of whole rows.
+    """
+    rows = with_order(cleaning.drop_duplicate_rows(raw, None))
+    return cleaning.clean_rows(rows, ORDER_COL, FILL_VALUE, DATE_SAMPLE, distinct=True)
 
 
 def survey_silver(spark: SparkSession, base_dir: str) -> SilverResult:
@@ -93,11 +99,17 @@ def performance_dimension(silver: DataFrame) -> DataFrame:
     return star.lookup_dimension(silver, "performance_level", "performance_id", ORDER_COL)
 
 
+def student_dimension(keyed: DataFrame) -> DataFrame:
+    return star.split_dimension(keyed, "student_id", "student_id", STUDENT_ATTRIBUTES,
+                                INT_ATTRIBUTES)
+
+
 def model_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from keyed silver rows; the keys of the three row dimensions and the
     fact are all the silver row number."""
     keyed = numbered(silver)
-    perf = performance_dimension(silver)
+    # Row numbers follow the row order, and their minimum needs no sort.
+    perf = star.lookup_dimension(keyed, "performance_level", "performance_id", "student_id")
     resolved = star.resolve_key(keyed, perf, "performance_level", "performance_id")
     fact = resolved.select(*[F.col("student_id").cast("long").alias(k)
                              for k in ("fact_id", "student_id", "lifestyle_id", "academic_id")],
@@ -105,8 +117,7 @@ def model_star(silver: DataFrame) -> dict[str, DataFrame]:
     ints = INT_ATTRIBUTES
     return {
         "dim_performance": perf.select("performance_id", "performance_level"),
-        "dim_student": star.split_dimension(keyed, "student_id", "student_id",
-                                            STUDENT_ATTRIBUTES, ints),
+        "dim_student": student_dimension(keyed),
         "dim_lifestyle": star.split_dimension(keyed, "student_id", "lifestyle_id",
                                               LIFESTYLE_ATTRIBUTES, ints),
         "dim_academic": star.split_dimension(keyed, "student_id", "academic_id",
@@ -149,7 +160,7 @@ def fill_missing_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detect_date_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which text columns hold dates, judged by their first 20 values after filling."""
-    rows = cleaning.drop_duplicate_rows(with_order(read_survey(spark, base_dir)), ORDER_COL)
+    rows = with_order(cleaning.drop_duplicate_rows(read_survey(spark, base_dir), None))
     text = cleaning.text_columns(rows)
     filled = cleaning.fill_text(rows, text, FILL_VALUE)
     return cleaning.date_column_flags(filled, text, ORDER_COL, DATE_SAMPLE)
@@ -176,7 +187,7 @@ def performance_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_student_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Background attributes of each silver row with its key, not deduplicated."""
-    return model_star(survey_silver(spark, base_dir).rows)["dim_student"]
+    return student_dimension(numbered(survey_silver(spark, base_dir).rows))
 
 
 def resolve_performance_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -299,8 +310,9 @@ def _of_type(results: DataFrame, rule_type: str) -> DataFrame:
 
 def validate_raw_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     """Evaluate the raw suite, store the verdicts under a new run id and log the summary; a
-    failing rule stops neither the other rules nor the caller."""
-    results = raw_results(spark, base_dir)
+    failing rule stops neither the other rules nor the caller. The verdicts, one row per rule,
+    are collected so that the suite runs once."""
+    results = spark.createDataFrame(raw_results(spark, base_dir).collect(), quality.RESULT_SCHEMA)
     store_results(spark, results, job_dir(spark, "validate_raw_survey", base_dir), new_run_id())
     summary = quality.summarize(results).first()
     if summary is not None:
@@ -363,12 +375,14 @@ def raw_row_rules(spark: SparkSession, base_dir: str) -> list[quality.Rule]:
 
 
 def quarantine_failing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw rows breaking a row rule of the raw suite, with the rules they break, written to a
-    quarantine table; the passing rows are what :func:`quality.split_failing` hands on."""
+    """Raw rows breaking a row rule of the raw suite, with the rules they break.
+
+    They are written to a quarantine table and the other rows, unchanged, to the table
+    ``passing`` of the same version."""
     raw = read_survey(spark, base_dir)
-    _, failing = quality.split_failing(raw, raw_row_rules(spark, base_dir))
+    passing, failing = quality.split_failing(raw, raw_row_rules(spark, base_dir))
     version = write_versioned(spark, job_dir(spark, "quarantine_failing_rows", base_dir),
-                              {"quarantine": failing})
+                              {"quarantine": failing, "passing": passing})
     return spark.read.parquet(f"{version}/quarantine").select(
         "response_id", "source_file", "submitted_at", "failed_rules")
 
@@ -454,14 +468,19 @@ def load_star(spark: SparkSession, silver: DataFrame, target: str) -> DataFrame:
 
     Write-audit-publish: the tables are staged once (dimensions before the fact) in a version
     no reader sees, every key rule is checked on the staged files, and only then is the
-    version committed. A failed check raises and leaves the previous star current.
+    version committed. A failed check removes the staged files and raises;
+    the previous star stays current.
     """
     tables = model_star(silver)
     ordered = {k: tables[k] for k in ("dim_performance", "dim_student", "dim_lifestyle",
                                       "dim_academic", FACT)}
     version = stage_version(spark, target, ordered)
     staged = {name: spark.read.parquet(f"{version}/{name}") for name in ordered}
-    verify_star(staged)
+    try:
+        verify_star(staged)
+    except StarCheckFailed:
+        discard_version(spark, version)
+        raise
     commit_version(spark, version)
     return star.row_counts({k: staged[k] for k in (FACT, "dim_performance", "dim_student",
                                                    "dim_lifestyle", "dim_academic")})

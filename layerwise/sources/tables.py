@@ -66,23 +66,31 @@ def commit_version(spark: SparkSession, version_dir: str) -> str:
     return version_dir
 
 
+def discard_version(spark: SparkSession, version_dir: str) -> None:
+    """Remove a version that the same run staged and won't commit."""
+    fs, folder = hadoop_fs(spark, version_dir)
+    fs.delete(folder, True)
+
+
 def write_versioned(spark: SparkSession, path: str, tables: dict[str, DataFrame]) -> str:
     """Write every frame of ``tables`` into one new version of ``path`` and commit it; the
     marker is written only after all of them succeeded. Returns the version folder."""
     return commit_version(spark, stage_version(spark, path, tables))
 
 
-def latest_version(spark: SparkSession, path: str) -> str | None:
-    """The newest committed version folder of ``path``, or None when there is none."""
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """The committed version folders of ``path``, oldest first."""
     fs, root = hadoop_fs(spark, path)
     if not fs.exists(root):
-        return None
-    names = sorted((s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()),
-                   reverse=True)
-    for name in names:
-        if name.startswith("v") and fs.exists(hadoop_fs(spark, f"{path.rstrip('/')}/{name}/{COMMIT_MARKER}")[1]):
-            return f"{path.rstrip('/')}/{name}"
-    return None
+        return []
+    names = sorted(s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory())
+    folders = [f"{path.rstrip('/')}/{name}" for name in names if name.startswith("v")]
+    return [f for f in folders if fs.exists(hadoop_fs(spark, f"{f}/{COMMIT_MARKER}")[1])]
+
+
+def latest_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of ``path``, or None when there is none."""
+    return next(reversed(committed_versions(spark, path)), None)
 
 
 def read_versioned(spark: SparkSession, path: str, name: str) -> DataFrame:

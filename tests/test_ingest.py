@@ -109,3 +109,22 @@ def test_incremental_refresh_equals_cleaning_from_scratch(spark, data_root):
     rows = lambda d: [tuple(r) for r in d.select(*keep).collect()]
     assert refreshed.columns == scratch.columns
     assert same_rows(rows(refreshed), rows(scratch)) is None
+
+
+def test_landing_records_every_file(spark, data_root, tmp_path):
+    # Made-up exports: one with a good, a short and an empty line, one without any valid line.
+    lines = spark.createDataFrame(
+        [("a+b.csv", 1, "Response ID,GPA"), ("a+b.csv", 2, "R1,1.5f"), ("a+b.csv", 3, "R2"),
+         ("a+b.csv", 4, "\r"), ("bad.csv", 1, "Response ID,GPA"), ("bad.csv", 2, "R3")],
+        "file_name string, line_no long, line string")
+    existing = survey.read_survey(spark, f"{data_root}/sf0.001")
+    target = str(tmp_path / "appended")
+    run = ingest.land_run(spark, lines, existing, target)
+    read = lambda run, name: sorted(tuple(r) for r in spark.read.parquet(f"{run}/{name}").collect())
+    assert read(run, "files") == [("a+b.csv", 3, 1, 1, 1), ("bad.csv", 1, 0, 1, 0)]
+    assert [(r[0], r[1]) for r in read(run, "quarantine")] == [
+        ("a+b.csv", 3), ("a+b.csv", 4), ("bad.csv", 2)]
+    rows = spark.read.parquet(f"{run}/rows").collect()
+    assert [(r["response_id"], r["gpa"], r["source_file"]) for r in rows] == [("R1", None, "a+b.csv")]
+    again = ingest.land_run(spark, lines, existing, target)
+    assert [read(again, name) for name in ("files", "quarantine", "rows")] == [[], [], []]

@@ -95,3 +95,16 @@ def test_validation_runs_are_kept_apart(spark, data_root, tmp_path):
     assert first.count() == second.count() == results.count()
     stored = read_runs(spark, target).groupBy("run_id").count().collect()
     assert sorted((r["run_id"], r["count"]) for r in stored) == [("run-1", 15), ("run-2", 15)]
+
+
+def test_failed_star_leaves_the_old_one_and_no_files(spark, data_root, tmp_path):
+    silver = survey.survey_silver(spark, f"{data_root}/sf0.001").rows
+    target = tmp_path / "gold"
+    survey.load_star(spark, silver, str(target))
+    before = latest_version(spark, str(target))
+    # A made-up level that is longer than the star allows.
+    long = silver.withColumn("performance_level", F.lit("x" * 21))
+    with pytest.raises(survey.StarCheckFailed):
+        survey.load_star(spark, long, str(target))
+    assert latest_version(spark, str(target)) == before
+    assert [p.name for p in target.iterdir()] == [os.path.basename(before)]
