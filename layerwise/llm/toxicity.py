@@ -37,7 +37,7 @@ MAX_TOXIC = 1_500
 MAX_ORDINARY = 6_000
 TOXIC_DICTIONARY = 4_096
 ORDINARY_DICTIONARY = 16_384
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 200_000
 HELD_OUT_FOLDS = 5
 
 EDGES = b".,;:!?\"'()[]"
