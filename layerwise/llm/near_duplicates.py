@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from layerwise.llm.common import only_keys, read_documents, share_package, stored
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 BLOCK_TEXTS = 1_500
 # Bytes of each hash that travel to a comparison; enough to tell the n-grams of one block apart.
 GRAM_BYTES = 6
