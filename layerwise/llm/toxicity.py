@@ -3,8 +3,10 @@
 Text compresses better with a dictionary of text like itself. Two zstandard dictionaries are
 trained, one on toxic and one on ordinary wording; each word of a text is compressed with both,
 and a word that gets shorter with the toxic dictionary by more than a calibrated threshold speaks
-for toxicity. The number of such words is turned into a probability by how often labelled texts
-with as many are toxic.
+for toxicity. Such words are counted in windows of ``WINDOW_WORDS`` words, and each count is turned
+into odds by how often windows of labelled texts with as many are toxic. A text has the mean odds of
+its windows: chance hits of a long clean text don't add up, while one clearly toxic passage outweighs
+many clean windows around it.
 
 Single words are short for a compressor, so each character is widened to three bytes: a dictionary
 match then costs clearly less than its letters. Lengths are computed once per distinct word and
@@ -22,7 +24,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,6 +41,10 @@ TOXIC_DICTIONARY = 4_096
 ORDINARY_DICTIONARY = 16_384
 CACHE_WORDS = 200_000
 HELD_OUT_FOLDS = 5
+# About the length of a typical text; windows begin every half window.
+WINDOW_WORDS = 250
+# Windows with more toxic words than this count as having this many.
+MOST_HITS = 16
 
 EDGES = b".,;:!?\"'()[]"
 # Three bytes for each byte value; any fixed spread of values does.
@@ -70,14 +76,27 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
 
 
+def window_hits(hits: Iterable[int], words: int) -> list[int]:
+    """Toxic words in each window of a text of ``words`` words, given their places."""
+    half = WINDOW_WORDS // 2
+    counts = [0] * max(1, -(-words // half) - 1)
+    for place in hits:
+        at = place // half
+        if at < len(counts):
+            counts[at] += 1
+        if at:
+            counts[at - 1] += 1
+    return counts
+
+
 @dataclass
 class Model:
-    """Both dictionaries, the word threshold, and the score by number of toxic words."""
+    """Both dictionaries, the word threshold, and the odds by number of toxic words in a window."""
 
     toxic: bytes
     ordinary: bytes
     threshold: int
-    scores: list[float]
+    odds: list[float]
 
     def prepare(self) -> None:
         self._toxic, self._ordinary = _compressor(self.toxic), _compressor(self.ordinary)
@@ -94,13 +113,16 @@ class Model:
             self._gains[word] = known
         return known
 
-    def toxic_words(self, text: str | None) -> int:
-        if not self.toxic:
-            return 0
-        return sum(self.gain(w) >= self.threshold for w in split_words(text))
+    def toxic_words(self, text: str | None) -> list[int]:
+        """Number of toxic words in each window of ``text``."""
+        words = split_words(text) if self.toxic else []
+        return window_hits([i for i, w in enumerate(words) if self.gain(w) >= self.threshold],
+                           len(words))
 
     def score(self, text: str | None) -> float:
-        return self.scores[min(self.toxic_words(text), len(self.scores) - 1)]
+        counts = self.toxic_words(text)
+        odds = sum(self.odds[min(n, len(self.odds) - 1)] for n in counts) / len(counts)
+        return 1 - 1 / (1 + odds)
 
 
 def _contexts(texts: list[str]) -> dict[bytes, int]:
@@ -122,11 +144,27 @@ def _dictionary(words: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(windows))[-size:]
 
 
+def _odds(positive: np.ndarray, negative: np.ndarray, share: float) -> list[float]:
+    """Odds of toxicity by number of toxic words, from how many windows of each kind have as many.
+
+    Where no clean window was seen, the odds grow from count to count as they do on average.
+    """
+    odds = np.maximum.accumulate((positive + share) / (negative + 1 - share)).tolist()
+    growth = (odds[-1] / odds[0]) ** (1 / (len(odds) - 1))
+    for n in range(1, MOST_HITS + 1):
+        if n >= len(odds):
+            odds.append(odds[-1] * growth)
+        elif negative[n] < 1:
+            odds[n] = max(odds[n], odds[n - 1] * growth)
+    return odds
+
+
 def train(toxic: list[str], ordinary: list[str]) -> Model:
     """Train the dictionaries on two thirds of the texts and calibrate on the rest."""
     share = len(toxic) / max(1, len(toxic) + len(ordinary))
+    unknown = Model(b"", b"", 0, [share / (1 - share) if share < 1 else float("inf")])
     if len(toxic) < 3 or len(ordinary) < 3:
-        return Model(b"", b"", 0, [share])
+        return unknown
     fit = lambda texts: texts[:2 * len(texts) // 3]
     rest = lambda texts: texts[2 * len(texts) // 3:]
     in_toxic, in_ordinary = _contexts(fit(toxic)), _contexts(fit(ordinary))
@@ -136,7 +174,7 @@ def train(toxic: list[str], ordinary: list[str]) -> Model:
     typical = {w for w, n in in_toxic.items()
                if n >= least and n * ratio >= 10 * (in_ordinary.get(w, 0) + 0.5)}
     if not typical:
-        return Model(b"", b"", 0, [share])
+        return unknown
     toxic_words = [w for t in fit(toxic) for w in split_words(t) if w in typical]
     ordinary_words = [w for t in fit(ordinary)[:800] for w in split_words(t) if w not in typical]
     model = Model(_dictionary(toxic_words, TOXIC_DICTIONARY),
@@ -151,12 +189,17 @@ def train(toxic: list[str], ordinary: list[str]) -> Model:
         return missed + 2 * np.mean([(g >= threshold).any() for g in known_ordinary])
 
     model.threshold = min(range(3, 16), key=errors)
-    count = lambda texts: np.bincount([min(int((g >= model.threshold).sum()), 4) for g in texts],
-                                      minlength=5)
-    positive, negative = count(known_toxic), count(known_ordinary)
-    rates = (positive + share) / (positive + negative + 1)
-    scores = [float(r) for r in np.maximum.accumulate(rates)]
-    return Model(model.toxic, model.ordinary, model.threshold, scores)
+
+    def windows(texts: list[np.ndarray]) -> np.ndarray:
+        """Windows by number of toxic words, 4 standing for more; each text counts once."""
+        total = np.zeros(5)
+        for g in texts:
+            counts = window_hits(np.flatnonzero(g >= model.threshold).tolist(), len(g))
+            total += np.bincount(np.minimum(counts, 4), minlength=5) / len(counts)
+        return total
+
+    model.odds = _odds(windows(known_toxic), windows(known_ordinary), share)
+    return Model(model.toxic, model.ordinary, model.threshold, model.odds)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",

@@ -136,6 +136,26 @@ def test_toxicity_learns_wording():
     assert model.score(None) == model.score("") < 0.5
 
 
+def test_toxicity_of_long_texts():
+    rng = random.Random(9)
+    bad = ["grumpkin", "snoddle", "vexwort"]  # made-up words stand for toxic ones
+
+    def text(n: int, hits: int) -> str:
+        words = prose(rng, n).split()
+        for _ in range(hits):
+            words.insert(rng.randrange(len(words)), rng.choice(bad))
+        return " ".join(words)
+
+    # One ordinary text in 20 holds one of the words by chance.
+    model = toxicity.train([text(200, 4) for _ in range(150)],
+                           [text(200, i % 20 == 0) for i in range(600)])
+    model.prepare()
+    parts = [text(200, i % 20 == 0) for i in range(100)]
+    assert model.score(" ".join(parts)) < 0.5
+    parts[50] = text(200, 8)
+    assert model.score(" ".join(parts)) >= 0.5
+
+
 def test_neighbours_are_found(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(1500, 16))
