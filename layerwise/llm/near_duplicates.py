@@ -127,7 +127,7 @@ def _candidates(docs: DataFrame, sketches: DataFrame, width: int, percent: int)
     few = sketches.select("key", "n", F.explode("smallest").alias("gram"),
                           F.size("smallest").alias("looked_at"))
     some = (_shared(few).groupBy("key", "n", "looked_at").agg(F.count("*").alias("found"))
-            .where(F.col("found") > F.col("looked_at") - _prefix(F.col("n"), percent))
+            .where(F.col("found") >= F.col("looked_at") - _prefix(F.col("n"), percent))
             .select("key"))
 
     def whole(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

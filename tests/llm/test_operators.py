@@ -62,6 +62,17 @@ def test_near_duplicates_equal_all_pairs(docs):
         assert {r.doc_id: r.n_shingles for r in got} == {k: len(s) for k, s in sets.items()}
 
 
+def test_short_texts_that_hold_another_link(spark):
+    words = "a b c d e f g h i j".split()
+    for width, percent, size in ((4, 85, 10), (4, 80, 8)):
+        # Which hashes are the smallest depends on the words, so many pairs are tried.
+        rows = [(2 * i + k, " ".join(f"{w}{i}" for w in words[:size - k]))
+                for i in range(60) for k in (0, 1)]
+        table = spark.createDataFrame(rows, "doc_id long, text string")
+        got = near_duplicates.near_duplicates(table, width=width, percent=percent).collect()
+        assert {r.doc_id: r.component_id for r in got} == {k: k - k % 2 for k, _ in rows}
+
+
 def test_one_of_each_group_stays_once(docs):
     kept = near_duplicates.keep_one_of_each(docs.union(docs))
     assert kept.columns == docs.columns
