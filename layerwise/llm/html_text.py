@@ -1,7 +1,8 @@
 """Visible text of web pages, laid out as a browser would order it.
 
 Tags are read with the standard parser into a tree; end tags that HTML lets authors leave out are
-implied. The tree is then rendered: hidden elements are skipped, white space is folded, blocks
+implied, and whatever stands in a table outside its cells moves before the table. The tree is then
+rendered: hidden elements are skipped, white space is folded, blocks
 stand on lines of their own with paragraphs set apart, list items are marked and indented, and the
 cells of a table are padded so that columns line up.
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from layerwise.llm.common import share_package
 
-HIDDEN = {"head", "script", "style", "template", "noscript", "iframe", "object", "svg", "select",
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "iframe", "object", "svg", "select",
           "datalist", "textarea", "audio", "video", "canvas"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source",
         "track", "wbr"}
@@ -38,6 +39,12 @@ IMPLIED_ENDS = {
     "tbody": ({"thead", "tbody"}, {"table"}), "tfoot": ({"thead", "tbody"}, {"table"}),
     "body": ({"head"}, {"html"}),
 }
+# Any other tag, and any text, ends an open head.
+IN_HEAD = {"base", "link", "meta", "title", "script", "style", "template", "noscript"}
+ROW_GROUPS = {"thead", "tbody", "tfoot"}
+# Only these hold rows or cells, and only rows, cells and captions may stand in them.
+TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
+TABLE_PARTS = ROW_GROUPS | {"tr", "td", "th", "caption", "colgroup", "col"}
 ENDS_PARAGRAPH = BLOCKS - {"html", "body", "td", "th", "tr", "caption", "thead", "tbody", "tfoot"}
 CONCEALED = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 FOLDED = re.compile(r"[ \t\n\r\f]+")
@@ -64,16 +71,34 @@ class _TreeBuilder(HTMLParser):
             if self.open[depth].tag in within:
                 return
 
+    def _add(self, child: Node | str) -> None:
+        """Append to the open element, or before the table if it may not stand in there."""
+        at = len(self.open) - 1
+        if child.strip() if isinstance(child, str) else child.tag not in TABLE_PARTS | {"table"}:
+            while at > 0 and self.open[at].tag in TABLE_FRAME:
+                at -= 1
+        if at < len(self.open) - 1 and self.open[at + 1].tag == "table":
+            self.open[at].children.insert(-1, child)
+        else:
+            self.open[-1].children.append(child)
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
+        if tag == "form" and self.open[-1].tag in TABLE_FRAME:
+            return  # it holds no content there; rows and cells stay in the table
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"td", "th", "li", "div", "table"})
         if tag in IMPLIED_ENDS:
             self._end(*IMPLIED_ENDS[tag])
+        if tag in TABLE_PARTS and any(n.tag == "table" for n in self.open):
+            while self.open[-1].tag not in TABLE_FRAME:
+                self.open.pop()
         given = dict(attrs)
         hidden = (tag in HIDDEN or "hidden" in given
                   or bool(CONCEALED.search(given.get("style") or "")))
         node = Node(tag, hidden)
-        self.open[-1].children.append(node)
+        self._add(node)
         if tag not in VOID:
             self.open.append(node)
 
@@ -81,7 +106,9 @@ class _TreeBuilder(HTMLParser):
         self._end({tag}, set() if tag == "table" else {"table"} - {tag})
 
     def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+        if self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
+        self._add(data)
 
 
 def _table(table: Node) -> list[str]:

@@ -253,6 +253,23 @@ def test_page_layout():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
 
 
+def test_page_without_optional_tags():
+    text = html_text.visible_text
+    assert text("<head><meta charset=utf-8><title>no</title>\n<p>One<p>Two") == "One\n\nTwo"
+    assert text("<head><title>no</title> One <b>two</b>") == "One two"
+    assert text("<!doctype html><title>no</title><h1>One</h1>") == "One"
+    assert text("<html><head><style>no</style></head><body>One") == "One"
+
+
+def test_text_in_a_table_outside_cells():
+    text = html_text.visible_text
+    assert text("<p>One</p><table>two <b>three</b> four<tr>five<td>x<td>y</table>six") == (
+        "One\n\ntwo three fourfive\n\nx  y\n\nsix")
+    assert text("<table><tr><td>x</td></tr> One <p>Two</p>") == "One\n\nTwo\n\nx"
+    assert text("<table><form><tr><td>x<td>y</form></table>") == "x  y"
+    assert text("<table><tr><td><table><tr>a<td>b</table><td>c</table>") == "a b  c"
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert near_duplicates.near_duplicates(none).count() == 0
