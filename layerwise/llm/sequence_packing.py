@@ -1,11 +1,10 @@
 """Pack tokenized documents into as few fixed-length training sequences as possible.
 
 Only the histogram of piece lengths decides how well pieces can be packed, and it has at most as
-many rows as a sequence has tokens. The configuration linear program over it (how often to use each
-combination of lengths that fits a sequence) is solved by multiplicative weights: lengths that are
-still short of their count gain weight, and a knapsack dynamic program prices the best combination
-for the current weights. Each step is rounded to whole sequences, and the last pieces are placed
-best-fit. The result is a plan in terms of ranks within each length;
+many rows as a sequence has tokens. Combinations of lengths that fit a sequence are chosen greedily:
+a knapsack dynamic program finds the best one, which is used until one of its lengths runs out, and
+lengths of which more is left are worth slightly more. The last pieces, or all of a small table, are
+placed best-fit. The result is a plan in terms of ranks within each length;
 Spark numbers the pieces and looks each one up, so no task or group holds more than a slice.
 
 Defined results: a null text counts as empty and still gives one piece, its end token. Documents
@@ -33,7 +32,7 @@ from layerwise.llm.common import read_documents, share_package, stored
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 CACHE_WORDS = 100_000
-# In the linear program: the weight of what is left of a length, and the bonus for long pieces.
+# In the choice of combinations: the weight of what is left of a length, and the bonus for long pieces.
 WEIGHT = 0.05
 LONG_FIRST = 0.05
 # How many pieces are left to best-fit placement.
