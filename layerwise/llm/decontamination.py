@@ -24,17 +24,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from layerwise.llm.common import read_documents, share_package, stored
 from layerwise.llm.word_arrays import WordReader, Words, mix
 
 WINDOW = 10
-# At most this many rows of the benchmark (one hash or one window each) are sent to every executor;
-# larger benchmarks are joined by a shuffle.
+# Up to so many rows of the benchmark (one hash or one window each), or of texts with hits (some 100
+# bytes each), are sent to every executor; larger tables are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+BROADCAST_TEXTS = 200_000
 
 SEPARATORS = bytes([*range(0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)])
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def winnow(words: Words, hashes: np.ndarray, size: int) -> tuple[np.ndarray, ...]:
@@ -106,16 +107,26 @@ def _windows(prints: DataFrame, *keep: str) -> DataFrame:
             .select(*keep, "size", "cut.start", "cut.window"))
 
 
-def _small(table: DataFrame) -> DataFrame:
-    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+def _small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
+    return F.broadcast(table) if table.count() <= most else table
+
+
+@F.arrow_udf(LongType())
+def count_words(texts: pa.Array) -> pa.Array:
+    """The number of words of each text; null has none."""
+    counts = np.zeros(len(texts), np.int64)
+    for words in WordReader(SEPARATORS).read(texts):
+        counts += np.bincount(words.row, minlength=len(texts))
+    return pa.array(counts)
 
 
 def benchmark_windows(benchmark: DataFrame, item: str, text: str, window: int) -> DataFrame:
     """(mark, size, window, items): every distinct window with the sorted ids of its items."""
-    lower = F.regexp_extract_all(F.col(text), F.lit(f"({WORD_PATTERN})"))
-    items = (benchmark.select(F.col(item).cast("string").cast("binary").alias("item"),
-                              F.col(text).alias("text"), F.size(lower).alias("n"))
-             .where("item IS NOT NULL AND n > 0").withColumn("n", F.least("n", F.lit(window))))
+    n = F.least(count_words(F.col(text)), F.lit(window)).cast("int")
+    items = (share_package(benchmark)
+             .select(F.col(item).cast("string").cast("binary").alias("item"),
+                     F.col(text).alias("text"), n.alias("n"))
+             .where("item IS NOT NULL AND n > 0"))
     sizes = [r["n"] for r in items.select("n").distinct().collect()]  # at most ``window`` numbers
     if not sizes:
         return benchmark.sparkSession.createDataFrame(
@@ -160,9 +171,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
     come from, and ``items_sha256`` is the hash of their sorted, comma-joined ids.
     """
     digest = F.unhex(F.md5(F.coalesce(F.col(text), F.lit(""))))
-    rows = docs.select(F.col(key).alias("key"), digest.alias("digest"),
-                       F.coalesce(F.regexp_count(F.col(text), F.lit(WORD_PATTERN)), F.lit(0))
-                       .cast("long").alias("n_words"))
+    rows = share_package(docs).select(F.col(key).alias("key"), digest.alias("digest"),
+                                      count_words(F.col(text)).alias("n_words"))
     windows = stored(benchmark_windows(benchmark, item, item_text, window)
                      .withColumn("items_id", F.md5(F.to_json("items"))), "benchmark-windows")
     sizes = [r["size"] for r in windows.select("size").distinct().collect()]
@@ -175,7 +185,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", te
         hits = stored(_windows(met, "digest").join(_small(windows.select("window", "size", "items_id")),
                                                    ["window", "size"])
                       .select("digest", "start", "size", "items_id").distinct(), "benchmark-hits")
-        rows = (rows.join(_covered(hits).join(_items(hits, windows), "digest"), "digest", "left"))
+        found = stored(_covered(hits).join(_items(hits, windows), "digest"), "benchmark-texts")
+        rows = rows.join(_small(found, BROADCAST_TEXTS), "digest", "left")
     else:
         rows = rows.selectExpr("*", "0L AS n_hit", "0L AS n_items", "'' AS items_sha256")
     hit: Column = F.coalesce("n_hit", F.lit(0))
