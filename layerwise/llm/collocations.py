@@ -87,23 +87,28 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
 
     Phrases with a count below ``least`` are left out. The row of size 0 counts all words.
     """
-    # Edges meet at their first node, so both the edges and the flow of that node are added up
-    # without another shuffle.
-    met = edges(docs, text, lang, longest).repartition("lang", "node")
-    whole = (met.where("next <> ''").groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-             .where(F.col("n") >= least)
-             .select("lang", F.lit(longest).alias("size"),
-                     F.concat_ws(" ", "node", "next").alias("phrase"), "n"))
-    flow, counts = met.select("lang", F.col("node").alias("phrase"), "n"), whole
+    # Edges meet at their first node, so both the edges and the flow of that node (next = '') are
+    # added up without another shuffle.
+    met = edges(docs, text, lang, longest).repartition("lang", "node").select(
+        "lang", "node", "n", F.explode(F.when(F.col("next") == "", F.array(F.lit("")))
+                                       .otherwise(F.array("next", F.lit("")))).alias("next"))
+    added = met.groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
+    edge = F.col("next") != ""
+    rows = added.where(~edge | (F.col("n") >= least)).select(
+        "lang", F.when(edge, longest).otherwise(0).alias("size"),
+        F.when(edge, F.concat_ws(" ", "node", "next")).otherwise(F.col("node")).alias("phrase"), "n")
+    # One pass from the longest nodes to single words: counted phrases go along unchanged, and what
+    # still flows (size 0) adds to the count of its node and goes on to the next shorter one.
     for size in range(longest - 1, 0, -1):
-        start = F.substring_index("phrase", " ", size) if size < longest - 1 else F.col("phrase")
-        flow = flow.groupBy("lang", start.alias("phrase")).agg(F.sum("n").alias("n"))
-        # Shorter runs are ends of pieces on their way to shorter phrases.
-        counts = counts.union(
-            flow.where(F.col("n") >= least).where(F.size(F.split("phrase", " ")) == size)
-            .select("lang", F.lit(size).alias("size"), "phrase", "n"))
-    return counts.union(flow.groupBy("lang").agg(F.sum("n").alias("n"))
-                        .select("lang", F.lit(0).alias("size"), F.lit(None).alias("phrase"), "n"))
+        entry = lambda n, phrase: F.array(F.struct(n.alias("size"), phrase.alias("phrase")))
+        onward = entry(F.lit(0), F.substring_index("phrase", " ", size - 1))
+        enough = (F.col("n") >= least) & (F.size(F.split("phrase", " ")) == size)
+        entries = (F.when(F.col("size") > 0, entry(F.col("size"), F.col("phrase")))
+                   .when(enough, F.concat(onward, entry(F.lit(size), F.col("phrase"))))
+                   .otherwise(onward))
+        rows = (rows.select("lang", "n", F.explode(entries).alias("e"))
+                .groupBy("lang", "e.size", "e.phrase").agg(F.sum("n").alias("n")))
+    return rows
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
