@@ -20,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,13 +36,16 @@ BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
 # Edges that a task gathers before it adds up equal ones and passes them on.
 HELD_EDGES = 1_000_000
+# Word pairs with more than this share of the edges of a sample of texts are split.
+BUSY_SHARE = 0.001
+SAMPLE_TEXTS = 2_000
 
 
 def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
-    """(lang, node, next, n): one edge for each word of the texts, equal ones partly added up.
+    """(lang, phrase, n): one edge for each word of the texts, equal ones partly added up.
 
-    ``node`` holds the word and those after it, ``longest`` - 1 at most, and ``next`` the word that
-    follows. Near the end of a piece, ``node`` is shorter or ``next`` is empty.
+    ``phrase`` holds the word and those after it, ``longest`` in all. Near the end of a piece it is
+    shorter.
     """
     reader = WordReader(SEPARATORS, BREAKS, overlap=longest - 1)
 
@@ -52,19 +54,14 @@ def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
             for words in reader.read(batch.column(1)):
                 first = np.flatnonzero(~words.again)
                 ends = np.flatnonzero(words.broken)
-                last = ends[np.searchsorted(ends, first)]
-                after = np.minimum(first + longest - 1, last)
-                following = pc.if_else(pa.array(last >= first + longest - 1),
-                                       words.stretches(after, after), "")
-                yield pa.table({
-                    "lang": batch.column(0).take(pa.array(words.row[first])),
-                    "node": words.stretches(first, np.minimum(first + longest - 2, last)),
-                    "next": following})
+                last = np.minimum(first + longest - 1, ends[np.searchsorted(ends, first)])
+                yield pa.table({"lang": batch.column(0).take(pa.array(words.row[first])),
+                                "phrase": words.stretches(first, last)})
 
     def added(tables: list[pa.Table]) -> Iterator[pa.RecordBatch]:
-        grouped = pa.concat_tables(tables).group_by(["lang", "node", "next"], use_threads=False)
+        grouped = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
         counts = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
-        yield from counts.select(["lang", "node", "next", "n"]).to_batches(max_chunksize=50_000)
+        yield from counts.select(["lang", "phrase", "n"]).to_batches(max_chunksize=50_000)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -78,7 +75,23 @@ def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
                 yield from added(held)
 
     rows = docs.select(F.coalesce(F.col(lang), F.lit("und")).alias("lang"), F.col(text).alias("text"))
-    return share_package(rows).mapInArrow(count, "lang string, node string, next string, n long")
+    return share_package(rows).mapInArrow(count, "lang string, phrase string, n long")
+
+
+def _start(size: int) -> Column:
+    return F.substring_index("phrase", " ", size)
+
+
+def busy_pairs(docs: DataFrame, text: str, lang: str) -> list[str]:
+    """The word pairs that start more than one in ``1 / BUSY_SHARE`` edges of a sample of texts.
+
+    They only decide how the edges are spread over tasks, not what is counted.
+    """
+    share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
+    pairs = (edges(docs.sample(share, seed=1), text, lang, 2).groupBy("phrase")
+             .agg(F.sum("n").alias("n")))
+    total = pairs.agg(F.sum("n")).first()[0] or 0
+    return [r["phrase"] for r in pairs.where(F.col("n") > BUSY_SHARE * total).collect()]
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST,
@@ -87,28 +100,28 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
 
     Phrases with a count below ``least`` are left out. The row of size 0 counts all words.
     """
-    # Edges meet at their first node, so both the edges and the flow of that node (next = '') are
-    # added up without another shuffle.
-    met = edges(docs, text, lang, longest).repartition("lang", "node").select(
-        "lang", "node", "n", F.explode(F.when(F.col("next") == "", F.array(F.lit("")))
-                                       .otherwise(F.array("next", F.lit("")))).alias("next"))
-    added = met.groupBy("lang", "node", "next").agg(F.sum("n").alias("n"))
-    edge = F.col("next") != ""
-    rows = added.where(~edge | (F.col("n") >= least)).select(
-        "lang", F.when(edge, longest).otherwise(0).alias("size"),
-        F.when(edge, F.concat_ws(" ", "node", "next")).otherwise(F.col("node")).alias("phrase"), "n")
-    # One pass from the longest nodes to single words: counted phrases go along unchanged, and what
-    # still flows (size 0) adds to the count of its node and goes on to the next shorter one.
-    for size in range(longest - 1, 0, -1):
-        entry = lambda n, phrase: F.array(F.struct(n.alias("size"), phrase.alias("phrase")))
-        onward = entry(F.lit(0), F.substring_index("phrase", " ", size - 1))
-        enough = (F.col("n") >= least) & (F.size(F.split("phrase", " ")) == size)
-        entries = (F.when(F.col("size") > 0, entry(F.col("size"), F.col("phrase")))
-                   .when(enough, F.concat(onward, entry(F.lit(size), F.col("phrase"))))
-                   .otherwise(onward))
-        rows = (rows.select("lang", "n", F.explode(entries).alias("e"))
-                .groupBy("lang", "e.size", "e.phrase").agg(F.sum("n").alias("n")))
-    return rows
+    # Edges meet by their first two words, busy pairs by three. Down to that size, edges and the flow
+    # of their nodes are added up where they are; only counts of pairs and words move again.
+    busy = _start(2).isin(busy_pairs(docs, text, lang))
+    place = F.when(busy, _start(3)).otherwise(_start(2))
+    met = edges(docs, text, lang, longest).repartition("lang", place)
+    # Counted phrases go along unchanged. What still flows (size 0) adds to the count of its node and
+    # goes on to the next shorter one.
+    rows = met.select("lang", place.alias("place"), F.lit(0).alias("size"), "phrase", "n")
+    entry = lambda n, phrase: F.array(F.struct(F.lit(n).alias("size"), phrase.alias("phrase")))
+    phrase, n = F.col("phrase"), F.col("n")
+    for size in range(longest, 1, -1):
+        rows = rows.groupBy("lang", "place", "size", "phrase").agg(F.sum("n").alias("n"))
+        whole = F.size(F.split("phrase", " ")) == size
+        counted = ((n >= least) | busy if size == 2 else n >= least) & whole
+        onward = entry(0, _start(size - 1)) if size > 2 else F.concat(
+            entry(1, _start(1)), entry(0, F.lit("")))
+        entries = (F.when(F.col("size") > 0, entry(F.col("size"), phrase))
+                   .when(counted, F.concat(onward, entry(size, phrase))).otherwise(onward))
+        rows = (rows.select("lang", "place", "n", F.explode(entries).alias("e"))
+                .select("lang", "place", "e.size", "e.phrase", "n"))
+    return (rows.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n"))
+            .where((n >= least) | (F.col("size") == 0)))
 
 
 def _part(first: Column | int, size: Column | int) -> Column:
