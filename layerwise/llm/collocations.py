@@ -34,8 +34,10 @@ SCORE_SCALE = 2_000_000
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 SEPARATORS = b" \t" + BREAKS
+# Bytes of text a worker looks at together, which keeps its memory small.
+UNIT_BYTES = 200_000
 # Edges that a task gathers before it adds up equal ones and passes them on.
-HELD_EDGES = 1_000_000
+HELD_EDGES = 400_000
 # Word pairs with more than this share of the edges of a sample of texts are split.
 BUSY_SHARE = 0.001
 SAMPLE_TEXTS = 2_000
@@ -47,7 +49,7 @@ def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
     ``phrase`` holds the word and those after it, ``longest`` in all. Near the end of a piece it is
     shorter.
     """
-    reader = WordReader(SEPARATORS, BREAKS, overlap=longest - 1)
+    reader = WordReader(SEPARATORS, BREAKS, overlap=longest - 1, unit=UNIT_BYTES)
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for batch in batches:
@@ -62,6 +64,7 @@ def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
         grouped = pa.concat_tables(tables).group_by(["lang", "phrase"], use_threads=False)
         counts = grouped.aggregate([([], "count_all")]).rename_columns({"count_all": "n"})
         yield from counts.select(["lang", "phrase", "n"]).to_batches(max_chunksize=50_000)
+        pa.default_memory_pool().release_unused()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with np.errstate(over="ignore"):
@@ -69,8 +72,8 @@ def edges(docs: DataFrame, text: str, lang: str, longest: int) -> DataFrame:
             for table in found(batches):
                 held.append(table)
                 if sum(map(len, held)) >= HELD_EDGES:
-                    yield from added(held)
-                    held = []
+                    full, held = held, []
+                    yield from added(full)
             if held:
                 yield from added(held)
 
