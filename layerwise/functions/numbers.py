@@ -4,7 +4,8 @@ Spark rounds a double through its shortest decimal text, other engines through i
 so 1.005 rounds differently between them. Casting to ``decimal(38,10)`` first makes the rounding
 act on the decimal the value was written as. Means are rounded from the exact decimal sum with
 integer arithmetic, so a mean that lies exactly on a half rounds away from zero and a mean just
-below one never rounds up.
+below one never rounds up. Values from ``EXACT_BELOW`` on, infinite ones included, have no fraction
+worth rounding and don't fit such decimals; where they occur, means are those of doubles.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 _UNITS = 10 ** 10  # decimal(38,10) holds ten fractional digits
+EXACT_BELOW = 1e15
 
 
 def _int_div(a: Column, b: Column) -> Column:
@@ -32,7 +34,8 @@ def nan_to_null(col: Column | str, data_type: DataType | None = None) -> Column:
 def round_half_away(col: Column | str, scale: int) -> Column:
     """Round a double half away from zero at ``scale`` decimals; returns a double."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.round(c.cast("decimal(38,10)"), scale).cast("double")
+    return (F.when(F.abs(c) < EXACT_BELOW, F.round(c.cast("decimal(38,10)"), scale).cast("double"))
+            .otherwise(nan_to_null(c)))
 
 
 def _decimal_units(col: Column) -> Column:
@@ -47,13 +50,15 @@ def rounded_mean(col: Column | str, scale: int = 2) -> Column:
     integer decimal sum S of the values scaled by 10^10, which is exact.
     """
     c = nan_to_null((F.col(col) if isinstance(col, str) else col).cast("double"))
-    total = F.sum(_decimal_units(c))
+    exact = F.abs(c) < EXACT_BELOW
+    total = F.sum(F.when(exact, _decimal_units(c)))
     n = F.count(c).cast("decimal(38,0)")
     numerator = F.abs(total) * F.lit(2 * 10 ** scale) + n * F.lit(_UNITS)
     denominator = n * F.lit(2 * _UNITS)
     magnitude = _int_div(numerator, denominator)
     value = F.signum(total) * magnitude.cast("double") / F.lit(float(10 ** scale))
-    return F.when(F.count(c) > 0, value + F.lit(0.0))
+    return (F.when(F.count_if(~exact) > 0, F.avg(c))
+            .when(F.count(c) > 0, value + F.lit(0.0)))
 
 
 def safe_ratio(numerator: Column, denominator: Column, scale: int) -> Column:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import math
 
+from layerwise.functions.numbers import EXACT_BELOW
+
 _UNITS = 10 ** 10
 
 
@@ -42,18 +44,23 @@ def as_double(expr: str) -> str:
 
 
 def round_half_away(expr: str, scale: int) -> str:
-    return f"CAST(round(CAST({expr} AS DECIMAL(38,10)), {scale}) AS DOUBLE)"
+    """See ``numbers.round_half_away``; undefined results (NaN) become NULL."""
+    return (f"CASE WHEN abs({expr}) < {EXACT_BELOW!r}D "
+            f"THEN CAST(round(CAST({expr} AS DECIMAL(38,10)), {scale}) AS DOUBLE) "
+            f"ELSE {as_double(expr)} END")
 
 
 def rounded_mean(expr: str, scale: int = 2) -> str:
     """Aggregate text: the exact mean rounded half away from zero (see ``numbers.rounded_mean``)."""
     expr = as_double(expr)
     units = f"CAST(CAST({expr} AS DECIMAL(38,10)) * {_UNITS} AS DECIMAL(38,0))"
-    total = f"sum({units})"
+    exact = f"abs({expr}) < {EXACT_BELOW!r}D"
+    total = f"sum(CASE WHEN {exact} THEN {units} END)"
     n = f"CAST(count({expr}) AS DECIMAL(38,0))"
     numerator = f"CAST(abs({total}) * {2 * 10 ** scale} + {n} * {_UNITS} AS DECIMAL(38,0))"
     denominator = f"CAST({n} * {2 * _UNITS} AS DECIMAL(38,0))"
-    return (f"(CASE WHEN count({expr}) > 0 THEN signum({total}) * "
+    return (f"(CASE WHEN count_if(NOT {exact}) > 0 THEN avg({expr}) "
+            f"WHEN count({expr}) > 0 THEN signum({total}) * "
             f"CAST({numerator} div {denominator} AS DOUBLE) / {float(10 ** scale)} + 0.0 END)")
 
 

@@ -17,7 +17,7 @@ DATE_PREFIX_PATTERN = r"^\d{4}-\d{2}-\d{2}"
 LOCAL_DATETIME_PATTERN = (
     r"^(\d{4})-(\d{2})-(\d{2})"
     r"(?:[ T](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d+))?)?)?"
-    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?$"
+    r"(?:Z|[+-]\d{2}(?::?\d{2})?)?\z"
 )
 
 

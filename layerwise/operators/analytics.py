@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.functions.numbers import rounded_mean
-from layerwise.operators.ordering import exact_quantiles, number_and_tile
+from layerwise.operators.ordering import number_and_tile
+from layerwise.operators.quantiles import exact_quantiles
 
 
 def grouped_means(df: DataFrame, keys: Sequence[str | Column], measures: dict[str, str],

@@ -18,7 +18,7 @@ from layerwise.functions.names import snake_case_names
 from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
 from layerwise.functions.timestamps import DATE_PREFIX_PATTERN, parse_local_timestamp
 from layerwise.functions.types import column_kind, columns_of_kind
-from layerwise.operators.ordering import exact_quantiles
+from layerwise.operators.quantiles import exact_quantiles
 
 ORDER_COL = "_row_order"
 
@@ -181,29 +181,33 @@ class SilverResult:
     """The cleaned rows (with the order column kept) and the facts the cleaning decided."""
 
     rows: DataFrame
-    medians: dict[str, float | None]
+    medians: dict[str, float | None]  # of the columns with missing cells
     date_columns: list[str]
     deduplicated: DataFrame
 
 
 def clean_rows(raw: DataFrame, order_col: str = ORDER_COL, fill_value: str = "unknown",
-               sample: int = 20, distinct: bool = False) -> SilverResult:
+               sample: int = 20, distinct: bool = False, columns: Sequence[str] | None = None,
+               fill_numbers: bool = True) -> SilverResult:
     """Rename → drop exact repeats → fill medians and text → detect and parse date columns.
 
     Medians are taken over the kept rows; rows made equal by filling all stay. The two small
     decisions (medians and date columns) are collected to the driver: one number or flag per
     column. The deduplicated rows are checkpointed so the later passes do not repeat the shuffle.
-    ``distinct`` says that ``raw`` holds no repeats any more.
+    ``distinct`` says that ``raw`` holds no repeats any more. ``columns`` names the columns that the
+    caller needs (all by default): repeats are still found over all, but only these are cleaned.
+    Without ``fill_numbers`` numbers are typed but not filled, which spares the medians.
     """
     renamed = raw.toDF(*[c if c == order_col else n for c, n in
                          zip(raw.columns, snake_case_names(raw.columns))])
     kept = renamed if distinct else drop_duplicate_rows(renamed, order_col)
+    if columns is not None:
+        kept = kept.select(*[c for c in kept.columns if c in columns or c == order_col])
     deduplicated = kept.checkpoint(eager=True)
     numeric = numeric_columns(deduplicated, order_col)
     text = text_columns(deduplicated, order_col)
-    medians = {r["column_name"]: r["median"]
-               for r in exact_quantiles(deduplicated, numeric, [0.5])
-               .select("column_name", F.col("value").alias("median")).collect()}
+    medians = {r["column_name"]: r["value"] for r in exact_quantiles(
+        deduplicated, numeric if fill_numbers else [], [0.5], incomplete_only=True).collect()}
     filled = fill_text(impute_medians(deduplicated, {c: medians.get(c) for c in numeric}),
                        text, fill_value)
     flags = date_column_flags(filled, text, order_col, sample, filled=True).collect()

@@ -13,10 +13,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from layerwise.functions.sqlexpr import as_double, inline_rows, lit, q
+from layerwise.functions.sqlexpr import q
 
 _PART = "_part"
 _POS = "_pos"
@@ -77,91 +77,3 @@ def number_and_tile(df: DataFrame, order_by: Sequence[Column | str], tiles: int,
     return (numbered.crossJoin(F.broadcast(total))
             .withColumn(tile_name, tile_of_rank(F.col(rank_name), F.col("_total"), tiles))
             .drop("_total"))
-
-
-def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """(column_name, value, weight): how often each non-null, non-NaN value occurs per column.
-
-    The unpivot is followed by a grouped count, which Spark combines on the map side, so a value
-    held by a third of all rows leaves each task as a single row.
-    """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")).alias("value"))
-        for c in columns])).alias("_cell")).select("_cell.*")
-    return (stacked.where(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("weight")))
-
-
-def ranked_values(freq: DataFrame, num_partitions: int | None = None) -> DataFrame:
-    """Add ``start``: how many values of the same column lie below each distinct value.
-
-    Exact and distributed: distinct values are range partitioned on (column_name, value), one
-    window per partition gives each value its running count there and the partition's total,
-    and the totals (one row per partition and column, so a bounded broadcast) give the offsets.
-    The range partitioning is checkpointed so partition ids stay fixed if a task reruns.
-    """
-    n = _partitions(freq, num_partitions)
-    ranged = (freq.repartitionByRange(n, "column_name", "value")
-              .withColumn(_PART, F.spark_partition_id())
-              .checkpoint(eager=True))
-    part = Window.partitionBy("column_name", _PART)
-    running = part.orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.select("column_name", "value", "weight", _PART,
-                          F.coalesce(F.sum("weight").over(running), F.lit(0)).alias("_local"),
-                          F.sum("weight").over(part).alias("_w"))
-    earlier = Window.partitionBy("column_name").orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = (local.groupBy("column_name", _PART).agg(F.max("_w").alias("_w"))
-               .select("column_name", _PART,
-                       F.coalesce(F.sum("_w").over(earlier), F.lit(0)).alias("_offset")))
-    return (local.join(F.broadcast(offsets), ["column_name", _PART])
-            .select("column_name", "value", "weight",
-                    (F.col("_offset") + F.col("_local")).alias("start")))
-
-
-def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Continuous quantiles per column, interpolated at position p·(n−1) of the sorted values.
-
-    Returns (column_name, p, value, n, rows) with one row per column and probability: n values
-    counted (NaN counts as missing), rows in the input; value is NULL for a column without values.
-    """
-    if not columns:
-        return df.sparkSession.createDataFrame(
-            [], "column_name string, p double, value double, n bigint, rows bigint")
-    return (distributed_quantiles(df, list(columns), probabilities, num_partitions)
-            .withColumn("rows", F.lit(df.count()).cast("long")))
-
-
-def distributed_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Exact continuous quantiles for columns of any number of distinct values.
-
-    Same result as :func:`exact_quantiles`; every step is a distributed shuffle, so no task
-    holds more than one range partition of the distinct values.
-    """
-    spark = df.sparkSession
-    freq = value_frequencies(df, columns)
-    ranked = ranked_values(freq, num_partitions)
-    totals = ranked.groupBy("column_name").agg(F.sum("weight").alias("n"))
-    probs = spark.createDataFrame([(float(p),) for p in probabilities], "p double")
-    targets = (spark.createDataFrame([(c,) for c in columns], "column_name string")
-               .crossJoin(probs)
-               .join(totals, "column_name", "left")
-               .withColumn("n", F.coalesce("n", F.lit(0)))
-               .withColumn("_pos", F.col("p") * (F.col("n") - 1))
-               .withColumn("_lo", F.floor("_pos").cast("long"))
-               .withColumn("_hi", F.ceil("_pos").cast("long")))
-    wanted = F.broadcast(targets.where(F.col("n") > 0).select("column_name", "p", "_lo", "_hi"))
-    covers = lambda k: (F.col(k) >= F.col("start")) & (F.col(k) < F.col("start") + F.col("weight"))
-    hits = (ranked.join(wanted, "column_name").where(covers("_lo") | covers("_hi"))
-            .groupBy("column_name", "p").agg(
-                F.max(F.when(covers("_lo"), F.col("value"))).alias("_vlo"),
-                F.max(F.when(covers("_hi"), F.col("value"))).alias("_vhi")))
-    frac = F.col("_pos") - F.col("_lo")
-    value = (F.when(F.col("_vlo") == F.col("_vhi"), F.col("_vlo"))
-             .when(F.col("p") == 0.5, (F.col("_vlo") + F.col("_vhi")) / 2)
-             .otherwise(F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * frac))
-    return (targets.join(hits, ["column_name", "p"], "left")
-            .select("column_name", "p", value.alias("value"), F.col("n").cast("long").alias("n")))

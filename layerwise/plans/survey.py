@@ -69,23 +69,28 @@ def read_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, SURVEY))
 
 
-def silver_of(raw: DataFrame) -> SilverResult:
+def silver_of(raw: DataFrame, columns: list[str] | None = None,
+              fill_numbers: bool = True) -> SilverResult:
     """Clean raw survey rows (see :func:`layerwise.operators.cleaning.clean_rows`).
 
     Copies share their order key, so it is added after they are gone: the deduplication is then
     a hash aggregate, with no sort of whole rows.
     """
     rows = with_order(cleaning.drop_duplicate_rows(raw, None))
-    return cleaning.clean_rows(rows, ORDER_COL, FILL_VALUE, DATE_SAMPLE, distinct=True)
+    return cleaning.clean_rows(rows, ORDER_COL, FILL_VALUE, DATE_SAMPLE, distinct=True,
+                               columns=columns, fill_numbers=fill_numbers)
 
 
-def survey_silver(spark: SparkSession, base_dir: str) -> SilverResult:
-    return silver_of(read_survey(spark, base_dir))
+def survey_silver(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+                  fill_numbers: bool = True) -> SilverResult:
+    """The silver layer, or only some ``columns`` of it."""
+    return silver_of(read_survey(spark, base_dir), columns, fill_numbers)
 
 
-def silver_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+def silver_rows(spark: SparkSession, base_dir: str, columns: list[str] | None = None,
+                fill_numbers: bool = True) -> DataFrame:
     """The silver rows without the order column."""
-    return survey_silver(spark, base_dir).rows.drop(ORDER_COL)
+    return survey_silver(spark, base_dir, columns, fill_numbers).rows.drop(ORDER_COL)
 
 
 def numbered(silver: DataFrame) -> DataFrame:
@@ -175,19 +180,20 @@ def parse_detected_dates(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def number_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Silver rows numbered 1..N in row order: the surrogate student key."""
-    keyed = numbered(survey_silver(spark, base_dir).rows)
+    named = ["response_id", "source_file", "submitted_at"]
+    keyed = numbered(survey_silver(spark, base_dir, named).rows)
     return keyed.select(F.col("student_id").cast("long"), "response_id", "source_file",
                         "submitted_at")
 
 
 def performance_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct performance levels numbered by first appearance."""
-    return performance_dimension(survey_silver(spark, base_dir).rows)
+    return performance_dimension(survey_silver(spark, base_dir, ["performance_level"]).rows)
 
 
 def build_student_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
     """Background attributes of each silver row with its key, not deduplicated."""
-    return student_dimension(numbered(survey_silver(spark, base_dir).rows))
+    return student_dimension(numbered(survey_silver(spark, base_dir, STUDENT_ATTRIBUTES).rows))
 
 
 def resolve_performance_key(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -204,7 +210,7 @@ def build_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- profiles and chart data -------------------------------------------------------------------
 
 def schema_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.schema_profile(silver_rows(spark, base_dir))
+    return profiling.schema_profile(silver_rows(spark, base_dir, fill_numbers=False))
 
 
 def null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -230,20 +236,24 @@ def silver_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def gpa_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.histogram(silver_rows(spark, base_dir), "gpa", HISTOGRAM_BINS)
+    return profiling.histogram(silver_rows(spark, base_dir, ["gpa"]), "gpa", HISTOGRAM_BINS)
 
 
 def performance_level_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.value_counts(silver_rows(spark, base_dir), "performance_level")
+    return profiling.value_counts(silver_rows(spark, base_dir, ["performance_level"]),
+                                  "performance_level")
+
+
+SAMPLE_COLUMNS = ["response_id", "performance_level", "study_hours", "stress", "gpa"]
 
 
 def sample_of(silver: DataFrame) -> DataFrame:
     picked = profiling.sample_rows(silver, SAMPLE_SIZE, SAMPLE_SEED, [ORDER_COL])
-    return picked.select("response_id", "performance_level", "study_hours", "stress", "gpa")
+    return picked.select(*SAMPLE_COLUMNS)
 
 
 def sample_students(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sample_of(survey_silver(spark, base_dir).rows)
+    return sample_of(survey_silver(spark, base_dir, SAMPLE_COLUMNS).rows)
 
 
 def scatter_of(sample: DataFrame) -> DataFrame:
@@ -256,7 +266,8 @@ def scatter_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.correlation_matrix(silver_rows(spark, base_dir), CORRELATION_FEATURES)
+    return profiling.correlation_matrix(silver_rows(spark, base_dir, CORRELATION_FEATURES),
+                                        CORRELATION_FEATURES)
 
 
 def chart_frames(silver_with_order: DataFrame) -> DataFrame:
@@ -281,7 +292,8 @@ def chart_frames(silver_with_order: DataFrame) -> DataFrame:
 
 
 def chart_data_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
-    return chart_frames(survey_silver(spark, base_dir).rows)
+    charted = [*SAMPLE_COLUMNS, *CORRELATION_FEATURES]
+    return chart_frames(survey_silver(spark, base_dir, charted).rows)
 
 
 def campus_mix(silver: DataFrame) -> DataFrame:
@@ -294,7 +306,7 @@ def campus_mix(silver: DataFrame) -> DataFrame:
 
 
 def campus_performance_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    return campus_mix(silver_rows(spark, base_dir))
+    return campus_mix(silver_rows(spark, base_dir, ["campus_code", "performance_level", "gpa"]))
 
 
 # --- validation ----------------------------------------------------------------------------------

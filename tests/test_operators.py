@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from layerwise.operators import cleaning, profiling, quality, star
-from layerwise.operators.analytics import band
-from layerwise.operators.ordering import (
-    distributed_quantiles, exact_quantiles, number_and_tile, number_rows,
-)
+from layerwise.operators.analytics import band, grouped_means
+from layerwise.operators import quantiles
+from layerwise.operators.ordering import number_and_tile, number_rows
 
 
 def test_drop_duplicates_treats_nulls_and_nan_as_equal(spark):
@@ -42,18 +43,52 @@ def test_all_null_column_median_is_null(spark):
     assert [(r["column_name"], r["median"], r["filled"]) for r in got] == [("x", None, 2)]
 
 
-def test_distributed_quantiles_equal_builtin(spark):
+@pytest.mark.parametrize("sort_rows", [quantiles.SORT_ROWS, 3])
+def test_quantiles_equal_numpy(spark, monkeypatch, sort_rows):
+    monkeypatch.setattr(quantiles, "SORT_ROWS", sort_rows)
     rnd = random.Random(3)
     rows = [(rnd.choice([None, float("nan")] + [rnd.randint(0, 40) / 4 for _ in range(8)]),
              float(rnd.randint(-5, 5))) for _ in range(500)]
     df = spark.createDataFrame(rows, "a double, b double").repartition(7)
     probs = [0.0, 0.1, 0.33, 0.5, 0.66, 1.0]
-    dist = {(r["column_name"], r["p"]): r["value"]
-            for r in distributed_quantiles(df, ["a", "b"], probs, num_partitions=5).collect()}
-    fast = {(r["column_name"], r["p"]): r["value"]
-            for r in exact_quantiles(df, ["a", "b"], probs).collect()}
-    for key, v in fast.items():
-        assert math.isclose(dist[key], v, rel_tol=1e-12), key
+    got = {(r["column_name"], r["p"]): r for r in
+           quantiles.exact_quantiles(df, ["a", "b"], probs).collect()}
+    for i, name in enumerate("ab"):
+        values = np.array([r[i] for r in rows if r[i] is not None and not math.isnan(r[i])])
+        for p in probs:
+            r = got[name, p]
+            assert math.isclose(r["value"], np.quantile(values, p), rel_tol=1e-12), (name, p)
+            assert (r["n"], r["rows"]) == (len(values), 500)
+
+
+def test_quantiles_of_many_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "SORT_ROWS", 20)
+    values = np.random.default_rng(1).lognormal(sigma=4, size=60_000)
+    values[:25_000] = 1.0  # a tie that holds much of the table
+    values[:3] = math.inf
+    df = spark.createDataFrame([(float(v),) for v in values], "x double").repartition(5)
+    probs = [0.001, 0.33, 0.5, 0.66, 0.98765]
+    for r in quantiles.exact_quantiles(df, ["x"], probs).collect():
+        assert math.isclose(r["value"], np.quantile(values, r["p"]), rel_tol=1e-12)
+
+
+def test_quantiles_of_incomplete_columns_only(spark):
+    df = spark.createDataFrame([(1, 1.0, None), (2, None, None)], "a long, b double, c double")
+    got = quantiles.exact_quantiles(df, ["a", "b", "c"], [0.5], incomplete_only=True).collect()
+    assert [tuple(r) for r in got] == [("b", 0.5, 1.0, 1, 2), ("c", 0.5, None, 0, 2)]
+    assert quantiles.exact_quantiles(df.where("false"), ["a"], [0.5]).first()["value"] is None
+
+
+def test_means_and_profiles_of_very_large_numbers(spark):
+    df = spark.createDataFrame([("a", 1e30), ("a", 3e30), ("b", math.inf), ("b", 1.0), ("c", 1.005),
+                                ("c", None)], "k string, x double")
+    means = {r["k"]: r["m"] for r in grouped_means(df, ["k"], {"m": "x"}).collect()}
+    assert means == {"a": 2e30, "b": math.inf, "c": 1.01}
+    big = profiling.numeric_summary(df.where("k = 'a'")).first()
+    assert (big["mean"], big["min"], big["max"]) == (2e30, 1e30, 3e30)
+    assert math.isclose(big["stddev"], 2 ** 0.5 * 1e30)
+    endless = profiling.numeric_summary(df.where("k = 'b'")).first()
+    assert (endless["mean"], endless["stddev"], endless["max"]) == (math.inf, None, math.inf)
 
 
 def test_clean_rows_keeps_rows_made_equal_by_filling(spark):
