@@ -1,10 +1,10 @@
 """Exact quantiles of columns of any length, without sorting them.
 
-An approximate sketch gives two values close to a quantile, one on each side. One pass then counts
-the values below the lower and those between them, which tells exactly where the quantile lies
-between the two. That repeats until few values are left in between, and only those are sorted. If the
-sketch was off and the quantile is not between the two values, the counts show it and the next pair is
-taken further apart.
+A sketch of sampled rows gives two values close to a quantile, one on each side. One pass over all rows
+then counts the values below the lower and those between them, which tells exactly where the quantile
+lies between the two. That repeats until few values are left in between, and only those are sorted. If
+the sample was off and the quantile is not between the two values, the counts show it and the next
+pair is taken further apart.
 
 A pass takes all columns together. It returns a few numbers per column to the driver.
 """
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 
 from layerwise.functions.sqlexpr import as_double, lit, q
 
-# Rank error of the sketch is at most 1 / SKETCH_ACCURACY of the values.
-SKETCH_ACCURACY = 10_000
+# About so many values of a column are sampled. A rank in such a sample is off by 0.35 % of the values
+# (standard deviation), and by 0.1 % at most through the sketch.
+SAMPLE_ROWS = 20_000
+SKETCH_ACCURACY = 1_000
 # How far the two values are from the quantile at first, as a share of all values.
-SPREAD = 0.0005
+SPREAD = 0.015
 # Values of one column that a task may sort.
 SORT_ROWS = 1_000_000
 
@@ -72,20 +74,24 @@ class _Target:
         return low + (high - low) * (self.p * (self.n - 1) - self.ranks[0])
 
 
-def _sketch(df: DataFrame, targets: list[_Target]) -> tuple[int, list[tuple[float, float]]]:
-    """The number of rows, and a closer span for each target."""
-    parts = []
-    for i, t in enumerate(targets):
-        value = f"CASE WHEN {t.within(t.low, t.high)} THEN {t.cell()} END"
-        shares = ", ".join(map(lit, t.shares()))
-        parts += [f"percentile_approx({value}, array({shares}), {SKETCH_ACCURACY}) AS s{i}",
-                  f"count({t.cell()}) AS n{i}"]
-    row = df.selectExpr("count(1) AS rows", *parts).first()
-    for i, t in enumerate(targets):
-        t.n = row[f"n{i}"]
-    whole = lambda t: t.shares() == (0.0, 1.0)
-    return row["rows"], [(t.low, t.high) if whole(t) or not t.n else tuple(row[f"s{i}"])
-                         for i, t in enumerate(targets)]
+def _cells(df: DataFrame, targets: list[_Target]) -> DataFrame:
+    """(t, v): the values in the span of each target."""
+    cells = ", ".join(f"CASE WHEN {t.within(t.low, t.high)} THEN "
+                      f"named_struct('t', {i}, 'v', {t.cell()}) END" for i, t in enumerate(targets))
+    return df.selectExpr(f"inline(array_compact(array({cells})))")
+
+
+def _sketch(df: DataFrame, rows: int, targets: list[_Target]) -> list[tuple[float, float]]:
+    """A closer span for each target."""
+    part = SAMPLE_ROWS / max(1, min(t.inside or rows for t in targets))
+    shares = sorted({share for t in targets for share in t.shares()})
+    sketch = f"percentile_approx(v, array({', '.join(map(lit, shares))}), {SKETCH_ACCURACY})"
+    found = dict(_cells(df.sample(part, seed=1) if part < 1 else df, targets)
+                 .groupBy("t").agg(F.expr(sketch)).collect())
+    whole = lambda i, t: i not in found or t.shares() == (0.0, 1.0)
+    return [(t.low, t.high) if whole(i, t) else
+            tuple(found[i][shares.index(share)] for share in t.shares())
+            for i, t in enumerate(targets)]
 
 
 def _narrow(df: DataFrame, targets: list[_Target], spans: list[tuple[float, float]]) -> None:
@@ -93,10 +99,13 @@ def _narrow(df: DataFrame, targets: list[_Target], spans: list[tuple[float, floa
     parts = []
     for i, (t, (low, high)) in enumerate(zip(targets, spans)):
         parts += [f"count_if({t.cell()} < {lit(float(low))}) AS b{i}",
-                  f"count_if({t.within(low, high)}) AS i{i}"]
+                  f"count_if({t.within(low, high)}) AS i{i}", f"count({t.cell()}) AS n{i}"]
     row = df.selectExpr(*parts).first()
     for i, (t, (low, high)) in enumerate(zip(targets, spans)):
-        below, inside = row[f"b{i}"], row[f"i{i}"]
+        below, inside, t.n = row[f"b{i}"], row[f"i{i}"], row[f"n{i}"]
+        if not t.n:
+            t.found = True
+            continue
         if not (below <= t.ranks[0] and t.ranks[1] < below + inside):
             t.spread *= 30
             continue
@@ -107,10 +116,7 @@ def _narrow(df: DataFrame, targets: list[_Target], spans: list[tuple[float, floa
 
 def _pick(df: DataFrame, targets: list[_Target]) -> None:
     """Sort the values left in each span and pick the quantile."""
-    cells = ", ".join(f"CASE WHEN {t.within(t.low, t.high)} THEN "
-                      f"named_struct('t', {i}, 'v', {t.cell()}) END" for i, t in enumerate(targets))
-    counts = (df.selectExpr(f"inline(array_compact(array({cells})))")
-              .groupBy("t", "v").agg(F.count("*").alias("n")))
+    counts = _cells(df, targets).groupBy("t", "v").agg(F.count("*").alias("n"))
     until = F.sum("n").over(Window.partitionBy("t").orderBy("v"))
     wanted = df.sparkSession.createDataFrame(
         [(i, r - t.below) for i, t in enumerate(targets) for r in set(t.ranks)], "t int, r bigint")
@@ -130,17 +136,11 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequen
     ``incomplete_only`` leaves out columns in which no value is missing. ``df`` is read several times.
     """
     targets = [_Target(c, float(p)) for c in columns for p in probabilities]
-    open_targets, rows = targets, None
-    while open_targets:
-        count, spans = _sketch(df, open_targets)
-        if rows is None:
-            rows = count
-            if incomplete_only:
-                targets = [t for t in targets if t.n < rows]
-        some = [(t, s) for t, s in zip(open_targets, spans) if t.n and t in targets]
-        if some:
-            _narrow(df, [t for t, _ in some], [s for _, s in some])
-        open_targets = [t for t, _ in some if not t.found]
+    rows = df.count()
+    while unknown := [t for t in targets if not t.found]:
+        _narrow(df, unknown, _sketch(df, rows, unknown))
+        if incomplete_only:
+            targets = [t for t in targets if t.n < rows]
     for t in targets:
         t.value = t.low if t.n and t.low == t.high else None
     unsorted = [t for t in targets if t.n and t.low < t.high]
