@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,7 @@ INTEGER_PATTERN = r"^[+-]?\d+$"
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
 LINE_COLUMNS = ["file_name", "line_no", "line"]
+BROADCAST_BLOCKS = 500_000
 
 
 def clean_line(line: Column, line_no: Column) -> Column:
@@ -52,24 +53,40 @@ def null_token(value: Column) -> Column:
     return F.when(value.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(value)
 
 
+# A file is cut into blocks for reading; the lines of one block are read in order by one task.
+BLOCK_COLUMNS = ["_metadata.file_path", "_metadata.file_block_start", "value"]
+
+
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """Line table of the text files under ``path`` (a folder or glob).
 
-    Each file is read whole (one task per file, as a CSV export cannot be split safely) and cut
-    into numbered lines; a final line break ends the last line rather than adding one.
+    Large files are read by many tasks. Lines end with a line feed; a final one ends the last line
+    rather than adding one. The lines are checkpointed, so that their numbers stay fixed.
+    """
+    blocks = (spark.read.format("text").option("lineSep", "\n").load(path)
+              .selectExpr(*BLOCK_COLUMNS).toDF("file_name", "block", "line"))
+    return number_lines(blocks.withColumn("_id", F.monotonically_increasing_id())
+                        .checkpoint(eager=True))
+
+
+def number_lines(blocks: DataFrame) -> DataFrame:
+    """(file_name, line_no, line) from lines read block by block.
+
+    ``blocks`` has the columns file_name, block (its first byte), line and _id, which rises by one
+    from line to line of a block. Counting the lines of each block gives the number of the first line
+    of the next, so lines are numbered without sorting them.
     """
-    files = (spark.read.format("text").option("wholetext", "true").load(path)
-             .select(F.col("_metadata.file_path").alias("file_name"), F.col("value")))
-    return lines_of_files(files)
-
-
-def lines_of_files(files: DataFrame, name_col: str = "file_name",
-                   text_col: str = "value") -> DataFrame:
-    """Cut whole-file texts into (file_name, line_no, line)."""
-    body = F.regexp_replace(F.col(text_col), "\n\\z", "")
-    return files.select(F.col(name_col).alias("file_name"),
-                        F.posexplode(F.split(body, "\n", -1)).alias("_i", "line")) \
-        .select("file_name", (F.col("_i") + 1).cast("long").alias("line_no"), "line")
+    sizes = blocks.groupBy("file_name", "block").agg(F.min("_id").alias("_first"),
+                                                     F.count("*").alias("_lines"))
+    earlier = (Window.partitionBy("file_name").orderBy("block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    starts = sizes.select("file_name", "block", (
+        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)) - F.col("_first") + 1).alias("_start"))
+    # One short row per block; half a million blocks of the usual 128 MB are 64 TB.
+    if sizes.count() <= BROADCAST_BLOCKS:
+        starts = F.broadcast(starts)
+    return blocks.join(starts, ["file_name", "block"]).select(
+        "file_name", (F.col("_id") + F.col("_start")).alias("line_no"), "line")
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:

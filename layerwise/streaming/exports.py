@@ -1,7 +1,7 @@
 """Stream CSV export files from a landing folder into the raw survey table, exactly once.
 
-Every arriving file is read whole, cut into numbered lines and parsed with the fixed schema of
-the raw table (fields matched by header name, values that do not fit become NULL). Valid data
+Every arriving file is read line by line, large ones by several tasks, and parsed with the fixed schema
+of the raw table (fields matched by header name, values that do not fit become NULL). Valid data
 lines are appended to the raw table and malformed ones to a quarantine, one committed folder per
 micro-batch, so a restart resumes where the checkpoint stopped without loss or repeats.
 """
@@ -20,9 +20,9 @@ from layerwise.streaming.batches import read_batches, run_to_completion
 
 def export_outputs(schema: StructType, file_name: Callable[[Column], Column]
                    ) -> Callable[[DataFrame], dict[str, DataFrame]]:
-    def outputs(files: DataFrame) -> dict[str, DataFrame]:
-        named = files.select(file_name(F.col("path")).alias("file_name"), "value")
-        lines = csv_lines.lines_of_files(named)
+    def outputs(blocks: DataFrame) -> dict[str, DataFrame]:
+        named = blocks.withColumn("file_name", file_name(F.col("file_name")))
+        lines = csv_lines.number_lines(named.withColumn("_id", F.monotonically_increasing_id()))
         return {"raw": csv_lines.typed_rows(lines, schema),
                 "quarantine": csv_lines.malformed_lines(lines)}
     return outputs
@@ -35,10 +35,10 @@ def ingest_exports(spark: SparkSession, landing_dir: str, schema: StructType, ta
 
     ``file_name`` maps a file's path to the name recorded as ``source_file``.
     """
-    files = (spark.readStream.format("text").option("wholetext", "true")
-             .option("maxFilesPerTrigger", max_files_per_batch).load(landing_dir)
-             .select(F.col("_metadata.file_path").alias("path"), "value"))
-    run_to_completion(files, export_outputs(schema, file_name), target, f"{target}/_checkpoint")
+    blocks = (spark.readStream.format("text").option("lineSep", "\n")
+              .option("maxFilesPerTrigger", max_files_per_batch).load(landing_dir)
+              .selectExpr(*csv_lines.BLOCK_COLUMNS).toDF("file_name", "block", "line"))
+    run_to_completion(blocks, export_outputs(schema, file_name), target, f"{target}/_checkpoint")
     return read_batches(spark, f"{target}/raw")
 
 

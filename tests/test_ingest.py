@@ -97,6 +97,26 @@ def test_read_csv_export_files(spark, tmp_path):
     assert got == [("R1", 1.25, "a, b"), ("R2", None, None), ("R3", 0.5, "x")]
 
 
+def test_large_file_is_read_by_many_tasks(spark, tmp_path):
+    texts = {"a.csv": ["Response ID,GPA", *[f"r{i},{i / 100}" for i in range(900)], "", "short"],
+             "b.csv": ["GPA,Response ID\r", "1.5,x\r"], "c.csv": ["only a header"]}
+    for name, rows in texts.items():
+        (tmp_path / name).write_text("\n".join(rows) + "\n" * (name != "b.csv"), newline="")
+    keys = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "10"}
+    try:
+        for key, value in keys.items():
+            spark.conf.set(key, value)
+        lines = csv_lines.read_text_files(spark, str(tmp_path))
+        tasks = lines.where("file_name LIKE '%a.csv'").select(F.spark_partition_id()).distinct()
+        assert tasks.count() > 5
+        got = sorted((r.file_name.split("/")[-1], r.line_no, r.line) for r in lines.collect())
+        assert csv_lines.read_csv_exports(spark, str(tmp_path / "[ab].csv")).count() == 901
+    finally:
+        for key in keys:
+            spark.conf.unset(key)
+    assert got == [(name, i, row) for name, rows in texts.items() for i, row in enumerate(rows, 1)]
+
+
 def test_incremental_refresh_equals_cleaning_from_scratch(spark, data_root):
     base = f"{data_root}/sf0.001"
     refreshed = ingest.incremental_silver_refresh(spark, base)
