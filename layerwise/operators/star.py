@@ -51,12 +51,13 @@ def split_dimension(df: DataFrame, row_key: str, key_name: str, columns: Sequenc
                     int_columns: Sequence[str] = ()) -> DataFrame:
     """Project one column group with the row key, without deduplicating.
 
-    ``int_columns`` are rounded half up to whole numbers and typed int (NULL stays NULL).
+    ``int_columns`` are rounded half up to whole numbers and typed int; NULL and numbers that no int
+    can hold give NULL.
     """
     ints = set(int_columns)
     out = [F.col(row_key).cast("long").alias(key_name)]
     for c in columns:
-        out.append(F.round(F.col(c).cast("decimal(38,10)"), 0).cast("int").alias(c) if c in ints
+        out.append(F.round(F.col(c).try_cast("decimal(38,10)"), 0).try_cast("int").alias(c) if c in ints
                    else F.col(c))
     return df.select(*out)
 

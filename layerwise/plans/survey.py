@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from layerwise.operators import cleaning, profiling, quality, star
 from layerwise.operators.cleaning import ORDER_COL, SilverResult
 from layerwise.operators import ordering
+from layerwise.operators.anonymity import suppress_small_groups
+from layerwise.operators.drift import period_drift
+from layerwise.operators.labels import label_spellings, with_labels
 from layerwise.functions.timestamps import parse_local_timestamp
 from layerwise.functions.numbers import safe_ratio, rounded_mean
 from layerwise.plans.gold import (
@@ -309,6 +312,48 @@ def campus_performance_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     return campus_mix(silver_rows(spark, base_dir, ["campus_code", "performance_level", "gpa"]))
 
 
+LABELS = ["campus_code", "performance_level"]
+
+
+def unify_label_spelling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every spelling of the campus codes and performance levels with the one label used for it.
+
+    The survey rows are written with both columns corrected."""
+    raw = read_survey(spark, base_dir)
+    spellings = label_spellings(raw, LABELS).checkpoint(eager=True)
+    write_versioned(spark, job_dir(spark, "unify_label_spelling", base_dir),
+                    {SURVEY: with_labels(raw, spellings, LABELS)})
+    return spellings
+
+
+# What outside research may not see, and the background columns that could single a student out.
+UNPUBLISHED = ["response_id", "submitted_at", "notes", "family_income", "source_file", "ingested_at"]
+BACKGROUND = ["parental_education_level", "relationship_status", "hostel_student"]
+
+
+def anonymous(raw: DataFrame, k: int = 5) -> DataFrame:
+    """Survey rows for publication: each published campus and background stands for ``k`` students."""
+    spellings = label_spellings(raw, LABELS).checkpoint(eager=True)
+    rows = with_labels(cleaning.drop_duplicate_rows(raw, None), spellings, LABELS)
+    return suppress_small_groups(rows.checkpoint(eager=True), "campus_code", BACKGROUND, "response_id",
+                                 k).drop(*UNPUBLISHED)
+
+
+def publish_anonymous_survey(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the survey for outside research, replacing the earlier publication."""
+    version = write_versioned(spark, job_dir(spark, "publish_anonymous_survey", base_dir),
+                              {"survey": anonymous(read_survey(spark, base_dir))})
+    return spark.read.parquet(f"{version}/survey")
+
+
+def monthly_answer_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each month's answers have moved from the first month's, per numeric column."""
+    raw = read_survey(spark, base_dir)
+    month = F.trunc(parse_local_timestamp("submitted_at"), "month")
+    timed = raw.withColumn("month", month).where("month IS NOT NULL")
+    return period_drift(timed, cleaning.numeric_columns(raw), "month")
+
+
 # --- validation ----------------------------------------------------------------------------------
 
 def raw_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -465,12 +510,15 @@ class StarCheckFailed(RuntimeError):
     """A key, uniqueness, length or foreign-key rule of the star does not hold."""
 
 
-def verify_star(tables: dict[str, DataFrame]) -> None:
-    """Fail when any constraint of the star is violated (nothing is written then)."""
+def verify_star(tables: dict[str, DataFrame], levels: DataFrame | None = None) -> None:
+    """Fail when any constraint of the star is violated (nothing is written then).
+
+    Facts may also refer to performance ``levels`` that are not among the tables to check."""
     failing = star.violations(key_checks(tables))
     if failing:
         raise StarCheckFailed(f"star constraints violated: {failing}")
-    orphans = orphan_facts(tables).limit(5).collect()
+    known = tables if levels is None else {**tables, "dim_performance": levels}
+    orphans = orphan_facts(known).limit(5).collect()
     if orphans:
         raise StarCheckFailed(f"fact rows without dimension rows, e.g. {orphans}")
 
