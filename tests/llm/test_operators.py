@@ -270,6 +270,26 @@ def test_text_in_a_table_outside_cells():
     assert text("<table><tr><td><table><tr>a<td>b</table><td>c</table>") == "a b  c"
 
 
+def test_deeply_nested_pages(spark):
+    deep = 100_000
+    pages = {"<div>" * deep + "in" + "</div>" * deep + "out": "in\nout", "<b>" * deep + "text": "text",
+             "<b>" * deep + "</i>" * deep + "end": "end", "<pre>" + "<i>" * deep + "a\n b": "a\n b",
+             "<table><tr><td>" * 2000 + "cell": "cell"}
+    for page, text in pages.items():
+        assert html_text.visible_text(page) == text
+    rows = [*enumerate(pages), (None, "<p>a<p>b"), (7, None), (7, "")]
+    table = spark.createDataFrame(rows, "page_id long, html string")
+    got = sorted(map(tuple, html_text.extract_text(table).collect()), key=str)
+    assert got == sorted([*enumerate(pages.values()), (None, "a\n\nb"), (7, ""), (7, "")], key=str)
+    assert html_text.extract_text(table.where("false")).count() == 0
+
+
+def test_visibility_and_list_numbers():
+    page = ("<div style='visibility:hidden'>no <b style='visibility: visible'>yes</b> no</div>"
+            "<ol start=5><li>five<li>six</ol><ol start=x><li>one</ol>")
+    assert html_text.visible_text(page) == "yes\n\n5. five\n6. six\n\n1. one"
+
+
 def test_empty_tables(spark, docs):
     none = docs.where(F.lit(False))
     assert near_duplicates.near_duplicates(none).count() == 0
