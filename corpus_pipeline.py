@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder of the tables) and returns a frame that is written as Parquet
 and read again as the next stage's ``docs``. All but the last return the columns of ``documents``.
+
+An empty table gives an empty result. Documents without a text fail the quality rules. Repeated rows
+count as near duplicates. A missing language or source counts as one of its own.
 """
 
 from __future__ import annotations

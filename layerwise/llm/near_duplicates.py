@@ -269,10 +269,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wi
 
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5,
                      percent: int = 80) -> DataFrame:
-    """``docs`` without near duplicates: of each component the smallest key stays, once."""
+    """``docs`` without near duplicates: of each component the smallest key stays, once.
+
+    Rows without a key can't be told apart by it, so of these only repeats of a text go. Different texts
+    that share a key stay or go together.
+    """
     found = near_duplicates(docs, key, text, width, percent)
     kept = found.where(F.col(key) == F.col("component_id")).select(key)
-    return docs.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
+    staying = docs.join(kept, key, "left_semi").unionByName(docs.where(F.col(key).isNull()))
+    return staying.dropDuplicates([key, text]).select(docs.columns)
 
 
 def document_components(spark: SparkSession, base_dir: str) -> DataFrame:

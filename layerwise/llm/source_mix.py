@@ -28,7 +28,7 @@ from layerwise.llm.common import read_documents, stored, words
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 N_BLOCKS = 512
-SHARD_WORDS = 50_000_000
+N_SHARDS = 16
 SEED = 17
 
 
@@ -82,7 +82,8 @@ def _block(key: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(SEED), F.col(key)), F.lit(N_BLOCKS)).cast("int")
 
 
-def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
+def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS,
+             n_shards: int = N_SHARDS) -> DataFrame:
     """(source, block, source_size, target, shards) from rows of (source, block, size).
 
     ``shards`` lists the output shard of each time that the block is taken.
@@ -100,7 +101,6 @@ def plan_mix(sized: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFrame:
         blocks = sorted(by_source[name])
         times.append((blocks, draws(np.array([by_source[name][b] for b in blocks]), target)))
     rng = np.random.default_rng(SEED)
-    n_shards = max(1, round(sum(sizes) / SHARD_WORDS))
     quotas = np.array([t.sum() for _, t in times], np.int64)
     shards = split_quotas(quotas, n_shards, rng) if names else np.zeros((1, 0), np.int64)
     for i, (name, (blocks, taken)) in enumerate(zip(names, times)):
@@ -119,22 +119,23 @@ def _join_plan(rows: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def taken_words(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                source: str = "source") -> DataFrame:
-    """Per document: size, its source's size and target, and the words that the mix takes."""
+                source: str = "source", n_shards: int = N_SHARDS) -> DataFrame:
+    """Per document: size, its source's size and target, the words that the mix takes, and the output
+    shard of each time that it takes the document."""
     sized = stored(docs.select(
         F.col(key).alias("key"), F.col(source).cast("string").alias("source"),
         _block(key).alias("block"), F.size(words(F.col(text))).cast("long").alias("size")), "sizes")
-    return _join_plan(sized, plan_mix(sized)).select(
+    return _join_plan(sized, plan_mix(sized, n_shards=n_shards)).select(
         F.col("key").alias(key), "size", "source_size", "target",
-        (F.col("size") * F.size("shards")).alias("taken"))
+        (F.col("size") * F.size("shards")).alias("taken"), "shards")
 
 
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                    source: str = "source") -> DataFrame:
+                    source: str = "source", n_shards: int = N_SHARDS) -> DataFrame:
     """The documents that the mix takes, repeated as often, shard by shard in random order."""
     sized = docs.select(F.col(source).cast("string").alias("source"), _block(key).alias("block"),
                         F.size(words(F.col(text))).cast("long").alias("size"))
-    plan = plan_mix(sized)
+    plan = plan_mix(sized, n_shards=n_shards)
     rows = docs.select(F.struct("*").alias("row"), F.col(source).cast("string").alias("source"),
                        _block(key).alias("block"))
     drawn = _join_plan(rows, plan).select(

@@ -215,8 +215,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, key: str = "vec_id",
                                     "v array<double>, ids array<long>, curve int, part int")
     finds = (placed.groupBy("curve", "part").cogroup(stored_rows.groupBy("curve", "part"))
              .applyInPandas(search, "v array<double>, near array<struct<low:double,id:long>>"))
-    merged = finds.groupBy("v").agg(F.slice(F.sort_array(F.array_distinct(F.flatten(
-        F.collect_list("near")))), 1, k + 1).alias("near"))
+    # A vector is found at most once on each curve, so the nearest are among the first of the sorted finds.
+    first = F.slice(F.sort_array(F.flatten(F.collect_list("near"))), 1, N_CURVES * (k + 1))
+    merged = finds.groupBy("v").agg(F.slice(F.array_distinct(first), 1, k + 1).alias("near"))
     others = F.slice(F.filter("near", lambda x: x["id"] != F.col("id")), 1, k)
     return (asked.join(merged, "v").select("id", F.posexplode(others).alias("at", "hit"))
             .select(F.col("id").alias("query_id"), (F.col("at") + 1).alias("rank"),

@@ -80,6 +80,16 @@ def test_one_of_each_group_stays_once(docs):
     assert len(ids) == len(set(ids)) and 0 in ids and 1 not in ids
 
 
+def test_rows_that_share_or_lack_a_key(spark):
+    rng = random.Random(2)
+    a, b, c = (prose(rng, 50) for _ in range(3))
+    rows = [(1, a), (1, b), (1, b), (2, a), (None, a), (None, c), (None, c)]
+    kept = near_duplicates.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted(map(tuple, kept.collect()), key=str)
+    assert got in (sorted([(1, a), (1, b), (None, a), (None, c)], key=str),
+                   sorted([(1, a), (1, b), (2, a), (None, a), (None, c)], key=str))
+
+
 def test_packing_is_gapless_and_tokens_are_right(docs):
     from tokenizers import Tokenizer
     import zlib
@@ -197,6 +207,18 @@ def test_mix_meets_targets(docs):
     assert source_mix.mixed_documents(docs).columns == docs.columns
 
 
+def test_shards_divide_the_blocks_exactly(docs):
+    quotas = np.array([70, 0, 33, 512])
+    for n in (1, 2, 5, 16):
+        shards = source_mix.split_quotas(quotas, n, np.random.default_rng(n))
+        assert shards.shape == (n, 4) and (shards.sum(axis=0) == quotas).all() and (shards >= 0).all()
+        assert np.ptp(shards.sum(axis=1)) <= 2 * np.log2(n) + 1
+    rows = source_mix.taken_words(docs, n_shards=4).collect()
+    assert {s for r in rows for s in r.shards} == {0, 1, 2, 3}
+    assert all(r.taken == r.size * len(r.shards) for r in rows)
+    assert source_mix.mixed_documents(docs).count() == sum(len(r.shards) for r in rows)
+
+
 def test_capped_targets_are_shared_again():
     assert source_mix.targets([10, 100, 100], [5, 2, 1]) == pytest.approx([30, 120, 60])
 
