@@ -38,7 +38,7 @@ SEPARATORS = b" \t" + BREAKS
 UNIT_BYTES = 200_000
 # Edges that a task gathers before it adds up equal ones and passes them on.
 HELD_EDGES = 400_000
-# Word pairs with more than this share of the edges of a sample of texts are split.
+# Words and word pairs with more than this share of the edges of a sample of texts are split.
 BUSY_SHARE = 0.001
 SAMPLE_TEXTS = 2_000
 
@@ -85,16 +85,17 @@ def _start(size: int) -> Column:
     return F.substring_index("phrase", " ", size)
 
 
-def busy_pairs(docs: DataFrame, text: str, lang: str) -> list[str]:
-    """The word pairs that start more than one in ``1 / BUSY_SHARE`` edges of a sample of texts.
+def busy_starts(docs: DataFrame, text: str, lang: str) -> list[str]:
+    """The words and word pairs that start more than ``BUSY_SHARE`` of the edges of a sample of texts.
 
     They only decide how the edges are spread over tasks, not what is counted.
     """
     share = min(1.0, SAMPLE_TEXTS / max(1, docs.count()))
-    pairs = (edges(docs.sample(share, seed=1), text, lang, 2).groupBy("phrase")
-             .agg(F.sum("n").alias("n")))
-    total = pairs.agg(F.sum("n")).first()[0] or 0
-    return [r["phrase"] for r in pairs.where(F.col("n") > BUSY_SHARE * total).collect()]
+    starts = (edges(docs.sample(share, seed=1), text, lang, 2)
+              .select("n", F.explode(F.array(F.lit(""), _start(1), "phrase")).alias("start"))
+              .groupBy("start").agg(F.sum("n").alias("n")))
+    total = starts.where("start = ''").agg(F.sum("n")).first()[0] or 0
+    return [r["start"] for r in starts.where(F.col("n") > BUSY_SHARE * total).collect()]
 
 
 def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longest: int = LONGEST,
@@ -103,10 +104,11 @@ def phrase_counts(docs: DataFrame, text: str = "text", lang: str = "lang", longe
 
     Phrases with a count below ``least`` are left out. The row of size 0 counts all words.
     """
-    # Edges meet by their first two words, busy pairs by three. Down to that size, edges and the flow
-    # of their nodes are added up where they are; only counts of pairs and words move again.
-    busy = _start(2).isin(busy_pairs(docs, text, lang))
-    place = F.when(busy, _start(3)).otherwise(_start(2))
+    # Edges meet by their first word, those of busy words by two and of busy pairs by three. Edges and the
+    # flow of their nodes are added up where they are; only what is left of it moves again.
+    starts = busy_starts(docs, text, lang)
+    busy = _start(2).isin(starts)
+    place = F.when(busy, _start(3)).when(_start(1).isin(starts), _start(2)).otherwise(_start(1))
     met = edges(docs, text, lang, longest).repartition("lang", place)
     # Counted phrases go along unchanged. What still flows (size 0) adds to the count of its node and
     # goes on to the next shorter one.
