@@ -56,7 +56,7 @@ TIMES = [
     ("2025-01-07 05:08:28.5+02:00", dt.datetime(2025, 1, 7, 5, 8, 28, 500000)),
     ("2025-13-01 00:00:00", None), ("2025-02-30", None), ("2025-01-01 24:00:00", None),
     ("2025-01-01 10:00:60", None), ("unknown", None), ("2024", None), ("", None),
-    ("2025-01-07 05:08:28 ", None),
+    ("2025-01-07 05:08:28 ", None), ("2025-01-07\n", None),
 ]
 
 
