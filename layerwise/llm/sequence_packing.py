@@ -1,11 +1,12 @@
 """Pack tokenized documents into as few fixed-length training sequences as possible.
 
 Only the histogram of piece lengths decides how well pieces can be packed, and it has at most as
-many rows as a sequence has tokens. Combinations of lengths that fit a sequence are chosen greedily:
-a knapsack dynamic program finds the best one, which is used until one of its lengths runs out, and
-lengths of which more is left are worth slightly more. The last pieces, or all of a small table, are
-placed best-fit. The result is a plan in terms of ranks within each length;
-Spark numbers the pieces and looks each one up, so no task or group holds more than a slice.
+many rows as a sequence has tokens. How often to use each combination of lengths that fits a sequence
+is a linear program over that histogram. It is solved by multiplicative weights: a knapsack dynamic
+program finds the combinations of greatest price, and the price of a length falls as its pieces are
+covered. The solution is rounded down and the program solved again for what is left, until few pieces
+remain, which are placed best-fit. The result is a plan in terms of ranks within each length; Spark
+numbers the pieces and looks each one up, so no task or group holds more than a slice.
 
 Defined results: a null text counts as empty and still gives one piece, its end token. Documents
 longer than a sequence are cut so that all pieces but the first are full. Repeated rows are packed
@@ -32,10 +33,16 @@ from layerwise.llm.common import read_documents, share_package, stored
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 CACHE_WORDS = 100_000
-# In the choice of combinations: the weight of what is left of a length, and the bonus for long pieces.
-WEIGHT = 0.05
+# Multiplicative weights: the most rounds, the part of each length that a round may cover, and how fast
+# prices fall with the part covered.
+ROUNDS = 200
+STEP = 0.1
+RATE = 0.3
+# Combinations that fall short of the greatest price by at most this part are used as well.
+NEAR_BEST = 0.05
+# How much more a token of the longest pieces is worth at first; otherwise short ones run out early.
 LONG_FIRST = 0.05
-# How many pieces are left to best-fit placement.
+# The program is solved again while more pieces than this are left.
 LAST_PIECES = 10_000
 # Pieces are numbered within (length, slice); a slice holds about this many.
 SLICE_PIECES = 200_000
@@ -131,46 +138,72 @@ def token_pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
     return share_package(rows).mapInPandas(pieces, PIECES)
 
 
-def _best_combination(value: np.ndarray, size: int) -> np.ndarray:
-    """Lengths (with repeats) of greatest total value that fit ``size``; unbounded knapsack."""
+def _best_combinations(price: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``lengths``, the combination of greatest price that holds it and fits ``size``.
+
+    One unbounded knapsack serves all of them. Each row counts the pieces of every length; rows are
+    sorted by price, greatest first, and those far below the greatest are left out.
+    """
     best, choice = np.zeros(size + 1), np.zeros(size + 1, int)
     for room in range(1, size + 1):
-        totals = value[1:room + 1] + best[room - 1::-1]
+        totals = price[1:room + 1] + best[room - 1::-1]
         pick = int(totals.argmax())
         best[room], choice[room] = totals[pick], pick + 1
-    picked, room = [], size
-    while room > 0:
-        if value[choice[room]] > 0:  # otherwise that room stays empty
-            picked.append(choice[room])
-        room -= choice[room]
-    return np.array(picked, int)
+    total = price[lengths] + best[size - lengths]
+    order = np.argsort(-total, kind="stable")
+    held = lengths[order[total[order] >= (1 - NEAR_BEST) * total.max()]]
+    counts = np.zeros((len(held), size + 1), np.int32)
+    rows, room = np.arange(len(held)), size - held
+    counts[rows, held] = 1
+    while len(rows := rows[room > 0]):
+        room = room[room > 0]
+        piece = choice[room]
+        counts[rows, piece] += price[piece] > 0  # otherwise that room stays empty
+        room = room - piece
+    return counts
+
+
+def _fractional_plan(left: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Combinations and how often to use each, in fractions, to cover the counts in ``left`` once."""
+    lengths = np.arange(size + 1)
+    tokens, wanted = left * lengths, np.flatnonzero(left)
+    worth = np.where(left > 0, lengths * (1 + LONG_FIRST * lengths / size), 0.0)
+    covered, uses = np.zeros(size + 1), {}
+    for _ in range(ROUNDS):
+        free = STEP * left
+        for counts in _best_combinations(worth * np.exp(-RATE * covered), wanted, size):
+            some = np.flatnonzero(counts)
+            times = (free[some] / counts[some]).min()
+            if times > 1e-9 * STEP:
+                free[some] -= times * counts[some]
+                uses[counts.tobytes()] = uses.get(counts.tobytes(), 0.0) + times
+        covered += (STEP * left - free) / np.maximum(left, 1)
+        if covered @ tokens >= tokens.sum():
+            break
+    combinations = np.array([np.frombuffer(c, np.int32) for c in uses])
+    return combinations, np.array(list(uses.values())) * tokens.sum() / (covered @ tokens)
 
 
 def _solve(left: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:
-    """Combinations and how often to use each, until nearly all counts in ``left`` are used up.
+    """Whole uses of combinations; what they place is taken from ``left``.
 
-    Each step uses the best combination as often as its scarcest length allows. Then the lengths
-    are weighed anew: the larger the part of a length that is still left, the more it is worth. A
-    step uses up a length or nearly so, which bounds the steps whatever the counts are.
+    The fuller combinations get their pieces first. A rest in which no combination is used a whole
+    time has few pieces of each length, whatever the size of the table.
     """
-    lengths, all_of = np.arange(size + 1), np.maximum(left, 1)
-    plan = []
-    while left.sum() > LAST_PIECES:
-        # Of equally full combinations, those with longer pieces come first.
-        worth = lengths * (1 + LONG_FIRST * lengths / size)
-        picked = _best_combination(
-            np.where(left > 0, worth * np.exp(WEIGHT * left / all_of), 0.0), size)
-        # The knapsack may use a length more often than it is left; others take that room.
-        picked = picked[[np.sum(picked[:i] == x) < left[x] for i, x in enumerate(picked)]]
-        counts = np.bincount(picked, minlength=size + 1)
-        room = size - int(picked.sum())
-        while room and len(more := np.flatnonzero(left[:room + 1] > counts[:room + 1])):
-            counts[more[-1]] += 1
-            room -= int(more[-1])
-        some = counts > 0
-        n = int((left[some] // counts[some]).min())
-        left -= n * counts
-        plan.append((np.repeat(lengths, counts)[::-1], n))
+    lengths, plan, placed = np.arange(size + 1), [], True
+    while placed and left.any():
+        placed = False
+        combinations, times = _fractional_plan(left, size)
+        for i in np.argsort(-(combinations @ lengths), kind="stable"):
+            counts = combinations[i]
+            some = counts > 0
+            n = min(int(times[i] + 1e-9), int((left[some] // counts[some]).min()))
+            if n:
+                left -= n * counts
+                plan.append((np.repeat(lengths, counts)[::-1], n))
+                placed = True
+        if left.sum() <= LAST_PIECES:
+            break
     return plan
 
 

@@ -115,7 +115,27 @@ def test_packing_plan_is_near_the_bound():
     lengths = rng.integers(1, 1025, 60_000)
     histogram = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
     plan = sequence_packing.packing_plan(histogram)
-    assert plan["sequence"].max() < 1.02 * lengths.sum() / 1024 + 20
+    assert plan["sequence"].max() < 1.002 * lengths.sum() / 1024
+
+
+def sequences(plan):
+    return sum(n for _, n in plan)
+
+
+@pytest.mark.parametrize("least, most, n", [(300, 400, 30_000), (1, 1024, 400), (513, 520, 50), (7, 8, 1)])
+def test_linear_program_needs_no_more_sequences_than_best_fit(least, most, n):
+    counts = np.bincount(np.random.default_rng(2).integers(least, most, n), minlength=1025)
+    left = counts.copy()
+    plan = sequence_packing._solve(left, 1024)
+    plan += sequence_packing._best_fit(left, 1024)
+    placed = np.zeros(1025, int)
+    for lengths, times in plan:
+        assert lengths.sum() <= 1024
+        np.add.at(placed, lengths, times)
+    assert (placed == counts).all()
+    assert sequences(plan) <= sequences(sequence_packing._best_fit(counts, 1024))
+    if n == 30_000:  # three such pieces seldom fill a sequence; the right threes have to be found
+        assert sequences(plan) < 0.96 * sequences(sequence_packing._best_fit(counts, 1024))
 
 
 def test_quality_measures(spark):
