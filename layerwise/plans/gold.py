@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from layerwise.operators.analytics import (
     band, continuous_percentiles, grouped_means, tiles, with_bands,
 )
+from layerwise.operators.cleaning import missing_counts
 from layerwise.operators.star import (
     TableSpec, key_constraint_violations, orphan_rows, row_counts, unreferenced_rows,
 )
 from layerwise.plans.storage import job_dir
+from layerwise.sources.catalog import publish_tables
 from layerwise.sources.tables import read_table, write_versioned
 
 FACT = "fact_student_performance"
@@ -235,6 +237,30 @@ def denormalized_star(spark: SparkSession, base_dir: str) -> DataFrame:
     return denormalize(read_star(spark, base_dir))
 
 
+# The columns that the catalog's tables are joined on.
+JOIN_KEYS = {FACT: "student_id", "dim_student": "student_id", "dim_lifestyle": "lifestyle_id",
+             "dim_academic": "academic_id"}
+
+
+def data_dictionary(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of each table: its place, type, and how many rows lack a value."""
+    rows = []
+    for name, table in tables.items():
+        total = table.count()
+        missing = {r["column_name"]: r["filled"] for r in missing_counts(table, table.columns).collect()}
+        rows += [(name, f.name, i, f.dataType.simpleString(), total, missing[f.name])
+                 for i, f in enumerate(table.schema.fields, 1)]
+    return next(iter(tables.values())).sparkSession.createDataFrame(
+        rows, "table_name string, column_name string, position int, data_type string, "
+              "row_count bigint, null_count bigint")
+
+
+def publish_gold_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the star as catalog tables under their own names; returns their data dictionary."""
+    return data_dictionary(publish_tables(spark, read_star(spark, base_dir), JOIN_KEYS,
+                                          job_dir(spark, "publish_gold_catalog", base_dir)))
+
+
 def income_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return income_cut_points(read_table(spark, base_dir, "dim_student"))
 

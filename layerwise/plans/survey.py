@@ -506,6 +506,39 @@ def build_silver_survey(spark: SparkSession, base_dir: str) -> DataFrame:
     return written.drop(ORDER_COL)
 
 
+def run_figures(spark: SparkSession, raw: DataFrame, silver: str, target: str) -> DataFrame:
+    """Write silver to ``silver`` and append the run's figures to the table ``target``.
+
+    Returns the added rows (run_id, figure, value). Figures are written after silver, so a run that
+    stops before has none."""
+    written, report = write_silver(spark, raw, silver)
+    rows = written.drop(ORDER_COL)
+    missing = {r["column_name"]: r["filled"]
+               for r in cleaning.missing_counts(rows, rows.columns).collect()}
+    kept, dates = written.count(), report["date_columns"]
+    figures = {
+        "raw_rows": kept + report["duplicates_removed"],
+        "duplicates_removed": report["duplicates_removed"],
+        # Date columns were texts without a missing cell until they were parsed.
+        "nulls_after_imputation": sum(n for c, n in missing.items() if c not in dates),
+        "dates_converted": len(dates),
+        "silver_rows": kept,
+        "silver_columns": len(rows.columns),
+        "silver_nulls": sum(missing.values()),
+    }
+    run_id = new_run_id()
+    frame = spark.createDataFrame([(run_id, k, int(v)) for k, v in figures.items()],
+                                  "run_id string, figure string, value bigint")
+    stored = append_run(spark, frame.coalesce(1), target, "run_id", run_id)
+    return spark.read.parquet(stored).select(F.lit(run_id).alias("run_id"), "figure", "value")
+
+
+def record_silver_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build silver and keep the run's figures, so that runs can be compared."""
+    return run_figures(spark, read_survey(spark, base_dir), job_dir(spark, "build_silver_survey", base_dir),
+                       job_dir(spark, "record_silver_run", base_dir))
+
+
 class StarCheckFailed(RuntimeError):
     """A key, uniqueness, length or foreign-key rule of the star does not hold."""
 
