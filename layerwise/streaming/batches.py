@@ -5,17 +5,37 @@ is renamed into place. The stream's checkpoint records which batches ran; a batc
 a crash finds its folder already committed and skips it, so a restart at any point neither loses
 nor repeats rows. Aggregating jobs write per-batch partial aggregates and merge them when read,
 which keeps no unbounded state in the stream and does not depend on batch sizes or order.
+
+Every batch costs some seconds, however little it holds. Streams of files therefore fill their
+batches by size, not by a number of files: many small files then take few batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from layerwise.sources.tables import hadoop_fs, append_run
 
+# Bytes of files that one micro-batch takes; a larger file makes a batch of its own.
+BATCH_BYTES = 1 << 30
+
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def grouped_listing(spark: SparkSession) -> Iterator[None]:
+    """List many files or folders with a few tasks per core; by default each gets its own task."""
+    before = spark.conf.get(LISTING_TASKS)
+    spark.conf.set(LISTING_TASKS, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_TASKS, before)
+
 
 def committed(spark: SparkSession, table: str, batch_id: int) -> bool:
     fs, path = hadoop_fs(spark, f"{table.rstrip('/')}/batch_id={batch_id}")

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from layerwise.sources import csv_lines
-from layerwise.streaming.batches import read_batches, run_to_completion
+from layerwise.streaming.batches import (
+    BATCH_BYTES, grouped_listing, read_batches, run_to_completion,
+)
 
 
 def export_outputs(schema: StructType, file_name: Callable[[Column], Column]
@@ -30,15 +32,17 @@ def export_outputs(schema: StructType, file_name: Callable[[Column], Column]
 
 def ingest_exports(spark: SparkSession, landing_dir: str, schema: StructType, target: str,
                    file_name: Callable[[Column], Column] = lambda path: path,
-                   max_files_per_batch: int = 100) -> DataFrame:
+                   max_batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Land every export file now in ``landing_dir``; returns the raw table so far.
 
     ``file_name`` maps a file's path to the name recorded as ``source_file``.
     """
-    blocks = (spark.readStream.format("text").option("lineSep", "\n")
-              .option("maxFilesPerTrigger", max_files_per_batch).load(landing_dir)
-              .selectExpr(*csv_lines.BLOCK_COLUMNS).toDF("file_name", "block", "line"))
-    run_to_completion(blocks, export_outputs(schema, file_name), target, f"{target}/_checkpoint")
+    with grouped_listing(spark):
+        blocks = (spark.readStream.format("text").option("lineSep", "\n")
+                  .option("maxBytesPerTrigger", max_batch_bytes).load(landing_dir)
+                  .selectExpr(*csv_lines.BLOCK_COLUMNS).toDF("file_name", "block", "line"))
+        run_to_completion(blocks, export_outputs(schema, file_name), target,
+                          f"{target}/_checkpoint")
     return read_batches(spark, f"{target}/raw")
 
 

@@ -17,14 +17,14 @@ from pyspark.sql.types import StructType
 from layerwise.functions.numbers import safe_ratio
 from layerwise.functions.timestamps import parse_local_timestamp
 from layerwise.operators import quality
-from layerwise.streaming.batches import read_batches, run_to_completion
+from layerwise.streaming.batches import BATCH_BYTES, read_batches, run_to_completion
 
 LATE_AFTER_MICROS = 72 * 3_600_000_000  # more than three days after submission
 
 
 def survey_stream(spark: SparkSession, source_dir: str, schema: StructType,
-                  max_files_per_batch: int = 10) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_batch)
+                  max_batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
             .parquet(source_dir))
 
 

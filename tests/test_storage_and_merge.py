@@ -6,12 +6,14 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from layerwise.plans import survey, upsert
 from layerwise.sources.tables import (
     append_run, latest_version, read_runs, read_versioned, write_versioned,
 )
 from layerwise.streaming import exports, submissions
+from layerwise.streaming.batches import LISTING_TASKS
 from tests.compare import same_rows
 
 
@@ -70,6 +72,37 @@ def test_export_stream_lands_each_line_once(spark, tmp_path):
     assert sorted((r["reason"], r["fields"]) for r in bad) == [("empty", 0), ("too_few_fields", 1)]
 
 
+def test_many_small_exports_take_one_batch(spark, tmp_path):
+    # Made-up export files of one line each, every one in a folder of its own.
+    for i in range(120):
+        (tmp_path / "landing" / f"d{i}").mkdir(parents=True)
+        (tmp_path / "landing" / f"d{i}" / "a.csv").write_text(f"Response ID,GPA\nR{i},1.5\n")
+    struct = StructType.fromDDL("response_id string, gpa double")
+    before = spark.conf.get(LISTING_TASKS)
+    landing = str(tmp_path / "landing" / "*")
+    whole = exports.ingest_exports(spark, landing, struct, str(tmp_path / "whole"))
+    split = exports.ingest_exports(spark, landing, struct, str(tmp_path / "split"),
+                                   max_batch_bytes=1500)
+    batches = lambda name: len(list((tmp_path / name / "raw").glob("batch_id=*")))
+    assert batches("whole") == 1 and batches("split") > 1
+    for landed in (whole, split):
+        ids = [r["response_id"] for r in landed.collect()]
+        assert sorted(ids) == sorted(f"R{i}" for i in range(120))
+    assert spark.conf.get(LISTING_TASKS) == before
+
+
+def test_many_small_survey_files_take_one_batch(spark, tmp_path):
+    rows = spark.range(0, 120, 1, 12).selectExpr(
+        "concat('R', id) AS response_id", "'ABC-123' AS campus_code",
+        "'2025-01-02 08:00:00' AS submitted_at",
+        "TIMESTAMP_NTZ '2025-01-02 12:00:00' AS ingested_at")
+    rows.write.parquet(str(tmp_path / "src"))
+    counted = submissions.daily_submissions(spark, str(tmp_path / "src"), rows.schema,
+                                            str(tmp_path / "out"))
+    assert [(r["submissions"], r["responses"]) for r in counted.collect()] == [(120, 120)]
+    assert len(list((tmp_path / "out" / "daily_partials").glob("batch_id=*"))) == 1
+
+
 def test_daily_submissions_ignore_batching(spark, data_root, tmp_path):
     base = f"{data_root}/sf0.001"
     schema = survey.read_survey(spark, base).schema
