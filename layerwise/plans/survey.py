load_gold_star: number only the columns that the star holds

Symptom: Loading the star shuffled about eight times the bytes it read, and numbering the silver rows took more CPU time than any other step.
Evidence: Numbering sorts the rows by range, which moves each row with every column. 194 MB of 429 MB were shuffled there, with ids, notes and submission times that no star table has. Sampling the ranges parsed the submission times once more.
Fix: Select the level, the attributes and the measures of the five tables before the rows are numbered. run_medallion, build_fact_table and resolve_performance_key use the same code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1721 -> 1084 s, shuffle 4.45 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.08 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7284 -> 4086 s, shuffle 26.88 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.77 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1728 -> 1193 s, shuffle 4.45 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -103,6 +103,10 @@ def numbered(silver: DataFrame) -> DataFrame:
 
 # --- gold modelling ----------------------------------------------------------------------------
 
+STAR_COLUMNS = ["performance_level", *STUDENT_ATTRIBUTES, *LIFESTYLE_ATTRIBUTES,
+                *ACADEMIC_ATTRIBUTES, *FACT_MEASURES]
+
+
 def performance_dimension(silver: DataFrame) -> DataFrame:
     return star.lookup_dimension(silver, "performance_level", "performance_id", ORDER_COL)
 
@@ -115,7 +119,8 @@ def student_dimension(keyed: DataFrame) -> DataFrame:
 def model_star(silver: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from keyed silver rows; the keys of the three row dimensions and the
     fact are all the silver row number."""
-    keyed = numbered(silver)
+    # Numbering moves every row, so the columns that no star table holds stay behind.
+    keyed = numbered(silver.select(ORDER_COL, *STAR_COLUMNS))
     # Row numbers follow the row order, and their minimum needs no sort.
     perf = star.lookup_dimension(keyed, "performance_level", "performance_id", "student_id")
     resolved = star.resolve_key(keyed, perf, "performance_level", "performance_id")
