resolve_performance_key: number rows with their level only

Symptom: Looking up the key of each row's performance level shuffled about seven times the bytes that were read.
Evidence: The rows were numbered with all attributes and measures of the star, 162 MB of 345 MB shuffled, though the result has two keys.
Fix: model_star takes the columns that its caller needs, all by default. resolve_performance_key needs none besides the level.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1698 -> 774 s, shuffle 3.89 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6266 -> 2917 s, shuffle 23.54 -> 13.51 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1283 -> 795 s, shuffle 3.89 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -103,38 +103,43 @@ def numbered(silver: DataFrame) -> DataFrame:
 
 # --- gold modelling ----------------------------------------------------------------------------
 
-STAR_COLUMNS = ["performance_level", *STUDENT_ATTRIBUTES, *LIFESTYLE_ATTRIBUTES,
-                *ACADEMIC_ATTRIBUTES, *FACT_MEASURES]
+STAR_COLUMNS = [*STUDENT_ATTRIBUTES, *LIFESTYLE_ATTRIBUTES, *ACADEMIC_ATTRIBUTES, *FACT_MEASURES]
 
 
 def performance_dimension(silver: DataFrame) -> DataFrame:
     return star.lookup_dimension(silver, "performance_level", "performance_id", ORDER_COL)
 
 
-def student_dimension(keyed: DataFrame) -> DataFrame:
-    return star.split_dimension(keyed, "student_id", "student_id", STUDENT_ATTRIBUTES,
-                                INT_ATTRIBUTES)
+def student_dimension(keyed: DataFrame, attributes: list[str] = STUDENT_ATTRIBUTES) -> DataFrame:
+    return star.split_dimension(keyed, "student_id", "student_id", attributes, INT_ATTRIBUTES)
 
 
-def model_star(silver: DataFrame) -> dict[str, DataFrame]:
+def model_star(silver: DataFrame, columns: list[str] = STAR_COLUMNS) -> dict[str, DataFrame]:
     """The five star tables from keyed silver rows; the keys of the three row dimensions and the
-    fact are all the silver row number."""
-    # Numbering moves every row, so the columns that no star table holds stay behind.
-    keyed = numbered(silver.select(ORDER_COL, *STAR_COLUMNS))
+    fact are all the silver row number.
+
+    ``columns`` names the attributes and measures that the caller needs (all by default); the
+    tables always have their keys and the performance level, but no other columns.
+    """
+    def needed(names: list[str]) -> list[str]:
+        return [c for c in names if c in columns]
+
+    # Numbering moves every row, so the columns that nobody needs stay behind.
+    keyed = numbered(silver.select(ORDER_COL, "performance_level", *needed(STAR_COLUMNS)))
     # Row numbers follow the row order, and their minimum needs no sort.
     perf = star.lookup_dimension(keyed, "performance_level", "performance_id", "student_id")
     resolved = star.resolve_key(keyed, perf, "performance_level", "performance_id")
     fact = resolved.select(*[F.col("student_id").cast("long").alias(k)
                              for k in ("fact_id", "student_id", "lifestyle_id", "academic_id")],
-                           F.col("performance_id").cast("long"), *FACT_MEASURES)
+                           F.col("performance_id").cast("long"), *needed(FACT_MEASURES))
     ints = INT_ATTRIBUTES
     return {
         "dim_performance": perf.select("performance_id", "performance_level"),
-        "dim_student": student_dimension(keyed),
+        "dim_student": student_dimension(keyed, needed(STUDENT_ATTRIBUTES)),
         "dim_lifestyle": star.split_dimension(keyed, "student_id", "lifestyle_id",
-                                              LIFESTYLE_ATTRIBUTES, ints),
+                                              needed(LIFESTYLE_ATTRIBUTES), ints),
         "dim_academic": star.split_dimension(keyed, "student_id", "academic_id",
-                                             ACADEMIC_ATTRIBUTES, ints),
+                                             needed(ACADEMIC_ATTRIBUTES), ints),
         FACT: fact,
     }
 
@@ -206,7 +211,7 @@ def build_student_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_performance_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each silver row's key and the key of its performance level."""
-    return model_star(survey_silver(spark, base_dir).rows)[FACT].select(
+    return model_star(survey_silver(spark, base_dir).rows, columns=[])[FACT].select(
         "student_id", "performance_id")
 
 

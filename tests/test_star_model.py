@@ -10,7 +10,7 @@ from layerwise.operators import ordering
 from layerwise.operators.cleaning import ORDER_COL
 from layerwise.plans import gold, survey
 
-NUMBERS = [c for c in survey.STAR_COLUMNS if c != "performance_level"]
+NUMBERS = survey.STAR_COLUMNS
 SCHEMA = ("response_id string, campus_code string, submitted_at string, performance_level string, "
           "notes string, source_file string, ingested_at timestamp, "
           + ", ".join(f"{c} double" for c in NUMBERS))
@@ -58,4 +58,11 @@ def test_star_of_no_rows(spark):
 
 def test_numbering_moves_only_columns_of_the_star(spark, numbered_columns):
     survey.model_star(survey.silver_of(answers(spark, ODD)).rows)
-    assert [sorted(c) for c in numbered_columns] == [sorted([ORDER_COL, *survey.STAR_COLUMNS])]
+    assert numbered_columns == [[ORDER_COL, "performance_level", *survey.STAR_COLUMNS]]
+
+
+def test_performance_keys_number_only_levels(spark, tmp_path, numbered_columns):
+    answers(spark, ODD).write.parquet(f"{tmp_path}/survey_responses.parquet")
+    keys = survey.resolve_performance_key(spark, str(tmp_path))
+    assert sorted(map(tuple, keys.collect())) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    assert numbered_columns == [[ORDER_COL, "performance_level"]]
