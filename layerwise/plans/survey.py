build_fact_table: number rows with their level and measures only

Symptom: Building the fact table shuffled about seven times the bytes that were read.
Evidence: The rows were numbered with the attributes of all three row dimensions, 162 MB of 345 MB shuffled, though the fact table has six measures.
Fix: Ask model_star for the measures only.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1820 -> 864 s, shuffle 3.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6846 -> 3659 s, shuffle 23.54 -> 15.01 GB, spill 0.00 -> 0.00 GB, read 2.70 -> 2.70 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1394 -> 1278 s, shuffle 3.89 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 17 -> 25 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -217,7 +217,7 @@ def resolve_performance_key(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fact_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """One fact row per silver row: serial key, four dimension keys and six measures."""
-    return model_star(survey_silver(spark, base_dir).rows)[FACT]
+    return model_star(survey_silver(spark, base_dir).rows, columns=FACT_MEASURES)[FACT]
 
 
 # --- profiles and chart data -------------------------------------------------------------------

@@ -66,3 +66,13 @@ def test_performance_keys_number_only_levels(spark, tmp_path, numbered_columns):
     keys = survey.resolve_performance_key(spark, str(tmp_path))
     assert sorted(map(tuple, keys.collect())) == [(1, 1), (2, 2), (3, 3), (4, 4)]
     assert numbered_columns == [[ORDER_COL, "performance_level"]]
+
+
+def test_fact_table_numbers_only_measures(spark, tmp_path, numbered_columns):
+    answers(spark, ODD).write.parquet(f"{tmp_path}/survey_responses.parquet")
+    fact = survey.build_fact_table(spark, str(tmp_path))
+    assert fact.columns == [*gold.FACT_KEYS, *gold.FACT_MEASURES]
+    assert sorted((r["fact_id"], r["performance_id"], r["gpa"]) for r in fact.collect()) == [
+        (1, 1, 2.0), (2, 2, 2.0), (3, 3, 3.0), (4, 4, 1.0)]
+    assert [sorted(c) for c in numbered_columns] == [
+        sorted([ORDER_COL, "performance_level", *gold.FACT_MEASURES])]
