load_gold_star: check serial row keys by their range, not by joins

Symptom: After the star's tables were staged, checking the foreign keys joined the fact table with three dimensions of the same length.
Evidence: The three joins sorted and shuffled 36 MB of 398 MB, and they grow with the fact table.
Fix: The checks before have shown that these dimensions hold no key twice. If their whole numbers also have no gaps, a foreign key is found by comparing it with the first and the last. Other keys are still joined.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1721 -> 1084 s, shuffle 4.45 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.08 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 7284 -> 4086 s, shuffle 26.88 -> 22.32 GB, spill 0.00 -> 0.00 GB, read 6.98 -> 5.77 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1728 -> 1193 s, shuffle 4.45 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.08 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -6,11 +6,12 @@ run before any table is written, so a violation fails the load instead of corrup
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from layerwise.operators.ordering import number_rows
 
@@ -111,20 +112,38 @@ def key_constraint_violations(tables: dict[str, DataFrame],
     return out
 
 
+def unbroken_span(df: DataFrame, key: str) -> tuple[int, int] | None:
+    """The first and last of the unique whole numbers in ``key`` if none between them is missing."""
+    if not isinstance(df.schema[key].dataType, IntegralType):
+        return None
+    n, first, last = df.agg(F.count(key), F.min(key), F.max(key)).first()
+    return (first, last) if n and last - first + 1 == n else None
+
+
 def orphan_rows(fact: DataFrame, fact_key: str,
-                references: Sequence[tuple[str, DataFrame, str]]) -> DataFrame:
+                references: Sequence[tuple[str, DataFrame, str]],
+                unique_dimension_keys: Collection[str] = ()) -> DataFrame:
     """(fact_key, missing): fact rows whose foreign keys are NULL or absent from their dimension.
 
     ``references`` lists (foreign key column, dimension, dimension key). Each check is an
     anti-join on the key columns only; the (usually few) failures are then grouped per fact row
     and ``missing`` lists the failing columns in the given order.
+
+    ``unique_dimension_keys`` names the foreign keys whose dimension is known to hold no key twice.
+    Serial keys without gaps are then all numbers from the first to the last, so comparing with
+    these two replaces the join of two long tables.
     """
     misses = None
     for i, (fk, dim, dim_key) in enumerate(references):
-        keys = dim.select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull())
-        miss = (fact.select(fact_key, fk)
-                .join(keys, F.col(fk) == F.col("_k"), "left_anti")
-                .select(fact_key, F.struct(F.lit(i).alias("i"), F.lit(fk).alias("name")).alias("_m")))
+        rows = fact.select(fact_key, fk)
+        serial = fk in unique_dimension_keys and isinstance(fact.schema[fk].dataType, IntegralType)
+        if serial and (span := unbroken_span(dim, dim_key)):
+            orphans = rows.where(F.col(fk).isNull() | ~F.col(fk).between(*span))
+        else:
+            keys = dim.select(F.col(dim_key).alias("_k")).where(F.col("_k").isNotNull())
+            orphans = rows.join(keys, F.col(fk) == F.col("_k"), "left_anti")
+        miss = orphans.select(
+            fact_key, F.struct(F.lit(i).alias("i"), F.lit(fk).alias("name")).alias("_m"))
         misses = miss if misses is None else misses.unionByName(miss)
     grouped = misses.groupBy(fact_key).agg(F.sort_array(F.collect_list("_m")).alias("_ms"))
     return grouped.select(fact_key, F.transform("_ms", lambda m: m["name"]).alias("missing"))

@@ -183,13 +183,14 @@ def key_checks(star: dict[str, DataFrame]) -> DataFrame:
     return key_constraint_violations(star, STAR_SPECS)
 
 
-def orphan_facts(star: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows whose foreign keys are NULL or find no dimension row."""
+def orphan_facts(star: dict[str, DataFrame],
+                 unique_dimension_keys: Sequence[str] = ()) -> DataFrame:
+    """Fact rows whose foreign keys are NULL or find no dimension row (see :func:`orphan_rows`)."""
     return orphan_rows(star[FACT], "fact_id", [
         ("student_id", star["dim_student"], "student_id"),
         ("lifestyle_id", star["dim_lifestyle"], "lifestyle_id"),
         ("academic_id", star["dim_academic"], "academic_id"),
-        ("performance_id", star["dim_performance"], "performance_id")])
+        ("performance_id", star["dim_performance"], "performance_id")], unique_dimension_keys)
 
 
 def unreferenced_dimensions(star: dict[str, DataFrame]) -> DataFrame:

@@ -561,7 +561,8 @@ def verify_star(tables: dict[str, DataFrame], levels: DataFrame | None = None) -
     if failing:
         raise StarCheckFailed(f"star constraints violated: {failing}")
     known = tables if levels is None else {**tables, "dim_performance": levels}
-    orphans = orphan_facts(known).limit(5).collect()
+    # The key checks above have shown that no row dimension holds a key twice.
+    orphans = orphan_facts(known, ["student_id", "lifestyle_id", "academic_id"]).limit(5).collect()
     if orphans:
         raise StarCheckFailed(f"fact rows without dimension rows, e.g. {orphans}")
 

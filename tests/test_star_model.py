@@ -1,4 +1,4 @@
-"""The star made from survey rows: what numbering moves, and odd rows."""
+"""The star made from survey rows: what numbering moves, odd rows, and the check of its keys."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from layerwise.operators import ordering
+from layerwise.operators import ordering, star
 from layerwise.operators.cleaning import ORDER_COL
 from layerwise.plans import gold, survey
 
@@ -76,3 +76,46 @@ def test_fact_table_numbers_only_measures(spark, tmp_path, numbered_columns):
         (1, 1, 2.0), (2, 2, 2.0), (3, 3, 3.0), (4, 4, 1.0)]
     assert [sorted(c) for c in numbered_columns] == [
         sorted([ORDER_COL, "performance_level", *gold.FACT_MEASURES])]
+
+
+def orphans(fact, dimension, *unique):
+    return star.orphan_rows(fact, "fact_id", [("student_id", dimension, "student_id")], unique)
+
+
+@pytest.mark.parametrize("keys, missing", [
+    ([3, 4, 5], [1, 2, 5]), ([3, 5], [1, 2, 4, 5]), ([5, 3, None, 4], [1, 2, 5]),
+    ([], [1, 2, 3, 4, 5]), ([None], [1, 2, 3, 4, 5])])
+def test_orphans_are_the_same_where_keys_are_known_to_be_unique(spark, keys, missing):
+    fact = spark.createDataFrame([(1, None), (2, 2), (3, 3), (4, 4), (5, 6)],
+                                 "fact_id long, student_id long")
+    dimension = spark.createDataFrame([(k,) for k in keys], "student_id long")
+    for found in (orphans(fact, dimension), orphans(fact, dimension, "student_id")):
+        assert sorted(map(tuple, found.collect())) == [(n, ["student_id"]) for n in missing]
+
+
+def test_fractional_keys_are_looked_up(spark):
+    fact = spark.createDataFrame([(1, 1.5), (2, 2.0)], "fact_id long, student_id double")
+    whole = spark.createDataFrame([(1,), (2,), (3,)], "student_id long")
+    broken = spark.createDataFrame([(1.0,), (1.5,), (3.0,)], "student_id double")
+    assert [r["fact_id"] for r in orphans(fact, whole, "student_id").collect()] == [1]
+    assert [r["fact_id"] for r in orphans(fact, broken, "student_id").collect()] == [2]
+
+
+def test_unbroken_unique_keys_need_no_join(spark):
+    fact = spark.range(5).selectExpr("id AS fact_id", "id AS student_id")
+    found = orphans(fact, spark.range(5).toDF("student_id"), "student_id")
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 0
+
+
+def test_loading_checks_row_keys_without_joins(spark, tmp_path, monkeypatch):
+    plans, check = [], survey.orphan_facts
+
+    def planned(*args):
+        found = check(*args)
+        plans.append(found._jdf.queryExecution().optimizedPlan().toString())
+        return found
+
+    monkeypatch.setattr(survey, "orphan_facts", planned)
+    survey.load_star(spark, survey.silver_of(answers(spark, ODD)).rows, str(tmp_path / "gold"))
+    assert [plan.count("Join LeftAnti") for plan in plans] == [1]  # the performance levels
